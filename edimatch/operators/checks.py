@@ -192,10 +192,12 @@ def _group_counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def _full_counts(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
+    if not by:
+        tagged = a.select(F.lit(1).alias("_a"), F.lit(None).cast("int").alias("_b")).unionByName(
+            b.select(F.lit(None).cast("int").alias("_a"), F.lit(1).alias("_b")))
+        return tagged.agg(F.count("_a").alias("count_a"), F.count("_b").alias("count_b"))
     ca = _group_counts(a, by, "count_a")
     cb = _group_counts(b, by, "count_b")
-    if not by:
-        return ca.crossJoin(cb)  # both sides are a single aggregate row
     ca = ca.select(*[F.col(k).alias(f"_a_{k}") for k in by], "count_a")
     cb = cb.select(*[F.col(k).alias(f"_b_{k}") for k in by], "count_b")
     cond = reduce(and_, [F.col(f"_a_{k}") == F.col(f"_b_{k}") for k in by])
