@@ -19,9 +19,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, Decimal):
-        return round(float(value), 9)
+        return float(f"{float(value):.15g}")
     if isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):
