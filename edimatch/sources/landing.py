@@ -19,11 +19,35 @@ from edimatch import schemas
 
 
 def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Rows of landed CSV file(s) for one document table, all text, plus ``_source_file``."""
-    return (spark.read.option("header", True).option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .schema(schemas.landed_text_schema(table)).csv(path)
-            .withColumn("_source_file", F.input_file_name()))
+    """Rows of landed CSV file(s) for one document table, all text, plus ``_source_file``.
+
+    Spark's CSV reader binds columns by position (and with ``enforceSchema`` off
+    it only rejects a reordered header). Here each line is parsed positionally
+    with ``from_csv``, each file's header row is found among its lines, and every
+    declared column is taken from the position its name has in that file's
+    header. Files with different column orders can therefore land in one
+    distributed read; a column a file lacks is NULL. Nothing is inferred.
+    """
+    cols = schemas.DOCUMENT_COLUMNS[table]
+    width = 2 * len(cols)
+    positional = ", ".join(f"c{i} STRING" for i in range(width))
+    lines = spark.read.text(path).select(F.input_file_name().alias("_source_file"), "value") \
+        .filter(F.length(F.trim("value")) > 0)
+    parsed = lines.select("_source_file", F.from_csv("value", positional).alias("_f"))
+    fields = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
+    parsed = parsed.select("_source_file", fields.alias("fields"))
+    known = F.array(*[F.lit(c) for c in cols])
+    is_header = F.array_contains("fields", schemas.DOCUMENT_NUMBER[table]) & F.forall(
+        "fields", lambda x: x.isNull() | F.array_contains(known, x))
+    headers = parsed.filter(is_header).select(F.col("_source_file").alias("_hfile"),
+                                              F.col("fields").alias("header"))
+    data = parsed.filter(~is_header)
+    joined = data.join(headers, data["_source_file"] == headers["_hfile"], "inner")
+    picked = []
+    for c in cols:
+        pos = F.array_position("header", c).cast("int")
+        picked.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
+    return joined.select(*picked, "_source_file")
 
 
 def stamp(rows: DataFrame, manifest: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:

@@ -51,15 +51,20 @@ def sync_feed(spark: SparkSession, source_dir: str, table: str, raw_table_dir: s
     _run(query)
 
 
+def _glob(table: str, file_globs: dict[str, str] | None) -> str:
+    return (file_globs or {}).get(table, feeds.table_glob(table))
+
+
 def sync_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        file_globs: dict[str, str] | None = None) -> DataFrame:
     """Append the three landing feeds to their raw tables; return the landed rows by type."""
     folder = sinks.run_folder(spark, "landing-sync", out_dir)
     parts = []
     for table in TABLES:
         raw_dir = f"{folder}/{table}"
         sync_feed(spark, tables_dir, table, raw_dir, f"{folder}/_checkpoints/{table}",
-                  feeds.table_glob(table), max_files_per_trigger)
+                  _glob(table, file_globs), max_files_per_trigger)
         landed = spark.read.schema(schemas.raw_schema(table)).parquet(raw_dir)
         parts.append(landed.select(
             F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"),
@@ -70,7 +75,8 @@ def sync_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              horizon: str = DEDUP_HORIZON) -> DataFrame:
+                              horizon: str = DEDUP_HORIZON,
+                              file_globs: dict[str, str] | None = None) -> DataFrame:
     """Pass each distinct ship-notice row through once, dropping exact repeats as they stream in.
 
     Rows are compared on all columns. The load time is part of the row and
@@ -79,7 +85,7 @@ def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str
     """
     folder = sinks.run_folder(spark, "asn-dedup", out_dir)
     table = schemas.SHIP_NOTICES
-    stream = feeds.read_feed(spark, tables_dir, table, feeds.table_glob(table),
+    stream = feeds.read_feed(spark, tables_dir, table, _glob(table, file_globs),
                              max_files_per_trigger=max_files_per_trigger)
     distinct = stream.withWatermark("_loaded_at", horizon).dropDuplicates(
         list(schemas.raw_schema(table).fieldNames()))
@@ -90,10 +96,11 @@ def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.schema(schemas.raw_schema(table)).parquet(out)
 
 
-def _landing_rows(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _landing_rows(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None,
+                  file_globs: dict[str, str] | None) -> DataFrame:
     parts = []
     for table in TABLES:
-        stream = feeds.read_feed(spark, tables_dir, table, feeds.table_glob(table),
+        stream = feeds.read_feed(spark, tables_dir, table, _glob(table, file_globs),
                                  max_files_per_trigger=max_files_per_trigger)
         parts.append(stream.select(
             F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"), "_loaded_at",
@@ -102,7 +109,8 @@ def _landing_rows(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
 
 
 def stream_hourly_landing_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 file_globs: dict[str, str] | None = None) -> DataFrame:
     """Rows landed per document type and hour, and how many landed long after their business date.
 
     The aggregation runs in update mode without a watermark, so no row is ever
@@ -112,7 +120,7 @@ def stream_hourly_landing_counts(spark: SparkSession, tables_dir: str, out_dir:
     """
     folder = sinks.run_folder(spark, "landing-monitor", out_dir)
     log = f"{folder}/log"
-    rows = _landing_rows(spark, tables_dir, max_files_per_trigger)
+    rows = _landing_rows(spark, tables_dir, max_files_per_trigger, file_globs)
     window = F.window("_loaded_at", LANDING_WINDOW)
     windowed = rows.select("doc_type", window.alias("w"), "business_date")
     start_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
@@ -132,7 +140,8 @@ def stream_hourly_landing_counts(spark: SparkSession, tables_dir: str, out_dir:
     return current.select("doc_type", "window_start", "window_end", "rows", "late_rows")
 
 
-def _all_feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _all_feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None,
+               file_globs: dict[str, str] | None) -> DataFrame:
     """One stream of the three feeds over the superset of their columns, tagged by table."""
     parts = []
     columns: list[str] = []
@@ -141,7 +150,7 @@ def _all_feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
             if c not in columns:
                 columns.append(c)
     for table in TABLES:
-        stream = feeds.read_feed(spark, tables_dir, table, feeds.table_glob(table),
+        stream = feeds.read_feed(spark, tables_dir, table, _glob(table, file_globs),
                                  max_files_per_trigger=max_files_per_trigger)
         have = set(stream.columns)
         parts.append(stream.select(
@@ -155,7 +164,8 @@ def _bucket(po_number) -> F.Column:
 
 
 def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          file_globs: dict[str, str] | None = None) -> DataFrame:
     """Keep the perfect-order mart current as order, ship-notice and invoice lines land.
 
     Each micro-batch stores its raw lines (rows that don't parse go to
@@ -169,7 +179,7 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     folder = sinks.run_folder(spark, "perfect-order-stream", out_dir)
     seen, mart_log, quarantine = f"{folder}/seen", f"{folder}/mart_log", f"{folder}/quarantine"
-    stream = _all_feeds(spark, tables_dir, max_files_per_trigger)
+    stream = _all_feeds(spark, tables_dir, max_files_per_trigger, file_globs)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -193,7 +203,8 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
+    empty = Reconciliation(*[spark.createDataFrame([], schemas.raw_schema(t)) for t in TABLES]).perfect_orders
     if not feeds.has_batches(spark, mart_log):
-        return Reconciliation.from_tables(spark, tables_dir).perfect_orders.limit(0)
+        return empty
     mart = feeds.latest_by_batch(feeds.read_log(spark, mart_log), ["po_number"])
-    return mart.select(*Reconciliation.from_tables(spark, tables_dir).perfect_orders.columns)
+    return mart.select(*empty.columns)
