@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from edimatch import schemas
 from edimatch.plans import data_tests, kpis, staging
 from edimatch.plans.model import Reconciliation
-from edimatch.sources import sinks
+from edimatch.sources import sinks, tables
 
 
 def _model(spark: SparkSession, tables_dir: str) -> Reconciliation:
@@ -132,11 +132,28 @@ def _store_report(report: DataFrame, folder: str, run_at: _dt.datetime | None) -
     return report.sparkSession.read.parquet(folder).select("test_name", "failures", "status")
 
 
+def stage_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliation:
+    """Parse each raw table once into ``folder``, then model over the stored typed rows.
+
+    One scan per raw table writes both its staged rows and its quarantine
+    (partitioned by status); every later layer reads typed Parquet instead of
+    re-parsing text.
+    """
+    raw = tables.read_raw_documents(spark, tables_dir)
+    staged = {}
+    for table, df in raw.items():
+        path = f"{folder}/staged/{schemas.DOC_TYPE_OF_TABLE[table]}"
+        staging.staged_with_quarantine(df, table).write.mode("overwrite") \
+            .partitionBy(staging.STATUS).parquet(path)
+        staged[table] = staging.read_staged(spark.read.parquet(path))
+    return Reconciliation.from_staged(raw, staged)
+
+
 def data_test_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
                      store_failing_rows: bool = False) -> DataFrame:
     """Run the 28 data tests and store the report with its run time."""
-    model = _model(spark, tables_dir)
     folder = sinks.run_folder(spark, "data_tests", report_dir)
+    model = stage_once(spark, tables_dir, folder)
     report = _store_report(data_tests.test_results(model), f"{folder}/report", None)
     if store_failing_rows:
         for name, rows in data_tests.failing_rows(model).items():
@@ -147,16 +164,14 @@ def data_test_report(spark: SparkSession, tables_dir: str, report_dir: str | Non
 def full_refresh_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild staging, matching and the three marts from raw tables, then run the tests.
 
-    Quarantined rows are stored per document type; the OTIF and invoice marts are
-    written first and the perfect-order mart is built from those stored tables.
-    Each mart replaces its previous version whole, so a rerun is idempotent.
-    Returns the stored perfect-order mart.
+    Each raw table is parsed once: its staged rows and quarantine are stored
+    together, partitioned by status. The OTIF and invoice marts are built from
+    the stored staged rows and written; the perfect-order mart is built from
+    those stored marts. Each output replaces its previous version whole, so a
+    rerun is idempotent. Returns the stored perfect-order mart.
     """
     folder = sinks.run_folder(spark, "full_refresh", out_dir)
-    model = _model(spark, tables_dir)
-    for table in schemas.DOCUMENT_COLUMNS:
-        sinks.overwrite_parquet(model.quarantine(table),
-                                f"{folder}/quarantine/{schemas.DOC_TYPE_OF_TABLE[table]}")
+    model = stage_once(spark, tables_dir, folder)
     model.register_views()
     otif = sinks.publish(model.otif_lines, f"{folder}/mart_otif")
     three_way = sinks.publish(model.three_way, f"{folder}/mart_invoice_discrepancy")

@@ -21,9 +21,15 @@ SALT = "_join_salt"
 NULL_KEY_BUCKETS = 256
 
 
-def _null_key_salt(df: DataFrame, keys: list[str], buckets: int):
+def _null_key_salt(keys: list[str], buckets: int):
+    """0 for rows that can match; 1..buckets for key-less rows, by input partition.
+
+    The input partition of a row is fixed for a given scan, also when a task is
+    retried, and key-less rows of different input partitions land in different
+    join partitions. No column is read, so pruning is unaffected.
+    """
     any_null = reduce(or_, [F.col(k).isNull() for k in keys])
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)) + F.lit(1)
+    spread = F.pmod(F.spark_partition_id(), F.lit(buckets)) + F.lit(1)
     return F.when(any_null, spread).otherwise(F.lit(0))
 
 
@@ -35,7 +41,7 @@ def plain_left_join(left: DataFrame, right: DataFrame, keys: list[str],
     appears once per match (fan-out is kept). Key columns come from the left
     side. ``right`` must not share non-key column names with ``left``.
     """
-    salted_left = left.withColumn(SALT, _null_key_salt(left, keys, buckets))
+    salted_left = left.withColumn(SALT, _null_key_salt(keys, buckets))
     keyed_right = right.filter(~reduce(or_, [F.col(k).isNull() for k in keys])) \
         .withColumn(SALT, F.lit(0).cast("long"))
     return salted_left.join(keyed_right, [*keys, SALT], "left").drop(SALT)

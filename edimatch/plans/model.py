@@ -35,6 +35,15 @@ class Reconciliation:
                    tables.read_ship_notices(spark, tables_dir),
                    tables.read_invoices(spark, tables_dir))
 
+    @classmethod
+    def from_staged(cls, raw: dict[str, DataFrame], staged: dict[str, DataFrame]) -> "Reconciliation":
+        """A model whose staged layer is given (e.g. read back from storage)."""
+        model = cls(raw[schemas.ORDERS], raw[schemas.SHIP_NOTICES], raw[schemas.INVOICES])
+        model.__dict__["orders"] = staged[schemas.ORDERS]
+        model.__dict__["ship_notices"] = staged[schemas.SHIP_NOTICES]
+        model.__dict__["invoices"] = staged[schemas.INVOICES]
+        return model
+
     def raw(self, table: str) -> DataFrame:
         return {schemas.ORDERS: self.raw_orders, schemas.SHIP_NOTICES: self.raw_ship_notices,
                 schemas.INVOICES: self.raw_invoices}[table]

@@ -16,8 +16,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one small file with one row group is read by a single
+    task, which would then also do all the parsing. Such a scan is re-split
+    round-robin to the default parallelism. Large tables already scan in many
+    splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

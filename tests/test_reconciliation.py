@@ -203,3 +203,21 @@ def test_full_refresh_is_idempotent(spark, five, tmp_path):
     assert first == second and len(first) == 5
     assert spark.read.parquet(out + "/mart_otif").count() == 10
     assert spark.read.parquet(out + "/data_test_report").count() == 28
+
+
+@pytest.mark.parametrize("table", [schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES])
+def test_single_parse_staging_equals_separate_staging_and_quarantine(spark, odd, table, tmp_path):
+    from edimatch.plans import staging
+    from edimatch.sources import tables as T
+
+    raw = T.read_table(spark, odd, table)
+    path = str(tmp_path / "staged")
+    staging.staged_with_quarantine(raw, table).write.partitionBy(staging.STATUS).parquet(path)
+    stored = spark.read.parquet(path)
+    model = Reconciliation.from_tables(spark, odd)
+    assert staging.read_staged(stored).exceptAll(model.staged(table)).count() == 0
+    assert model.staged(table).exceptAll(staging.read_staged(stored)).count() == 0
+    q1 = staging.read_quarantine(stored)
+    q2 = model.quarantine(table)
+    assert q1.count() == q2.count() > 0
+    assert q1.exceptAll(q2.select(*q1.columns)).count() == 0
