@@ -10,6 +10,7 @@ from edimatch.functions.text import trim_unicode
 from edimatch.plans import kpis
 from edimatch.plans.matching import MONEY_2
 from edimatch.plans.model import Reconciliation
+from edimatch.session import checkpoint_root
 from edimatch.sources import tables
 
 # Lead-time quantiles reported per receiving location, and the sketch accuracy
@@ -189,3 +190,19 @@ def order_lines_with_partner_version(spark: SparkSession, tables_dir: str) -> Da
     differs = F.lower(trim_unicode(F.col("ship_to_name"))) != F.lower(F.col("partner_name"))
     return joined.select("po_number", "line_number", "ship_to_duns", "po_date", "partner_id",
                          "partner_name", differs.alias("name_differs"))
+
+
+def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open order lines scored by their learned probability of being delivered late."""
+    from edimatch.plans import risk
+
+    checkpoint_root(spark)
+    model = Reconciliation.from_tables(spark, tables_dir)
+    catalog = tables.read_catalog(spark, tables_dir)
+    # Fitting passes over the training set many times; a reliable checkpoint
+    # computes it once and cuts the lineage back to the raw text.
+    train = risk.training_lines(model.shipment_match, catalog).checkpoint()
+    fitted = risk.fit(train)
+    scored = risk.score(fitted, risk.open_lines(model.shipment_match, catalog))
+    return scored.select("po_number", "line_number", "upc_gtin", "supplier_duns", "ship_to_duns", "po_date",
+                         "delivery_date_requested", "ordered_qty", "late_risk", "risk_band")

@@ -199,3 +199,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(map(tuple, job(spark, sf001).collect()), key=str)
     assert a == b
+
+
+def test_late_delivery_model_learns_planted_signal_on_held_out_lines(spark):
+    from edimatch.plans import risk
+
+    # Lines made up for the test: one supplier's deliveries are always late.
+    rows = []
+    for i in range(600):
+        slow = i % 3 == 0
+        po = dt.date(2024, 1, 1) + dt.timedelta(days=i % 300)
+        rows.append(("SLOW" if slow else f"S{i % 5}", f"DC{i % 4}", f"G{i % 7}", 10 + i % 50, po,
+                     po + dt.timedelta(days=5), po + dt.timedelta(days=9), 1.0 if slow else float(i % 11 == 0)))
+    schema = ("supplier_duns string, ship_to_duns string, upc_gtin string, ordered_qty long, po_date date, "
+              "ship_date_requested date, delivery_date_requested date, late double")
+    lines = risk._features(spark.createDataFrame(rows, schema))
+    auc, n_train, n_test = risk.holdout_auc(lines, "2024-09-01")
+    assert n_train > 0 and n_test > 0 and auc > 0.8
+    scored = risk.score(risk.fit(lines), lines).select("supplier_duns", "late_risk", "risk_band").collect()
+    slow = [r.late_risk for r in scored if r.supplier_duns == "SLOW"]
+    fast = [r.late_risk for r in scored if r.supplier_duns != "SLOW"]
+    assert min(slow) > max(fast) and all(0.0 <= r.late_risk <= 1.0 for r in scored)
+
+
+def test_late_delivery_risk_scores_every_open_line(spark, sf001):
+    out = scorecards.late_delivery_risk(spark, sf001)
+    opened = duckdb.connect().execute(f"""
+        SELECT count(*) FROM (SELECT DISTINCT po_number, line_number, upc_gtin FROM
+          '{sf001}/raw_850_purchase_orders.parquet')""").fetchone()[0]
+    rows = out.collect()
+    assert 0 < len(rows) < opened
+    assert all(r.late_risk is not None and 0.0 <= r.late_risk <= 1.0 for r in rows)
