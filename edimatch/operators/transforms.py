@@ -195,27 +195,31 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, datepart: str, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Calendar ``date_<datepart>`` = start + i units, from ``start`` up to ``end`` excluded."""
+    """Calendar ``date_<datepart>`` = start + i units, from ``start`` up to ``end`` excluded.
+
+    The number of steps is the number of ``datepart`` boundaries between the two
+    dates (both ends truncated to the unit first), so Jan 15 to Mar 20 by month
+    gives Jan 15 and Feb 15. Rows are generated in parallel with ``range``.
+    """
     unit = datepart.lower()
     if unit == "day":
         n = (end - start).days
     elif unit == "week":
-        n = -(-(end - start).days // 7)
+        n = ((end - _dt.timedelta(days=end.weekday())) - (start - _dt.timedelta(days=start.weekday()))).days // 7
     elif unit == "month":
-        n = (end.year - start.year) * 12 + end.month - start.month + (1 if end.day > start.day else 0)
+        n = (end.year - start.year) * 12 + end.month - start.month
     elif unit == "year":
-        n = end.year - start.year + (1 if (end.month, end.day) > (start.month, start.day) else 0)
+        n = end.year - start.year
     else:
         raise ValueError(f"unsupported datepart {datepart!r}")
     if n <= 0:
-        raise ValueError("end must be after start")
+        raise ValueError("end must be at least one unit after start")
     offsets = spark.range(0, n)
-    stepped = F.timestamp_add(unit.upper(), F.col("id"), F.lit(start).cast("timestamp")) \
-        if unit in ("month", "year") else None
     if unit == "day":
         value = F.date_add(F.lit(start), F.col("id").cast("int"))
     elif unit == "week":
         value = F.date_add(F.lit(start), (F.col("id") * 7).cast("int"))
     else:
-        value = F.to_date(stepped)
+        months = F.col("id").cast("int") * (12 if unit == "year" else 1)
+        value = F.add_months(F.lit(start), months)
     return offsets.select(value.alias(f"date_{unit}")).filter(F.col(f"date_{unit}") < F.lit(end))

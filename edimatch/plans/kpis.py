@@ -8,6 +8,8 @@ number or the NULL group is combined map-side before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,10 +96,29 @@ def otif_rate_by_line(otif: DataFrame) -> DataFrame:
              share(F.col("otif_lines"), F.col("total_lines")).alias("otif_line_rate"))
 
 
-def invoice_discrepancy_rate(three_way: DataFrame) -> DataFrame:
+def otif_rate(otif: DataFrame, grain: str = "order", by: Sequence[str] = ()) -> DataFrame:
+    """Share of orders (or lines) that are OTIF, optionally per slice ``by`` of the line mart.
+
+    By order, an order is OTIF when the AND of its lines' flags (NULLs ignored) is
+    true within the slice; the NULL order number counts as one order.
+    """
+    if grain == "line":
+        counts = otif.groupBy(*by).agg(F.count(F.lit(1)).alias("total"),
+                                       F.count_if(F.col("is_otif")).alias("otif"))
+    elif grain == "order":
+        per_order = otif.groupBy(*by, "po_number").agg(F.bool_and("is_otif").alias("_ok"))
+        counts = per_order.groupBy(*by).agg(F.count(F.lit(1)).alias("total"),
+                                            F.count_if(F.col("_ok")).alias("otif"))
+    else:
+        raise ValueError("grain must be 'order' or 'line'")
+    return counts.select(*by, "total", "otif", share(F.col("otif"), F.col("total")).alias("otif_rate"))
+
+
+def invoice_discrepancy_rate(three_way: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count and share of invoice lines with a price, quantity or any discrepancy, per slice ``by``."""
     price = F.col("has_price_discrepancy")
     qty = F.col("has_qty_discrepancy")
-    totals = three_way.agg(
+    totals = three_way.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(price).alias("price_discrepancy_lines"),
         F.count_if(qty).alias("qty_discrepancy_lines"),
@@ -105,7 +126,7 @@ def invoice_discrepancy_rate(three_way: DataFrame) -> DataFrame:
     )
     total = F.col("total_lines")
     return totals.select(
-        "total_lines", "price_discrepancy_lines", "qty_discrepancy_lines", "any_discrepancy_lines",
+        *by, "total_lines", "price_discrepancy_lines", "qty_discrepancy_lines", "any_discrepancy_lines",
         share(F.col("price_discrepancy_lines"), total).alias("price_discrepancy_share"),
         share(F.col("qty_discrepancy_lines"), total).alias("qty_discrepancy_share"),
         share(F.col("any_discrepancy_lines"), total).alias("any_discrepancy_share"),

@@ -42,10 +42,17 @@ def _run(query) -> None:
 
 
 def sync_feed(spark: SparkSession, source_dir: str, table: str, raw_table_dir: str, checkpoint: str,
-              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Append newly landed rows of one feed to its raw table, each file exactly once."""
-    stream = feeds.read_feed(spark, source_dir, table, file_glob,
+              file_glob: str | None = None, max_files_per_trigger: int | None = None,
+              fmt: str = "parquet") -> None:
+    """Append newly landed rows of one feed to its raw table, each file exactly once.
+
+    CSV feeds are stamped with their source file and load time on the way in.
+    """
+    stream = feeds.read_feed(spark, source_dir, table, file_glob, fmt=fmt,
                              max_files_per_trigger=max_files_per_trigger)
+    if fmt == "csv":
+        stream = stream.select("*", F.input_file_name().alias("_source_file"),
+                               F.current_timestamp().alias("_loaded_at"))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(raw_table_dir))
     _run(query)

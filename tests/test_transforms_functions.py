@@ -142,3 +142,44 @@ def test_series_and_date_spine(spark):
     assert len(days) == 9 and days[-1][0] == dt.date(2018, 1, 9)
     months = transforms.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1)).collect()
     assert [r[0] for r in months] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    crossed = transforms.date_spine(spark, "month", dt.date(2024, 1, 15), dt.date(2024, 3, 20)).collect()
+    assert [r[0] for r in crossed] == [dt.date(2024, 1, 15), dt.date(2024, 2, 15)]
+
+
+def test_quality_report_statuses_fused_rules_and_stored_failures(spark, tmp_path):
+    from edimatch.operators import checks
+    from edimatch.operators.report import Rule, quality_report
+
+    t = spark.createDataFrame([(1, "a"), (2, None), (2, "b"), (None, "c")], "id long, name string")
+    other = spark.createDataFrame([(1,), (2,)], "id long")
+    rules = [
+        Rule("t", "not_null_id", predicate=F.col("id").isNull()),
+        Rule("t", "not_null_name", predicate=F.col("name").isNull(), warn_if=lambda n: n > 0,
+             error_if=lambda n: n > 5),
+        Rule("t", "unique_id", violations=lambda df: checks.check_unique(df, "id"), store_failures=True),
+        Rule("t", "rows_vs_other", violations=lambda df: checks.check_equal_rowcount(df, other),
+             failures_column="diff_count"),
+        Rule("other", "positive", predicate=F.col("id") <= 0),
+    ]
+    out = {(r.table_name, r.rule): (r.failures, r.status)
+           for r in quality_report({"t": t, "other": other}, rules, str(tmp_path)).collect()}
+    assert out == {("t", "not_null_id"): (1, "error"), ("t", "not_null_name"): (1, "warn"),
+                   ("t", "unique_id"): (1, "error"), ("t", "rows_vs_other"): (2, "error"),
+                   ("other", "positive"): (0, "pass")}
+    assert spark.read.parquet(str(tmp_path / "t" / "unique_id")).count() == 1
+
+
+def test_otif_and_discrepancy_rates_by_slice(spark):
+    from edimatch.plans import kpis
+
+    otif = spark.createDataFrame(
+        [("P1", "D1", True), ("P1", "D1", None), ("P2", "D1", False), ("P3", "D2", True)],
+        "po_number string, ship_to_duns string, is_otif boolean")
+    by_order = {r.ship_to_duns: (r.total, r.otif) for r in kpis.otif_rate(otif, "order", ["ship_to_duns"]).collect()}
+    assert by_order == {"D1": (2, 1), "D2": (1, 1)}
+    by_line = kpis.otif_rate(otif, "line").first()
+    assert (by_line.total, by_line.otif) == (4, 2)
+    tw = spark.createDataFrame([("V", True, False), ("V", None, True), ("W", False, False)],
+                               "vendor_name string, has_price_discrepancy boolean, has_qty_discrepancy boolean")
+    rates = {r.vendor_name: r.any_discrepancy_lines for r in kpis.invoice_discrepancy_rate(tw, ["vendor_name"]).collect()}
+    assert rates == {"V": 2, "W": 0}
