@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.functions import gtin, parsing
 from edimatch.functions.text import trim_unicode
 from edimatch.operators import graph, transforms
+from edimatch.operators.windows import neighbours
 from edimatch.plans import staging
 from edimatch.sources import sinks, tables
 
@@ -163,10 +164,10 @@ def missing_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     o = tables.read_orders(spark, tables_dir)
     lines = o.select("po_number", parsing.parse_long("line_number").alias("n")) \
         .filter(F.col("po_number").isNotNull() & F.col("n").isNotNull()).distinct()
-    w = Window.partitionBy("po_number").orderBy("n")
-    prev = F.coalesce(F.lag("n").over(w), F.lit(0).cast("long"))
-    gaps = lines.filter(F.col("n") >= 1).select("po_number", F.greatest(prev, F.lit(0).cast("long"))
-                                                .alias("lo"), F.col("n").alias("hi"))
+    ordered = neighbours(lines, ["po_number"], ["n"])
+    prev = F.coalesce(F.col("_prev"), F.lit(0).cast("long"))
+    gaps = ordered.filter(F.col("n") >= 1).select("po_number", F.greatest(prev, F.lit(0).cast("long"))
+                                                  .alias("lo"), F.col("n").alias("hi"))
     gaps = gaps.filter(F.col("hi") - F.col("lo") > 1) \
         .select("po_number", (F.col("lo") + 1).alias("first"), (F.col("hi") - 1).alias("last"))
     chunks = gaps.select("po_number", "first", "last", F.explode(F.sequence(

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.functions.text import trim_unicode
+from edimatch.operators.windows import neighbours
 
 
 def _c(c: Column | str) -> Column:
@@ -276,16 +277,13 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1,
 
     Temporal columns step by ``interval`` ``datepart`` units. The first row of a
     group passes; repeated values fail. Returns ``by``, ``col`` and
-    ``previous_<col>``. Grouped windows are partitioned by ``by``; an ungrouped
-    check is split into value ranges so that no single task sorts the table.
+    ``previous_<col>``. Previous rows come from :func:`edimatch.operators.windows.neighbours`,
+    which splits a hot group (or an ungrouped table) into value ranges instead
+    of sorting it in one task.
     """
     rows = _where(df, where).select(*by, col)
     prev_name = f"previous_{col}"
-    if by:
-        w = Window.partitionBy(*by).orderBy(F.col(col).asc_nulls_first())
-        with_prev = rows.withColumn(prev_name, F.lag(col).over(w))
-    else:
-        with_prev = _ungrouped_lag(rows, col, prev_name)
+    with_prev = neighbours(rows, by, [col]).withColumnRenamed("_prev", prev_name)
     if datepart:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev_name))
     else:
@@ -294,34 +292,6 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1,
     return with_prev.filter(F.col(prev_name).isNotNull() & ~step_ok).select(*by, col, prev_name)
 
 
-def _ungrouped_lag(rows: DataFrame, col: str, prev_name: str, buckets: int = 64) -> DataFrame:
-    """lag(col) over the whole table, ordered by ``col``, without a single-task window.
-
-    Rows are bucketed by approximate quantile cuts of ``col``; each bucket runs its
-    own window, and a bucket's first row takes the last value of the nearest
-    earlier non-empty bucket from a small per-bucket summary.
-    """
-    numeric = rows.schema[col].dataType.typeName() in (
-        "long", "integer", "short", "byte", "double", "float", "decimal")
-    key = F.col(col).cast("double") if numeric else F.unix_micros(F.col(col).cast("timestamp"))
-    cuts = sorted(set(rows.select(key.alias("_k")).filter(F.col("_k").isNotNull())
-                      .approxQuantile("_k", [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.when(F.col(col).isNull(), F.lit(-1))
-    bucket_expr = F.lit(0)
-    for i, cut in enumerate(cuts):
-        bucket_expr = F.when(key >= F.lit(cut), F.lit(i + 1)).otherwise(bucket_expr)
-    bucketed = rows.withColumn("_bucket", bucket.otherwise(bucket_expr))
-    w = Window.partitionBy("_bucket").orderBy(F.col(col).asc_nulls_first())
-    local = bucketed.withColumn(prev_name, F.lag(col).over(w)) \
-        .withColumn("_first", F.row_number().over(w) == 1)
-    summary = bucketed.groupBy("_bucket").agg(F.max(col).alias("_last"))
-    chain = summary.withColumn(
-        "_carry", F.lag("_last").over(Window.orderBy("_bucket")))  # one row per bucket
-    joined = local.join(F.broadcast(chain.select("_bucket", "_carry")), "_bucket", "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(prev_name))
-    return joined.withColumn(prev_name, prev).drop("_bucket", "_first", "_carry")
-
-
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str | Column,
                            partition_by: Sequence[str] = (), gaps: str = "allowed",
                            zero_length_range_allowed: bool = False,
@@ -335,12 +305,10 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str | Column,
     """
     up = _c(upper)
     with_upper = df.withColumn("_upper", up)
-    w = Window.partitionBy(*partition_by).orderBy(F.col(lower), F.col("_upper"), *tie_breaker)
-    nxt = F.lead(F.col(lower)).over(w)
-    has_next = F.lead(F.lit(1)).over(w).isNotNull()
-    staged = with_upper.withColumn(f"next_{lower}", nxt).withColumn("_has_next", has_next)
+    staged = neighbours(with_upper, partition_by, [lower, "_upper", *tie_breaker]) \
+        .withColumnRenamed("_next", f"next_{lower}")
     lo, hi, nx = F.col(lower), F.col("_upper"), F.col(f"next_{lower}")
     valid_range = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     joins = {"allowed": hi <= nx, "not_allowed": hi == nx, "required": hi < nx}[gaps]
     ok = F.coalesce(valid_range, F.lit(False)) & (~F.col("_has_next") | F.coalesce(joins, F.lit(False)))
-    return staged.filter(~ok).drop("_upper", "_has_next")
+    return staged.filter(~ok).drop("_upper", "_prev", "_has_prev", "_has_next")

@@ -149,3 +149,30 @@ def test_exclusive_ranges_zero_length_and_ties(spark):
     assert loose.count() == 0
     assert checks.check_exclusive_ranges(d, "lo", up, ["sid"], gaps="required",
                                          zero_length_range_allowed=True).count() == 2
+
+
+def test_neighbours_split_hot_groups_exactly(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from edimatch.operators.windows import neighbours
+
+    rnd = random.Random(7)
+    rows = [("hot", rnd.randint(0, 500)) for _ in range(3000)]
+    rows += [(f"g{i % 40}", rnd.randint(0, 50)) for i in range(400)] + [(None, 3), (None, None), ("hot", None)]
+    d = spark.createDataFrame(rows, "g string, v long")
+    got = neighbours(d, ["g"], ["v"], hot_rows=100, max_hot_groups=4, ranges=16)
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    want = d.select("g", "v", F.lag("v").over(w).alias("_prev"), F.lead("v").over(w).alias("_next"),
+                    F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+                    F.lead(F.lit(1)).over(w).isNotNull().alias("_has_next"))
+    cols = ["g", "v", "_prev", "_next", "_has_prev", "_has_next"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    ungrouped = neighbours(d, [], ["v"], hot_rows=100, ranges=8)
+    w0 = Window.orderBy(F.col("v").asc_nulls_first())
+    key = lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or 0)
+    got0 = sorted(((r.v, r._prev) for r in ungrouped.collect()), key=key)
+    want0 = sorted(((r.v, r.p) for r in d.select("v", F.lag("v").over(w0).alias("p")).collect()), key=key)
+    assert got0 == want0
