@@ -262,3 +262,25 @@ def partner_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = graph.bipartite_components(edges, "duns", "name")
     names = edges.groupBy("duns").agg(F.count(F.lit(1)).alias("names"))
     return labels.join(names, "duns").select("duns", F.col("label").alias("cluster_id"), "names")
+
+
+def duplicate_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines billed on more than one invoice number.
+
+    Staged invoice lines are first reduced to distinct lines (re-sent files and
+    exact repeats collapse); an order line (po_number as invoiced, line_number,
+    GTIN) that then appears under two or more invoice numbers may be billed
+    twice. Returns the invoice count and the billed quantity and amount summed
+    over those distinct lines.
+    """
+    from edimatch.plans.model import Reconciliation
+
+    invoices = Reconciliation.from_tables(spark, tables_dir).invoices
+    key = ["po_number", "line_number", "upc_gtin"]
+    distinct_lines = invoices.filter(F.col("po_number").isNotNull() & F.col("line_number").isNotNull()
+                                     & F.col("upc_gtin").isNotNull()).dropDuplicates()
+    per_line = distinct_lines.groupBy(*key).agg(
+        F.count_distinct("invoice_number").alias("invoice_count"),
+        F.sum("invoiced_qty").alias("billed_qty"),
+        F.round(F.sum("invoiced_line_amount"), 2).cast("decimal(38,2)").alias("billed_amount"))
+    return per_line.filter(F.col("invoice_count") > 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from edimatch import schemas
-from edimatch.jobs.reconciliation_sql import _PARSE, _date, _long
+from edimatch.jobs.reconciliation_sql import _PARSE, RECONCILIATION_CTES, _date, _long
 
 _DOCS = [(t, schemas.DOC_TYPE_OF_TABLE[t]) for t in (schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES)]
 
@@ -110,3 +110,11 @@ FROM (SELECT {col} AS g, count(*) AS n FROM {source} WHERE {col} IS NOT NULL GRO
 INVALID_GTINS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
     [_gtins(t, "upc_gtin") for t, _ in _DOCS] + [_gtins(schemas.PRODUCT_CATALOG, "gtin")]
 ) + ") WHERE reason IS NOT NULL"
+
+DUPLICATE_BILLING_SQL = """
+WITH i AS (
+  SELECT DISTINCT * FROM (""" + RECONCILIATION_CTES + """
+  SELECT * FROM stg_i) WHERE po_number IS NOT NULL AND line_number IS NOT NULL AND upc_gtin IS NOT NULL)
+SELECT po_number, line_number, upc_gtin, count(DISTINCT invoice_number) AS invoice_count,
+  sum(invoiced_qty) AS billed_qty, CAST(round(sum(invoiced_line_amount), 2) AS DECIMAL(38,2)) AS billed_amount
+FROM i GROUP BY 1, 2, 3 HAVING count(DISTINCT invoice_number) > 1"""

@@ -206,3 +206,31 @@ def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = risk.score(fitted, risk.open_lines(model.shipment_match, catalog))
     return scored.select("po_number", "line_number", "upc_gtin", "supplier_duns", "ship_to_duns", "po_date",
                          "delivery_date_requested", "ordered_qty", "late_risk", "risk_band")
+
+
+def supplier_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice unit prices against catalog list prices, per supplier and invoice month.
+
+    Over-billing that stays under the per-line tolerance of the order match still
+    shows up here as a price ratio above 1 or a growing amount billed above list.
+    Lines are staged invoice lines whose GTIN is in the catalog; a line is
+    compared when both prices are present.
+    """
+    invoices = Reconciliation.from_tables(spark, tables_dir).invoices
+    catalog = tables.read_catalog(spark, tables_dir).select(
+        F.col("gtin").alias("_gtin"), "supplier_duns", "list_price")
+    lines = invoices.join(catalog, invoices["upc_gtin"] == catalog["_gtin"], "inner")
+    price, listed = F.col("invoiced_unit_price"), F.col("list_price")
+    compared = price.isNotNull() & listed.isNotNull()
+    above = compared & (price > listed)
+    over_amount = F.when(above, (price - listed) * F.col("invoiced_qty").cast("decimal(19,0)"))
+    agg = lines.groupBy("supplier_duns", F.trunc("invoice_date", "month").alias("invoice_month")).agg(
+        F.count(F.lit(1)).alias("invoice_lines"),
+        F.count_if(compared).alias("priced_lines"),
+        F.count_if(above).alias("lines_above_list"),
+        F.avg(F.when(compared & (listed > 0), price.cast("double") / listed.cast("double")))
+        .alias("avg_price_ratio"),
+        F.coalesce(F.round(F.sum(over_amount), 2), F.lit(0)).cast(MONEY_2).alias("over_list_amount"),
+    )
+    return agg.select("supplier_duns", "invoice_month", "invoice_lines", "priced_lines", "lines_above_list",
+                      "avg_price_ratio", "over_list_amount")

@@ -65,3 +65,16 @@ SELECT k.po_number, k.line_number, k.ship_to_duns, k.po_date, k.partner_id,
   {_trim('p.partner_name')} AS partner_name,
   lower(k.ship_to_name) <> lower({_trim('p.partner_name')}) AS name_differs
 FROM picked k LEFT JOIN trading_partners p ON p.partner_id = k.partner_id"""
+
+SUPPLIER_PRICE_DRIFT_SQL = RECONCILIATION_CTES + """
+SELECT c.supplier_duns, CAST(date_trunc('month', i.invoice_date) AS DATE) AS invoice_month,
+  count(*) AS invoice_lines,
+  count(*) FILTER (WHERE i.invoiced_unit_price IS NOT NULL AND c.list_price IS NOT NULL) AS priced_lines,
+  count(*) FILTER (WHERE i.invoiced_unit_price > c.list_price) AS lines_above_list,
+  avg(CASE WHEN c.list_price > 0 THEN CAST(i.invoiced_unit_price AS DOUBLE) / CAST(c.list_price AS DOUBLE) END)
+    AS avg_price_ratio,
+  CAST(coalesce(round(sum(CASE WHEN i.invoiced_unit_price > c.list_price
+    THEN (i.invoiced_unit_price - c.list_price) * CAST(i.invoiced_qty AS DECIMAL(19,0)) END), 2), 0)
+    AS DECIMAL(38,2)) AS over_list_amount
+FROM stg_i i JOIN product_catalog c ON c.gtin = i.upc_gtin
+GROUP BY 1, 2"""
