@@ -61,15 +61,19 @@ def slugify(text: str) -> str:
 def pivot(df: DataFrame, by: Sequence[str], col: str, values: Sequence | None = None,
           agg: str = "sum", cmp: str = "=", then_value=1, else_value=0, prefix: str = "",
           suffix: str = "", distinct: bool = False, slug_names: bool = False,
-          names: Sequence[str] | None = None) -> DataFrame:
+          names: Sequence[str] | None = None, max_values: int = 1000) -> DataFrame:
     """One column per value: ``agg(CASE WHEN col <cmp> value THEN then ELSE else END)``.
 
     Unlike ``groupBy().pivot()``, an empty cell is ``else_value`` rather than
     NULL, and any comparison works. Without ``values``, the distinct values are
-    discovered first (one small aggregate).
+    discovered first (one small aggregate); more than ``max_values`` of them is
+    an error, since each becomes a column.
     """
     if values is None:
-        values = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
+        found = df.select(col).distinct().orderBy(col).limit(max_values + 1).collect()
+        if len(found) > max_values:
+            raise ValueError(f"{col} has more than {max_values} distinct values; pass values explicitly")
+        values = [r[0] for r in found]
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
            "<=": lambda a, b: a <= b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
     aggs = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg}
