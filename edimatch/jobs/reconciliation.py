@@ -173,10 +173,11 @@ def full_refresh_marts(spark: SparkSession, tables_dir: str, out_dir: str | None
     folder = sinks.run_folder(spark, "full_refresh", out_dir)
     model = stage_once(spark, tables_dir, folder)
     model.register_views()
-    otif = sinks.publish(model.otif_lines, f"{folder}/mart_otif")
-    three_way = sinks.publish(model.three_way, f"{folder}/mart_invoice_discrepancy")
+    lines = sinks.publish_marts({"mart_otif": model.otif_lines,
+                                 "mart_invoice_discrepancy": model.three_way}, folder)
+    otif, three_way = lines["mart_otif"], lines["mart_invoice_discrepancy"]
     perfect = kpis.perfect_orders(kpis.order_fulfilment(otif), kpis.order_billing(three_way))
-    stored = sinks.publish(perfect, f"{folder}/mart_perfect_order")
+    stored = sinks.publish_marts({"mart_perfect_order": perfect}, folder)["mart_perfect_order"]
     _store_report(data_tests.test_results(model, otif, three_way, stored),
                   f"{folder}/data_test_report", None)
     return stored

@@ -236,3 +236,34 @@ AUDIT_NEGATIVE_AMOUNTS_SQL = _over_model(
 AUDIT_UNDERBILLING_SQL = _over_model(
     "SELECT invoice_number, po_number, price_variance, has_price_discrepancy FROM m4 "
     "WHERE has_price_discrepancy AND price_variance <= 0")
+
+
+def _not_null_tests(relation: str, cte: str, cols: tuple[str, ...]) -> list[str]:
+    return [f"SELECT '{relation}.not_null_{c}' AS test_name, count(*) FILTER (WHERE {c} IS NULL) AS failures "
+            f"FROM {cte}" for c in cols]
+
+
+_DATA_TESTS = (
+    _not_null_tests("stg_850", "stg_o", ("po_number", "line_number", "upc_gtin", "ordered_qty", "unit_price",
+                                         "po_date"))
+    + ["SELECT 'stg_850.unique_po_number_line_number', count(*) FROM (SELECT po_number, line_number FROM stg_o "
+       "GROUP BY ALL HAVING count(*) > 1)"]
+    + _not_null_tests("stg_856", "stg_s", ("bol_shipment_number", "shipped_qty", "actual_ship_date"))
+    + _not_null_tests("stg_810", "stg_i", ("invoice_number", "invoiced_qty", "invoiced_unit_price"))
+    + _not_null_tests("int_shipment", "m1x", ("is_otif", "fill_rate_pct"))
+    + ["SELECT 'int_shipment.range_fill_rate_pct', count(*) FILTER (WHERE fill_rate_pct < 0 OR fill_rate_pct > 1) "
+       "FROM m1x"]
+    + _not_null_tests("int_invoice", "m2x", ("has_price_discrepancy", "is_invoice_matched"))
+    + _not_null_tests("mart_otif", "m3", ("po_number", "is_otif"))
+    + _not_null_tests("mart_invoice", "m4", ("invoice_number", "is_invoice_matched"))
+    + _not_null_tests("mart_perfect", "a3", ("po_number", "is_perfect_order"))
+    + ["SELECT 'mart_perfect.unique_po_number', count(*) FROM (SELECT po_number FROM a3 WHERE po_number IS NOT NULL "
+       "GROUP BY ALL HAVING count(*) > 1)",
+       "SELECT 'audit.overshipments', count(*) FROM m1x WHERE fill_rate_pct > 1.0",
+       "SELECT 'audit.negative_amounts', count(*) FROM stg_i WHERE invoiced_line_amount < 0",
+       "SELECT 'audit.underbilling', count(*) FROM m4 WHERE has_price_discrepancy AND price_variance <= 0"]
+)
+
+DATA_TEST_REPORT_SQL = _over_model(
+    "SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n"
+    + "\nUNION ALL\n".join(_DATA_TESTS) + ")")

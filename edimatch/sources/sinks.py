@@ -25,3 +25,8 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 def run_folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
     """``out_dir`` when given, else a fresh folder under the checkpoint root."""
     return out_dir.rstrip("/") if out_dir else fresh_dir(spark, label)
+
+
+def publish_marts(marts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Rebuild each named mart whole under ``folder`` and return the stored tables."""
+    return {name: publish(df, f"{folder}/{name}") for name, df in marts.items()}

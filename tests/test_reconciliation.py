@@ -221,3 +221,24 @@ def test_single_parse_staging_equals_separate_staging_and_quarantine(spark, odd,
     q2 = model.quarantine(table)
     assert q1.count() == q2.count() > 0
     assert q1.exceptAll(q2.select(*q1.columns)).count() == 0
+
+
+def test_skewed_keys_and_keyless_rows_match_reference_sql(spark):
+    from compare import assert_same
+    from edimatch.jobs import reconciliation_sql as recon_sql
+
+    # A third of the lines on one order, a third without any key, and normal orders.
+    orders, notices, invoices = [], [], []
+    for i in range(300):
+        orders.append(order("HOT", i % 40 + 1, 10 + i % 3, "2.00"))
+        notices.append(notice("HOT", i % 40 + 1, 10, -1))
+        invoices.append(invoice("HOT", i % 40 + 1, 10, "2.00"))
+        orders.append(order(None, None, 5, "1.00", gtin=None))
+        notices.append(notice(None, None, 5, gtin=None))
+        invoices.append(invoice(None, None, 5, "1.00", gtin=None))
+        orders.append(order(f"N-{i}", 1, 7, "3.00"))
+        notices.append(notice(f"N-{i}", 1, 7 if i % 5 else 6))
+        invoices.append(invoice(f"N-{i}", 1, 7, "3.00" if i % 7 else "3.50"))
+    folder = tables_for(spark, orders, notices, invoices)
+    assert_same(R.perfect_orders(spark, folder), folder, recon_sql.PERFECT_ORDERS_SQL)
+    assert_same(R.three_way_match(spark, folder), folder, recon_sql.THREE_WAY_MATCH_SQL)
