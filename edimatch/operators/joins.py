@@ -42,6 +42,8 @@ def plain_left_join(left: DataFrame, right: DataFrame, keys: list[str],
     side. ``right`` must not share non-key column names with ``left``.
     """
     salted_left = left.withColumn(SALT, _null_key_salt(keys, buckets))
-    keyed_right = right.filter(~reduce(or_, [F.col(k).isNull() for k in keys])) \
-        .withColumn(SALT, F.lit(0).cast("long"))
+    # Always 0, but computed from the row: a literal 0 would be folded into a
+    # join condition and drop the salt from the shuffle keys.
+    zero = F.pmod(F.hash(F.col(keys[0])), F.lit(1))
+    keyed_right = right.filter(~reduce(or_, [F.col(k).isNull() for k in keys])).withColumn(SALT, zero)
     return salted_left.join(keyed_right, [*keys, SALT], "left").drop(SALT)

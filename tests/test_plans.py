@@ -74,3 +74,14 @@ def test_fulfilment_and_billing_join_reuses_their_partitioning(spark, sf001):
     import re
     single_key = re.findall(r"Exchange hashpartitioning\(po_number#\d+, \d+\)", model_plan)
     assert len(single_key) == 2, model_plan
+
+
+def test_keyless_rows_are_salted_into_the_shuffle_keys(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(reconciliation.match_shipments(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    import re
+    salted = re.findall(r"hashpartitioning\(po_number#\d+, line_number#\d+L, upc_gtin#\d+, _join_salt#\d+", plan)
+    assert len(salted) == 2, plan
