@@ -230,3 +230,32 @@ def test_late_delivery_risk_scores_every_open_line(spark, sf001):
     rows = out.collect()
     assert 0 < len(rows) < opened
     assert all(r.late_risk is not None and 0.0 <= r.late_risk <= 1.0 for r in rows)
+
+
+def test_csv_files_with_different_column_orders_land_in_one_read(spark, tmp_path):
+    # Two landed files made up for the test, same columns in different orders.
+    landed = tmp_path / "mixed"
+    landed.mkdir()
+    cols = list(schemas.SHIP_NOTICE_COLUMNS)
+    rows = [{"bol_shipment_number": "B-1", "po_number": "P-1", "line_number": "1", "item_qty": "007"},
+            {"bol_shipment_number": "B-2", "po_number": "P-2", "line_number": "2", "item_qty": "5",
+             "pallet_case_qty": "3"}]
+    for name, order, row in (("a.csv", cols, rows[0]), ("b.csv", list(reversed(cols)), rows[1])):
+        (landed / name).write_text(",".join(order) + "\n" + ",".join(row.get(c, "") for c in order) + "\n")
+    got = {r.bol_shipment_number: r for r in landing.read_landed_csv(spark, str(landed), schemas.SHIP_NOTICES).collect()}
+    assert got["B-1"].item_qty == "007" and got["B-1"].pallet_case_qty is None
+    assert (got["B-2"].po_number, got["B-2"].line_number, got["B-2"].pallet_case_qty) == ("P-2", "2", "3")
+
+
+def test_union_by_pattern_finds_tables_by_name(spark):
+    from edimatch.sources import catalog
+
+    spark.createDataFrame([(1, "open")], "user_id long, event string").createOrReplaceTempView("events_20240101")
+    spark.createDataFrame([(2, "close")], "user_id long, event string").createOrReplaceTempView("EVENTS_20240102")
+    spark.createDataFrame([(3, "x", 1)], "user_id long, event string, extra long") \
+        .createOrReplaceTempView("events_backup")
+    assert catalog.tables_like(spark, "EVENTS_2024%") == ["events_20240101", "events_20240102"]
+    out = catalog.union_by_pattern(spark, "events%", exclude="%backup")
+    assert sorted((r._source_relation, r.user_id) for r in out.collect()) == [
+        ("events_20240101", 1), ("events_20240102", 2)]
+    assert catalog.like_to_regex("raw_8%").match("RAW_850_x") and not catalog.like_to_regex("raw_8%").match("rawX8")
