@@ -234,3 +234,31 @@ def supplier_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return agg.select("supplier_duns", "invoice_month", "invoice_lines", "priced_lines", "lines_above_list",
                       "avg_price_ratio", "over_list_amount")
+
+
+def order_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purchase order: when it was placed, first shipped, first delivered and first invoiced.
+
+    Each document type is first reduced to one row per order number (partial
+    aggregations), and the three results are joined on that number, reusing the
+    aggregations' partitioning. Orders come from staged order lines with a
+    number; ship notices and invoices count by the order number they carry.
+    Day counts are from the order date and NULL when either date is missing.
+    """
+    model = Reconciliation.from_tables(spark, tables_dir)
+    orders = model.orders.filter(F.col("po_number").isNotNull()).groupBy("po_number").agg(
+        F.min("po_date").alias("po_date"))
+    shipped = model.ship_notices.filter(F.col("po_number").isNotNull()).groupBy("po_number").agg(
+        F.min("actual_ship_date").alias("first_ship_date"),
+        F.min("actual_delivery_date").alias("first_delivery_date"))
+    invoiced = model.invoices.filter(F.col("po_number").isNotNull()).groupBy("po_number").agg(
+        F.min("invoice_date").alias("first_invoice_date"))
+    joined = orders.join(shipped, "po_number", "left").join(invoiced, "po_number", "left")
+    return joined.select("po_number", "po_date", "first_ship_date", "first_delivery_date", "first_invoice_date",
+                         _days_after_order("first_ship_date").alias("days_to_ship"),
+                         _days_after_order("first_delivery_date").alias("days_to_deliver"),
+                         _days_after_order("first_invoice_date").alias("days_to_invoice"))
+
+
+def _days_after_order(col: str):
+    return F.datediff(F.col(col), F.col("po_date")).cast("long")

@@ -78,3 +78,13 @@ SELECT c.supplier_duns, CAST(date_trunc('month', i.invoice_date) AS DATE) AS inv
     AS DECIMAL(38,2)) AS over_list_amount
 FROM stg_i i JOIN product_catalog c ON c.gtin = i.upc_gtin
 GROUP BY 1, 2"""
+
+ORDER_CYCLE_TIMES_SQL = RECONCILIATION_CTES + """,
+o AS (SELECT po_number, min(po_date) AS po_date FROM stg_o WHERE po_number IS NOT NULL GROUP BY 1),
+s AS (SELECT po_number, min(actual_ship_date) AS fs, min(actual_delivery_date) AS fd FROM stg_s
+      WHERE po_number IS NOT NULL GROUP BY 1),
+i AS (SELECT po_number, min(invoice_date) AS fi FROM stg_i WHERE po_number IS NOT NULL GROUP BY 1)
+SELECT o.po_number, o.po_date, s.fs AS first_ship_date, s.fd AS first_delivery_date, i.fi AS first_invoice_date,
+  CAST(s.fs - o.po_date AS BIGINT) AS days_to_ship, CAST(s.fd - o.po_date AS BIGINT) AS days_to_deliver,
+  CAST(i.fi - o.po_date AS BIGINT) AS days_to_invoice
+FROM o LEFT JOIN s ON s.po_number = o.po_number LEFT JOIN i ON i.po_number = o.po_number"""

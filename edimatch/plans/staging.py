@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from edimatch import schemas
-from edimatch.functions.parsing import fails, parse, parse_date, parse_long, parse_money
+from edimatch.functions.parsing import fails, parse
 from edimatch.functions.text import trim_unicode
 
 LINE_AMOUNT = DecimalType(38, 9)
