@@ -22,17 +22,28 @@ def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Rows of landed CSV file(s) for one document table, all text, plus ``_source_file``.
 
     Spark's CSV reader binds columns by position (and with ``enforceSchema`` off
-    it only rejects a reordered header). Here each line is parsed positionally
-    with ``from_csv``, each file's header row is found among its lines, and every
-    declared column is taken from the position its name has in that file's
-    header. Files with different column orders can therefore land in one
-    distributed read; a column a file lacks is NULL. Nothing is inferred.
+    it only rejects a reordered header). Here each file's lines are read as
+    text and bound by the names in that file's own header (see
+    :func:`bind_by_header`), so files with different column orders land in one
+    distributed read. Nothing is inferred.
+    """
+    lines = spark.read.text(path).select(F.input_file_name().alias("_source_file"), "value")
+    return bind_by_header(lines, table)
+
+
+def bind_by_header(lines: DataFrame, table: str) -> DataFrame:
+    """Typed-as-text rows from CSV lines (``_source_file``, ``value``) of whole files.
+
+    Each line is parsed positionally with ``from_csv``; a file's header is the
+    line whose fields are all known column names, and every declared column is
+    taken from the position its name has in that header. A column a file lacks
+    is NULL. Works on a batch read or on one micro-batch of a text stream (a
+    file always arrives whole in one micro-batch).
     """
     cols = schemas.DOCUMENT_COLUMNS[table]
     width = 2 * len(cols)
     positional = ", ".join(f"c{i} STRING" for i in range(width))
-    lines = spark.read.text(path).select(F.input_file_name().alias("_source_file"), "value") \
-        .filter(F.length(F.trim("value")) > 0)
+    lines = lines.filter(F.length(F.trim("value")) > 0)
     parsed = lines.select("_source_file", F.from_csv("value", positional).alias("_f"))
     fields = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
     parsed = parsed.select("_source_file", fields.alias("fields"))
@@ -50,14 +61,22 @@ def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return joined.select(*picked, "_source_file")
 
 
+def base_name(path) -> "F.Column":
+    """The file name after the last '/' of a path or URI."""
+    return F.regexp_extract(path, r"([^/]*)$", 1)
+
+
 def stamp(rows: DataFrame, manifest: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Attach ``_file_id`` (matched on the file name's tail) and ``_loaded_at``.
+    """Attach ``_file_id`` from the manifest and ``_loaded_at``.
 
-    ``manifest`` has ``file_id`` and ``file_name`` (a path as landed); a row's
-    source file matches the manifest entry whose path it ends with.
+    ``manifest`` has ``file_id`` and ``file_name`` (a path as landed). Rows are
+    matched to it by the base name of their source file: an equi-join, so it
+    shuffles or broadcasts by size like any other join. Rows of files missing
+    from the manifest are not loaded.
     """
-    names = manifest.select("file_id", F.col("file_name").alias("_manifest_name"))
-    joined = rows.join(names, rows["_source_file"].endswith(names["_manifest_name"]), "inner")
+    names = manifest.select("file_id", base_name(F.col("file_name")).alias("_manifest_name"))
+    keyed = rows.withColumn("_landed_name", base_name(F.col("_source_file")))
+    joined = keyed.join(names, keyed["_landed_name"] == names["_manifest_name"], "inner")
     when = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
     return joined.withColumn("_file_id", F.col("file_id")).withColumn("_loaded_at", when)
 
@@ -86,3 +105,8 @@ def load_files(spark: SparkSession, path: str, table: str, manifest: DataFrame,
     stamped = stamp(read_landed_csv(spark, path, table), manifest, loaded_at)
     fresh = new_rows_only(stamped, _existing(spark, raw_table_path))
     fresh.select(*schemas.raw_schema(table).fieldNames()).write.mode("append").parquet(raw_table_path)
+
+
+def load_csv(spark: SparkSession, path: str, doc_type: str) -> DataFrame:
+    """Landed CSV rows for document type '850', '856' or '810', all text, bound by header name."""
+    return read_landed_csv(spark, path, schemas.TABLE_OF_DOC_TYPE[doc_type]).drop("_source_file")

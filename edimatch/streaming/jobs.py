@@ -42,22 +42,58 @@ def _run(query) -> None:
 
 
 def sync_feed(spark: SparkSession, source_dir: str, table: str, raw_table_dir: str, checkpoint: str,
-              file_glob: str | None = None, max_files_per_trigger: int | None = None,
-              fmt: str = "parquet") -> None:
-    """Append newly landed rows of one feed to its raw table, each file exactly once.
-
-    CSV feeds are stamped with their source file and load time on the way in.
-    """
-    stream = feeds.read_feed(spark, source_dir, table, file_glob, fmt=fmt,
+              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Append newly landed Parquet rows of one feed to its raw table, each file exactly once."""
+    stream = feeds.read_feed(spark, source_dir, table, file_glob,
                              max_files_per_trigger=max_files_per_trigger)
-    if fmt == "csv":
-        stream = stream.select("*", F.input_file_name().alias("_source_file"),
-                               F.current_timestamp().alias("_loaded_at"))
     query = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(raw_table_dir))
     _run(query)
 
 
+def sync_csv_feed(spark: SparkSession, landing_dir: str, table: str, raw_table_dir: str, checkpoint: str,
+                  manifest: DataFrame, file_glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Append newly landed CSV files of one feed to its raw table, each file exactly once.
+
+    Files are streamed as text; each micro-batch binds columns by every file's
+    own header, stamps the manifest's file id (an equi-join on the file name)
+    and the load time, and is written to its own ``batch=<id>`` folder, so a
+    replayed batch replaces its output instead of appending it twice.
+    """
+    from edimatch.sources import landing
+
+    reader = spark.readStream
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.text(landing_dir).select(F.input_file_name().alias("_source_file"), "value")
+    columns = schemas.raw_schema(table).fieldNames()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = landing.stamp(landing.bind_by_header(batch, table), manifest)
+        feeds.write_batch(rows.select(*columns), raw_table_dir, batch_id)
+
+    query = (lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    _run(query)
+
+
+def sync_landing(spark: SparkSession, landing_dir: str, doc_type: str, raw_table_dir: str, checkpoint: str,
+                 manifest: DataFrame, fmt: str = "csv") -> None:
+    """Append newly landed files of one document type ('850', '856', '810') to its raw table.
+
+    Run it on a schedule: each run takes only files that landed since the last
+    one (progress is in ``checkpoint``) and stops when they are done.
+    """
+    table = schemas.TABLE_OF_DOC_TYPE[doc_type]
+    if fmt == "csv":
+        sync_csv_feed(spark, landing_dir, table, raw_table_dir, checkpoint, manifest)
+    else:
+        sync_feed(spark, landing_dir, table, raw_table_dir, checkpoint)
+
+
 def _glob(table: str, file_globs: dict[str, str] | None) -> str:
     return (file_globs or {}).get(table, feeds.table_glob(table))
 

@@ -259,3 +259,25 @@ def test_union_by_pattern_finds_tables_by_name(spark):
     assert sorted((r._source_relation, r.user_id) for r in out.collect()) == [
         ("events_20240101", 1), ("events_20240102", 2)]
     assert catalog.like_to_regex("raw_8%").match("RAW_850_x") and not catalog.like_to_regex("raw_8%").match("rawX8")
+
+
+def test_csv_landing_stream_appends_each_file_once(spark, tmp_path):
+    from edimatch.streaming import jobs as stream_jobs
+
+    # Landed files and manifest made up for the test.
+    landed = tmp_path / "in"
+    landed.mkdir()
+    cols = list(schemas.INVOICE_COLUMNS)
+    manifest = spark.createDataFrame([(21, "inbound/810/x1.csv"), (22, "inbound/810/x2.csv")],
+                                     "file_id long, file_name string")
+    (landed / "x1.csv").write_text(",".join(cols) + "\n" + ",".join("I-1" if c == "invoice_number" else ""
+                                                                   for c in cols) + "\n")
+    raw_dir, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
+    stream_jobs.sync_landing(spark, str(landed), "810", raw_dir, ck, manifest)
+    (landed / "x2.csv").write_text(",".join(reversed(cols)) + "\n" + ",".join(
+        "I-2" if c == "invoice_number" else "" for c in reversed(cols)) + "\n")
+    stream_jobs.sync_landing(spark, str(landed), "810", raw_dir, ck, manifest)
+    stream_jobs.sync_landing(spark, str(landed), "810", raw_dir, ck, manifest)
+    got = sorted((r.invoice_number, r._file_id) for r in spark.read.parquet(raw_dir).collect())
+    assert got == [("I-1", 21), ("I-2", 22)]
+    assert spark.read.parquet(raw_dir).count() == 2

@@ -183,3 +183,18 @@ def test_otif_and_discrepancy_rates_by_slice(spark):
                                "vendor_name string, has_price_discrepancy boolean, has_qty_discrepancy boolean")
     rates = {r.vendor_name: r.any_discrepancy_lines for r in kpis.invoice_discrepancy_rate(tw, ["vendor_name"]).collect()}
     assert rates == {"V": 2, "W": 0}
+
+
+def test_enrichment_helpers_add_one_column(spark):
+    from edimatch.operators import enrich
+
+    d = spark.createDataFrame([(1, None, 48.864716, 2.349014, 52.379189, 4.899431, "https://h.example/p?id=7")],
+                              "a long, b long, la double, lo double, lb double, lob double, u string")
+    out = enrich.add_url_parameter(enrich.add_url_path(enrich.add_url_host(
+        enrich.add_distance(enrich.add_width_bucket(enrich.add_safe_ratio(enrich.add_safe_difference(
+            enrich.add_safe_sum(enrich.add_surrogate_key(d, ["a", "b"], "k"), ["a", "b"], "s"),
+            ["a", "b"], "d"), "a", "b", "r"), "a", 0, 10, 5, "w"), "la", "lo", "lb", "lob", "km", "km"),
+        "u", "host"), "u", "path"), "u", "id", "param").first()
+    assert (out.s, out.d, out.r, out.w, round(out.km), out.host, out.path, out.param) == (
+        1, 1, None, 1, 430, "h.example", "p", "7")
+    assert len(out.k) == 32
