@@ -192,7 +192,7 @@ def _group_counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
 
-def _full_counts(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
+def _full_counts(a: DataFrame, b: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
     if not by:
         tagged = a.select(F.lit(1).alias("_a"), F.lit(None).cast("int").alias("_b")).unionByName(
             b.select(F.lit(None).cast("int").alias("_a"), F.lit(1).alias("_b")))
@@ -201,25 +201,35 @@ def _full_counts(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     cb = _group_counts(b, by, "count_b")
     ca = ca.select(*[F.col(k).alias(f"_a_{k}") for k in by], "count_a")
     cb = cb.select(*[F.col(k).alias(f"_b_{k}") for k in by], "count_b")
-    cond = reduce(and_, [F.col(f"_a_{k}") == F.col(f"_b_{k}") for k in by])
+    if strict:
+        cond = reduce(and_, [F.col(f"_a_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in by])
+    else:
+        cond = reduce(and_, [F.col(f"_a_{k}") == F.col(f"_b_{k}") for k in by])
     joined = ca.join(cb, cond, "full")
-    return joined.select(*[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in by],
-                         "count_a", "count_b")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if strict else F.col(c)
+              for c in ("count_a", "count_b")]
+    return joined.select(*[F.coalesce(F.col(f"_a_{k}"), F.col(f"_b_{k}")).alias(k) for k in by], *counts)
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str] = (),
+                         strict: bool = False) -> DataFrame:
     """Row counts of ``a`` and ``b`` per group (plain-equality full join) and ``diff_count``.
 
     The check fails by the sum of ``diff_count``; a group missing on one side has a
-    NULL count and scores 0.
+    NULL count and scores 0. With ``strict``, groups join null-safely and a
+    missing side counts 0 rows, so every difference scores.
     """
-    counts = _full_counts(a, b, by)
+    counts = _full_counts(a, b, by, strict)
     return counts.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
 
 
-def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts per group and ``row_count_delta``: a - b if a > b, 1 if equal, else 0."""
-    counts = _full_counts(a, b, by)
+def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (),
+                          strict: bool = False) -> DataFrame:
+    """Counts per group and ``row_count_delta``: a - b if a > b, 1 if equal, else 0.
+
+    ``strict`` as in :func:`check_equal_rowcount`.
+    """
+    counts = _full_counts(a, b, by, strict)
     ca, cb = F.col("count_a"), F.col("count_b")
     delta = F.when(ca > cb, ca - cb).when(ca == cb, F.lit(1)).when(ca < cb, F.lit(0))
     return counts.withColumn("row_count_delta", delta.cast("long"))

@@ -98,6 +98,8 @@ def test_equal_rowcount_and_fewer_rows(spark):
     fewer = {r.field: r.row_count_delta for r in checks.check_fewer_rows_than(a, b, ["field"]).collect()}
     assert fewer == {1: 1, 2: 0, 3: None}
     assert checks.check_fewer_rows_than(a, b).first().row_count_delta == 0
+    strict = {r.field: r.diff_count for r in checks.check_equal_rowcount(a, b, ["field"], strict=True).collect()}
+    assert strict == {1: 1, 2: 1, 3: 1}
 
 
 def test_cardinality_equality_same_frequencies_in_other_order(spark):
