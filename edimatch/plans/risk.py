@@ -4,11 +4,12 @@ Training rows are matched order lines whose ship notice carries a delivery
 date; the label is whether delivery came after the requested date. Features
 describe who ships (supplier from the catalog), where to (receiving
 location), what (GTIN), how much (log quantity), how much time was given
-(requested ship and delivery lead times) and when (order month). Categories are
-indexed and one-hot encoded into sparse vectors, and a logistic regression is
-fitted with Spark ML, so training and scoring are distributed. Open lines —
-ordered but with no delivery recorded yet — are scored with the probability of
-arriving late.
+(requested ship and delivery lead times), when (order month) and, for lines
+already on their way, how late they left (days after the requested ship
+date). Categories are indexed and one-hot encoded into sparse vectors, and a
+logistic regression is fitted with Spark ML, so training and scoring are
+distributed. Open lines, ordered but with no delivery recorded yet, are scored
+with the probability of arriving late.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from edimatch.plans.matching import LINE_KEY
 
 CATEGORICAL = ("supplier_duns", "ship_to_duns", "upc_gtin", "order_month_of_year")
-NUMERIC = ("log_ordered_qty", "requested_ship_days", "requested_delivery_days")
+NUMERIC = ("log_ordered_qty", "requested_ship_days", "requested_delivery_days", "ship_delay_days",
+           "has_shipped")
 RISK_BANDS = ((0.5, "high"), (0.2, "medium"))
 
 
@@ -40,6 +42,9 @@ def _features(df: DataFrame) -> DataFrame:
         F.datediff("ship_date_requested", "po_date").cast("double").alias("requested_ship_days"),
         F.datediff("delivery_date_requested", "po_date").cast("double").alias("requested_delivery_days"),
         F.month("po_date").cast("string").alias("order_month_of_year"),
+        F.coalesce(F.datediff("actual_ship_date", "ship_date_requested"), F.lit(0)).cast("double")
+        .alias("ship_delay_days"),
+        F.col("actual_ship_date").isNotNull().cast("double").alias("has_shipped"),
     ).fillna("unknown", subset=list(CATEGORICAL)).fillna(0.0, subset=list(NUMERIC))
 
 
@@ -61,7 +66,8 @@ def open_lines(shipment_match: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     attrs = ["ship_to_duns", "po_date", "ship_date_requested", "delivery_date_requested", "ordered_qty"]
     per_line = shipment_match.filter(F.col("po_date").isNotNull()).groupBy(*LINE_KEY, *attrs) \
-        .agg(F.max("actual_delivery_date").alias("_delivered"))
+        .agg(F.max("actual_delivery_date").alias("_delivered"),
+             F.max("actual_ship_date").alias("actual_ship_date"))
     return _features(with_supplier(per_line.filter(F.col("_delivered").isNull()).drop("_delivered"), catalog))
 
 

@@ -210,9 +210,10 @@ def test_late_delivery_model_learns_planted_signal_on_held_out_lines(spark):
         slow = i % 3 == 0
         po = dt.date(2024, 1, 1) + dt.timedelta(days=i % 300)
         rows.append(("SLOW" if slow else f"S{i % 5}", f"DC{i % 4}", f"G{i % 7}", 10 + i % 50, po,
-                     po + dt.timedelta(days=5), po + dt.timedelta(days=9), 1.0 if slow else float(i % 11 == 0)))
+                     po + dt.timedelta(days=5), po + dt.timedelta(days=9), po + dt.timedelta(days=5),
+                     1.0 if slow else float(i % 11 == 0)))
     schema = ("supplier_duns string, ship_to_duns string, upc_gtin string, ordered_qty long, po_date date, "
-              "ship_date_requested date, delivery_date_requested date, late double")
+              "ship_date_requested date, delivery_date_requested date, actual_ship_date date, late double")
     lines = risk._features(spark.createDataFrame(rows, schema))
     auc, n_train, n_test = risk.holdout_auc(lines, "2024-09-01")
     assert n_train > 0 and n_test > 0 and auc > 0.8
@@ -281,3 +282,16 @@ def test_csv_landing_stream_appends_each_file_once(spark, tmp_path):
     got = sorted((r.invoice_number, r._file_id) for r in spark.read.parquet(raw_dir).collect())
     assert got == [("I-1", 21), ("I-2", 22)]
     assert spark.read.parquet(raw_dir).count() == 2
+
+
+def test_late_delivery_model_ranks_later_orders_better_than_chance(spark, sf01):
+    from edimatch.plans import risk
+    from edimatch.plans.model import Reconciliation
+    from edimatch.sources import tables as T
+
+    model = Reconciliation.from_tables(spark, sf01)
+    train = risk.training_lines(model.shipment_match, T.read_catalog(spark, sf01)).cache()
+    auc, n_train, n_test = risk.holdout_auc(train, "2025-07-01")
+    train.unpersist()
+    assert n_train > 1000 and n_test > 1000
+    assert auc > 0.6
