@@ -217,30 +217,29 @@ def invalid_gtins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile of every text column of the raw order table, in one scan."""
+    """Profile of every text column of the raw order table.
+
+    The columns are unpivoted into (column_name, value) rows inside the scan's
+    map stage and aggregated once per column, so each group carries one
+    distinct-count sketch (1% relative error) instead of one wide buffer holding
+    a sketch per column; the partial aggregation runs before any shuffle.
+    """
     o = tables.read_orders(spark, tables_dir)
     cols = list(schemas.ORDER_COLUMNS)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"nulls_{i}"),
-            F.count_if(trim_unicode(v) == F.lit("")).alias(f"blanks_{i}"),
-            F.min(F.char_length(v)).alias(f"minlen_{i}"),
-            F.max(F.char_length(v)).alias(f"maxlen_{i}"),
-            F.min(v).alias(f"minval_{i}"),
-            F.max(v).alias(f"maxval_{i}"),
-            F.approx_count_distinct(v, 0.01).alias(f"distinct_{i}"),
-        ]
-    wide = o.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    per_column = F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col("rows").alias("rows"),
-        F.col(f"nulls_{i}").alias("nulls"), F.col(f"blanks_{i}").alias("blanks"),
-        F.col(f"minlen_{i}").cast("long").alias("min_length"),
-        F.col(f"maxlen_{i}").cast("long").alias("max_length"),
-        F.col(f"minval_{i}").alias("min_value"), F.col(f"maxval_{i}").alias("max_value"),
-        F.col(f"distinct_{i}").alias("approx_distinct")) for i, c in enumerate(cols)])
-    return wide.select(F.inline(per_column))
+    long_form = o.select(*cols).unpivot([], cols, "column_name", "value")
+    v = F.col("value")
+    profile = long_form.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(trim_unicode(v) == F.lit("")).alias("blanks"),
+        F.min(F.char_length(v)).cast("long").alias("min_length"),
+        F.max(F.char_length(v)).cast("long").alias("max_length"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.approx_count_distinct(v, 0.01).alias("approx_distinct"),
+    )
+    return profile.select("column_name", "rows", "nulls", "blanks", "min_length", "max_length",
+                          "min_value", "max_value", "approx_distinct")
 
 
 def partner_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
