@@ -23,30 +23,32 @@ def _model(spark: SparkSession, tables_dir: str) -> Reconciliation:
 
 
 def _stage(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:
-    model = _model(spark, tables_dir)
-    folder = sinks.run_folder(spark, f"quarantine-{schemas.DOC_TYPE_OF_TABLE[table]}", out_dir)
-    sinks.overwrite_parquet(model.quarantine(table), folder)
-    staged = model.staged(table)
+    """Parse once: store staged rows and quarantine together, expose the staged rows as a view."""
+    folder = sinks.run_folder(spark, f"staged-{schemas.DOC_TYPE_OF_TABLE[table]}", out_dir)
+    raw = tables.read_table(spark, tables_dir, table)
+    staging.staged_with_quarantine(raw, table).write.mode("overwrite") \
+        .partitionBy(staging.STATUS).parquet(folder)
+    staged = staging.read_staged(spark.read.parquet(folder))
     staged.createOrReplaceTempView(staging.STAGED_VIEWS[table])
     return staged
 
 
 def stage_purchase_orders(spark: SparkSession, tables_dir: str,
-                          quarantine_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None) -> DataFrame:
     """Typed, trimmed and flagged order lines; rows that don't parse are quarantined."""
-    return _stage(spark, tables_dir, schemas.ORDERS, quarantine_dir)
+    return _stage(spark, tables_dir, schemas.ORDERS, out_dir)
 
 
 def stage_ship_notices(spark: SparkSession, tables_dir: str,
-                       quarantine_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None) -> DataFrame:
     """Typed and flagged ship-notice lines; rows that don't parse are quarantined."""
-    return _stage(spark, tables_dir, schemas.SHIP_NOTICES, quarantine_dir)
+    return _stage(spark, tables_dir, schemas.SHIP_NOTICES, out_dir)
 
 
 def stage_invoices(spark: SparkSession, tables_dir: str,
-                   quarantine_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None) -> DataFrame:
     """Typed, trimmed and flagged invoice lines with exact line amounts."""
-    return _stage(spark, tables_dir, schemas.INVOICES, quarantine_dir)
+    return _stage(spark, tables_dir, schemas.INVOICES, out_dir)
 
 
 def match_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
