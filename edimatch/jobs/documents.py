@@ -181,21 +181,22 @@ def missing_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unparseable_values(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Raw values that fail strict parsing, per table, column and value, with row counts.
 
-    The quarantined rows (raw row plus failing columns) are stored alongside.
+    Each raw table is parsed once: its quarantined rows (raw row plus failing
+    columns) are stored, and the report is aggregated from that stored, small
+    quarantine rather than from the raw table again.
     """
     folder = sinks.run_folder(spark, "quarantine", quarantine_dir)
     parts = []
     for table, df in tables.read_raw_documents(spark, tables_dir).items():
-        sinks.overwrite_parquet(staging.quarantine(df, table),
-                                f"{folder}/{schemas.DOC_TYPE_OF_TABLE[table]}")
-        typed = schemas.TYPED_COLUMNS[table]
-        failures = F.array_compact(F.array(*[
-            F.when(parsing.fails(c, kind), F.struct(F.lit(c).alias("column_name"),
-                                                    F.col(c).alias("raw_value")))
-            for c, kind in typed.items()]))
-        exploded = df.select(F.explode(failures).alias("_f")).select("_f.*")
-        parts.append(exploded.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"), "*"))
+        code = schemas.DOC_TYPE_OF_TABLE[table]
+        sinks.overwrite_parquet(staging.quarantine(df, table), f"{folder}/{code}")
+        stored = spark.read.parquet(f"{folder}/{code}")
+        typed = list(schemas.TYPED_COLUMNS[table])
+        values = F.create_map(*[x for c in typed for x in (F.lit(c), F.col(c))])
+        failures = stored.select(values.alias("_values"), F.explode("failed_columns").alias("column_name"))
+        parts.append(failures.groupBy("column_name", F.col("_values")[F.col("column_name")].alias("raw_value"))
+                     .agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(code).alias("doc_type"), "column_name", "raw_value", "n_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
