@@ -242,3 +242,17 @@ def test_skewed_keys_and_keyless_rows_match_reference_sql(spark):
     folder = tables_for(spark, orders, notices, invoices)
     assert_same(R.perfect_orders(spark, folder), folder, recon_sql.PERFECT_ORDERS_SQL)
     assert_same(R.three_way_match(spark, folder), folder, recon_sql.THREE_WAY_MATCH_SQL)
+
+
+def test_stage_job_stores_quarantine_with_raw_rows(spark, odd, tmp_path):
+    from edimatch.plans import staging
+
+    out = str(tmp_path / "staged")
+    staged = R.stage_purchase_orders(spark, odd, out_dir=out)
+    stored = spark.read.parquet(out)
+    quarantined = staging.read_quarantine(stored)
+    model = Reconciliation.from_tables(spark, odd)
+    expected = model.quarantine(schemas.ORDERS)
+    assert quarantined.count() == expected.count() > 0
+    assert quarantined.exceptAll(expected.select(*quarantined.columns)).count() == 0
+    assert staged.count() + quarantined.count() == model.raw_orders.count()
