@@ -75,7 +75,8 @@ def token_count(text: Column, vocabulary: str) -> Column:
 def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Where each piece of each document goes, from (doc_id, n_tokens)."""
     longest = max(capacities)
-    lengths = stored(lengths.select("doc_id", "n_tokens").filter("n_tokens > 0"), "lengths")
+    # Filtered after storing: a filter on a computed length would compute it twice.
+    lengths = stored(lengths.select("doc_id", "n_tokens"), "lengths").filter("n_tokens > 0")
     total = lengths.agg(F.sum("n_tokens")).first()[0] or 0
     shares = -(-total // SHARE_TOKENS) or 1
     pieces = lengths.withColumn("piece", F.explode(F.sequence(F.lit(0), ((F.col("n_tokens") - 1) / longest).cast("int")))) \
