@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GTIN_14_TEXT = r"^[0-9]{14}$"
+GTIN_14_TEXT = r"\A[0-9]{14}\z"
 
 
 def gtin_check_digit(gtin: Column) -> Column:

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from edimatch.schemas import MONEY
 
 # Accepted text forms: ISO date, whole number, decimal money with up to 9 decimals.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-WHOLE_NUMBER_TEXT = r"^-?[0-9]+$"
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,9})?$"
+# \z is the very end of the text; $ would let a final line break pass.
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+WHOLE_NUMBER_TEXT = r"\A-?[0-9]+\z"
+MONEY_TEXT = r"\A-?[0-9]+(\.[0-9]{1,9})?\z"
 
 
 def _col(c: Column | str) -> Column:
