@@ -23,6 +23,8 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, file_glob: str |
               fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the raw rows of one document feed.
 
+    Without ``file_glob``, ``source_dir`` holds the table as ``<table>.parquet``,
+    one file or a folder of part files; new part files are taken as they land.
     Parquet feeds carry the raw table layout (all text plus ``_file_id`` and
     ``_loaded_at``); CSV feeds are read as text bound by header name.
     """
@@ -34,12 +36,9 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, file_glob: str |
     if fmt == "csv":
         return (reader.option("header", True).option("enforceSchema", False)
                 .schema(schemas.landed_text_schema(table)).csv(source_dir))
-    return reader.schema(schemas.raw_schema(table)).parquet(source_dir)
-
-
-def table_glob(table: str) -> str:
-    """File-name filter selecting one table's files in a folder of ``<name>.parquet`` tables."""
-    return f"{table}.parquet"
+    # A pattern, because the file source takes a plain path for a folder.
+    path = source_dir if file_glob else f"{source_dir.rstrip('/')}/{table}[.]parquet"
+    return reader.schema(schemas.raw_schema(table)).parquet(path)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -21,9 +21,6 @@ from edimatch.plans.model import Reconciliation
 from edimatch.sources import sinks
 from edimatch.streaming import feeds
 
-# How far behind the newest load time a repeat of a ship-notice row may still
-# arrive; it bounds the state kept for de-duplication.
-DEDUP_HORIZON = "7 days"
 # Landing-monitor window, and the age (days before the window's start date)
 # from which a row counts as landing late.
 LANDING_WINDOW = "1 hour"
@@ -94,8 +91,8 @@ def sync_landing(spark: SparkSession, landing_dir: str, doc_type: str, raw_table
         sync_feed(spark, landing_dir, table, raw_table_dir, checkpoint)
 
 
-def _glob(table: str, file_globs: dict[str, str] | None) -> str:
-    return (file_globs or {}).get(table, feeds.table_glob(table))
+def _glob(table: str, file_globs: dict[str, str] | None) -> str | None:
+    return (file_globs or {}).get(table)
 
 
 def sync_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -118,25 +115,37 @@ def sync_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None,
-                              horizon: str = DEDUP_HORIZON,
                               file_globs: dict[str, str] | None = None) -> DataFrame:
     """Pass each distinct ship-notice row through once, dropping exact repeats as they stream in.
 
-    Rows are compared on all columns. The load time is part of the row and
-    carries the watermark, so duplicate-tracking state older than ``horizon``
-    behind the newest load is dropped; rows of one load share their load time.
+    Rows are compared on all columns, the load time included, so a repeat can only
+    be among rows of the same load day. Stored rows are kept by load day, and each
+    micro-batch is compared with the days it contains. However late a file is
+    processed, no row is lost and none is stored twice.
     """
     folder = sinks.run_folder(spark, "asn-dedup", out_dir)
-    table = schemas.SHIP_NOTICES
+    table, out = schemas.SHIP_NOTICES, f"{folder}/rows"
+    columns = schemas.raw_schema(table).fieldNames()
+    stored_schema = schemas.raw_schema(table).add("load_day", "date").add("batch", "long")
     stream = feeds.read_feed(spark, tables_dir, table, _glob(table, file_globs),
                              max_files_per_trigger=max_files_per_trigger)
-    distinct = stream.withWatermark("_loaded_at", horizon).dropDuplicates(
-        list(schemas.raw_schema(table).fieldNames()))
-    out = f"{folder}/rows"
-    query = (distinct.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
-             .outputMode("append").trigger(availableNow=True).start(out))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns).distinct()
+        if feeds.has_batches(batch.sparkSession, out):
+            days = [r[0] for r in rows.select(F.to_date("_loaded_at")).distinct().collect()]
+            # A replayed batch must not be compared with its own earlier output.
+            earlier = feeds.read_log(batch.sparkSession, out, stored_schema).filter(
+                (F.col("batch") < batch_id) & (F.col("load_day").isin(days)))
+            rows = rows.subtract(earlier.select(*columns))
+        feeds.write_batch(rows.withColumn("load_day", F.to_date("_loaded_at")), out, batch_id, ["load_day"])
+
+    query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/_checkpoint")
+             .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.schema(schemas.raw_schema(table)).parquet(out)
+    if not feeds.has_batches(spark, out):
+        return spark.createDataFrame([], schemas.raw_schema(table))
+    return feeds.read_log(spark, out, stored_schema).select(*columns)
 
 
 def _landing_rows(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None,
