@@ -4,8 +4,8 @@ Document keys are compared with plain SQL equality, so a row with a NULL key can
 never match. In a hash join every such row would still be shuffled to the single
 partition that the hash of its NULLs selects; if a third of a table lacks a key,
 one task gets a third of the data. :func:`plain_left_join` adds a salt to the
-join key that is 0 for every matchable row and spreads key-less rows over many
-buckets, which changes no result because those rows match nothing anyway.
+join key that is 0 for every matchable row and deals key-less rows by the input
+partition they come from, so the spread grows with the data. This changes no result because those rows match nothing anyway.
 Adaptive execution (skew-join splitting) covers hot non-NULL keys.
 """
 
@@ -18,30 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_join_salt"
-NULL_KEY_BUCKETS = 256
 
 
-def _null_key_salt(keys: list[str], buckets: int):
-    """0 for rows that can match; 1..buckets for key-less rows, by input partition.
+def _null_key_salt(keys: list[str]):
+    """0 for rows that can match; 1 and up for key-less rows, by input partition.
 
     The input partition of a row is fixed for a given scan, also when a task is
     retried, and key-less rows of different input partitions land in different
     join partitions. No column is read, so pruning is unaffected.
     """
     any_null = reduce(or_, [F.col(k).isNull() for k in keys])
-    spread = F.pmod(F.spark_partition_id(), F.lit(buckets)) + F.lit(1)
+    spread = F.spark_partition_id() + F.lit(1)
     return F.when(any_null, spread).otherwise(F.lit(0))
 
 
-def plain_left_join(left: DataFrame, right: DataFrame, keys: list[str],
-                    buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
+def plain_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """``left LEFT JOIN right`` on equal ``keys``; NULL keys match nothing.
 
     Every left row appears at least once; a left row matching several right rows
     appears once per match (fan-out is kept). Key columns come from the left
     side. ``right`` must not share non-key column names with ``left``.
     """
-    salted_left = left.withColumn(SALT, _null_key_salt(keys, buckets))
+    salted_left = left.withColumn(SALT, _null_key_salt(keys))
     # Always 0, but computed from the row: a literal 0 would be folded into a
     # join condition and drop the salt from the shuffle keys.
     zero = F.pmod(F.hash(F.col(keys[0])), F.lit(1))

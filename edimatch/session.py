@@ -40,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Reads ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). When neither is set, a folder under the
-    session's warehouse directory is used and registered as the checkpoint
-    directory, so ``DataFrame.checkpoint()`` works as well.
+    ``SparkContext.setCheckpointDir``). When neither is set, a local session gets
+    a folder under its warehouse directory; on a cluster that folder could lie on
+    one machine's disk, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = warehouse.rstrip("/") + "/_edimatch_work"
     spark.sparkContext.setCheckpointDir(root)
