@@ -15,33 +15,32 @@ def df(spark, rows, schema):
 
 
 def test_unique_combination(spark):
-    d = df(spark, [("2024-01", "a", 1), ("2024-01", "b", 2), ("2024-02", "a", 3)], "month string, product string, revenue long")
-    assert checks.check_unique_combination(d, ["month", "product"]).count() == 0
-    assert checks.check_unique_combination(d, ["month"]).count() == 1
-    nulls = df(spark, [(None, 1), (None, 1)], "a string, b long")
-    assert checks.check_unique_combination(nulls, ["a", "b"]).first().n_records == 2
-    assert checks.check_unique(nulls, "a").count() == 0
+    d = df(spark, [("PO-1", 1, 60), ("PO-1", 2, 60), ("PO-2", 1, 15), ("PO-2", 1, 18)], "po string, line long, qty long")
+    assert [tuple(r) for r in checks.check_unique_combination(d, ["po", "line"]).collect()] == [("PO-2", 1, 2)]
+    assert checks.check_unique_combination(d, ["po", "line", "qty"]).count() == 0
+    keyless = df(spark, [(None, 4)] * 3, "po string, line long")
+    assert checks.check_unique_combination(keyless, ["po", "line"]).first().n_records == 3
+    assert checks.check_unique(keyless, "po").count() == 0
 
 
 def test_accepted_range_inclusive_bounds_and_null(spark):
-    d = df(spark, [(-1,), (11,), (None,), (5,)], "id long")
-    assert checks.check_accepted_range(d, "id", -1, 11).count() == 0
-    assert checks.check_accepted_range(d, "id", -1, 11, inclusive=False).count() == 2
-    assert checks.check_accepted_range(d, "id", min_value=0).count() == 1
+    d = df(spark, [(0.0,), (0.4,), (1.0,), (1.02,), (None,)], "fill double")
+    assert [r.fill for r in checks.check_accepted_range(d, "fill", 0, 1).collect()] == [1.02]
+    assert checks.check_accepted_range(d, "fill", 0, 1, inclusive=False).count() == 3
+    assert checks.check_accepted_range(d, "fill", min_value=0.5).count() == 2
 
 
 def test_not_accepted_values_and_accepted_values(spark):
-    d = df(spark, [(1, "Paris"), (2, "Rome"), (3, None), (4, "Rome")], "id long, city string")
-    assert checks.check_not_accepted_values(d, "city", ["Oslo"]).count() == 0
-    assert [r.value_field for r in checks.check_not_accepted_values(d, "city", ["Rome"]).collect()] == ["Rome"]
-    bad = checks.check_accepted_values(d, "city", ["Paris"]).collect()
-    assert [(r.city, r.n_records) for r in bad] == [("Rome", 2)]
+    d = df(spark, [("EA",), ("PK",), (None,), ("PK",), ("CS",)], "uom string")
+    assert checks.check_not_accepted_values(d, "uom", ["BX"]).count() == 0
+    assert {r.value_field for r in checks.check_not_accepted_values(d, "uom", ["PK", "BX"]).collect()} == {"PK"}
+    assert [(r.uom, r.n_records) for r in checks.check_accepted_values(d, "uom", ["EA", "CS"]).collect()] == [("PK", 2)]
 
 
 def test_expression_is_true_null_passes(spark):
-    d = df(spark, [(0.5, 0.5), (0.2, 0.8), (None, 1.0)], "col_a double, col_b double")
-    assert checks.check_expression_is_true(d, "col_a + col_b = 1").count() == 0
-    assert checks.check_expression_is_true(d, ">= 0.3", col="col_a").count() == 1
+    d = df(spark, [(90, 30), (20, 25), (None, 5)], "ordered long, shipped long")
+    assert [r.ordered for r in checks.check_expression_is_true(d, "shipped <= ordered").collect()] == [20]
+    assert checks.check_expression_is_true(d, "> 50", col="ordered").count() == 1
 
 
 def test_not_empty_string(spark):
@@ -52,25 +51,25 @@ def test_not_empty_string(spark):
 
 
 def test_at_least_one_grouped_and_empty(spark):
-    d = df(spark, [("a", 1), ("b", None), ("b", None)], "field string, value long")
-    out = checks.check_at_least_one(d, "value", by=["field"]).collect()
-    assert [(r.field, r.n_rows) for r in out] == [("b", 2)]
-    assert checks.check_at_least_one(d, "value").count() == 0
-    assert checks.check_at_least_one(d.limit(0), "value").count() == 1
+    d = df(spark, [("B-1", None), ("B-1", 3), ("B-2", None), ("B-2", None), ("B-2", None)], "bol string, pallets long")
+    out = checks.check_at_least_one(d, "pallets", by=["bol"]).collect()
+    assert [(r.bol, r.n_rows) for r in out] == [("B-2", 3)]
+    assert checks.check_at_least_one(d, "pallets").count() == 0
+    assert checks.check_at_least_one(d.limit(0), "pallets").count() == 1
 
 
 def test_not_constant(spark):
-    d = df(spark, [(1, 1), (1, 2), (2, 3), (2, 3), (3, None)], "grp long, field long")
-    out = checks.check_not_constant(d, "field", by=["grp"]).collect()
-    assert [(r.grp, r.field) for r in out] == [(2, 3)]
+    prices = [("S-1", 250), ("S-1", 275), ("S-2", 990), ("S-2", 990), ("S-2", None), ("S-3", None)]
+    out = checks.check_not_constant(df(spark, prices, "supplier string, cents long"), "cents", by=["supplier"]).collect()
+    assert [(r.supplier, r.cents) for r in out] == [("S-2", 990)]
 
 
 def test_not_null_proportion_exact_shares(spark):
-    rows = [(i if i < 5 else None, i if i < 9 else None) for i in range(10)]
-    d = df(spark, rows, "point_5 long, point_9 long")
-    assert checks.check_not_null_proportion(d, "point_5", 0.5, 0.5).count() == 0
-    assert checks.check_not_null_proportion(d, "point_9", 0.9).count() == 0
-    assert checks.check_not_null_proportion(d, "point_9", 0.95).count() == 1
+    # Three of eight lines are still on their way.
+    d = df(spark, [("2024-06-03" if i % 8 not in (1, 4, 6) else None,) for i in range(8)], "delivered string")
+    assert checks.check_not_null_proportion(d, "delivered", 0.625).count() == 0
+    assert checks.check_not_null_proportion(d, "delivered", 0.63).count() == 1
+    assert checks.check_not_null_proportion(d, "delivered", 0.1, 0.6).count() == 1
 
 
 def test_recency_fixed_check_time(spark):
@@ -83,52 +82,51 @@ def test_recency_fixed_check_time(spark):
 
 
 def test_relationships_with_filters(spark):
-    parent = df(spark, [(1,), (2,), (3,)], "id long")
-    child = df(spark, [(1,), (2,), (4,), (None,)], "id long")
-    assert [r.id for r in checks.check_relationships(child, "id", parent, "id").collect()] == [4]
-    assert checks.check_relationships(child, "id", parent, "id", from_condition="id <> 4").count() == 0
+    orders = df(spark, [("PO-1",), ("PO-2",)], "po string")
+    notices = df(spark, [("PO-2",), ("PO-2",), ("po-1",), (None,)], "po string")
+    assert [r.po for r in checks.check_relationships(notices, "po", orders, "po").collect()] == ["po-1"]
+    assert checks.check_relationships(notices, "po", orders, "po", from_condition="po like 'PO-%'").count() == 0
 
 
 def test_equal_rowcount_and_fewer_rows(spark):
-    a = df(spark, [(1,), (1,), (2,)], "field long")
-    assert checks.check_equal_rowcount(a, a).first().diff_count == 0
-    b = df(spark, [(1,), (2,), (2,), (3,)], "field long")
-    out = {r.field: (r.count_a, r.count_b, r.diff_count) for r in checks.check_equal_rowcount(a, b, ["field"]).collect()}
-    assert out == {1: (2, 1, 1), 2: (1, 2, 1), 3: (None, 1, None)}
-    fewer = {r.field: r.row_count_delta for r in checks.check_fewer_rows_than(a, b, ["field"]).collect()}
-    assert fewer == {1: 1, 2: 0, 3: None}
-    assert checks.check_fewer_rows_than(a, b).first().row_count_delta == 0
-    strict = {r.field: r.diff_count for r in checks.check_equal_rowcount(a, b, ["field"], strict=True).collect()}
-    assert strict == {1: 1, 2: 1, 3: 1}
+    ordered = df(spark, [("PO-1",)] * 3 + [("PO-2",)], "po string")
+    assert checks.check_equal_rowcount(ordered, ordered).first().diff_count == 0
+    shipped = df(spark, [("PO-1",)] + [("PO-2",)] * 4 + [("PO-9",)], "po string")
+    out = {r.po: (r.count_a, r.count_b, r.diff_count) for r in checks.check_equal_rowcount(ordered, shipped, ["po"]).collect()}
+    assert out == {"PO-1": (3, 1, 2), "PO-2": (1, 4, 3), "PO-9": (None, 1, None)}
+    fewer = {r.po: r.row_count_delta for r in checks.check_fewer_rows_than(ordered, shipped, ["po"]).collect()}
+    assert fewer == {"PO-1": 2, "PO-2": 0, "PO-9": None}
+    strict = {r.po: r.diff_count for r in checks.check_equal_rowcount(ordered, shipped, ["po"], strict=True).collect()}
+    assert strict == {"PO-1": 2, "PO-2": 3, "PO-9": 1}
 
 
 def test_cardinality_equality_same_frequencies_in_other_order(spark):
-    a = df(spark, [(1,), (2,), (2,)], "same_name long")
-    b = df(spark, [(2,), (1,), (2,)], "different_name long")
-    assert checks.check_cardinality_equality(a, "same_name", b, "different_name").count() == 0
-    c = df(spark, [(1,), (1,), (2,)], "x long")
-    assert checks.check_cardinality_equality(a, "same_name", c, "x").count() == 4
+    ordered = df(spark, [("PO-5",), ("PO-6",), ("PO-5",), ("PO-5",)], "po string")
+    billed = df(spark, [("PO-5",), ("PO-5",), ("PO-6",), ("PO-5",)], "order_ref string")
+    assert checks.check_cardinality_equality(ordered, "po", billed, "order_ref").count() == 0
+    fewer = df(spark, [("PO-5",), ("PO-5",), ("PO-6",)], "order_ref string")
+    assert checks.check_cardinality_equality(ordered, "po", fewer, "order_ref").count() == 2
 
 
 def test_equality_with_exclusion_and_precision(spark):
-    a = df(spark, [(1, 2, 3), (4, 5, 6)], "col_a long, col_b long, col_c long")
-    b = df(spark, [(1, 2, 9), (4, 5, 9)], "col_a long, col_b long, col_c long")
-    assert checks.check_equality(a, b, exclude_columns=["col_c"]).count() == 0
-    assert checks.check_equality(a, b).count() == 4
-    f1 = df(spark, [("x", 1.00000001)], "id string, v double")
-    f2 = df(spark, [("x", 1.00000002)], "id string, v double")
-    assert checks.check_equality(f1, f2, precision=4).count() == 0
-    assert checks.check_equality(f1, f2, precision=8).count() == 2
+    columns = "po string, qty long, file_id long"
+    sent = df(spark, [("PO-1", 24, 1), ("PO-2", 6, 1), ("PO-3", 40, 1)], columns)
+    resent = df(spark, [("PO-3", 40, 2), ("PO-1", 24, 2), ("PO-2", 6, 2)], columns)
+    assert checks.check_equality(sent, resent, exclude_columns=["file_id"]).count() == 0
+    assert checks.check_equality(sent, resent).count() == 6
+    a, b = df(spark, [("PO-1", 3.14159)], "po string, price double"), df(spark, [("PO-1", 3.14161)], "po string, price double")
+    assert checks.check_equality(a, b, precision=3).count() == 0
+    assert checks.check_equality(a, b, precision=5).count() == 2
     with pytest.raises(ValueError):
-        checks.check_equality(a, b, compare_columns=["col_a"], exclude_columns=["col_b"])
+        checks.check_equality(sent, resent, compare_columns=["po"], exclude_columns=["qty"])
 
 
 def test_sequential_values_numeric_and_temporal(spark):
-    d = df(spark, [(1, 2), (1, 4), (1, 6), (2, 2), (2, 5)], "col_a long, seq long")
-    assert checks.check_sequential_values(d, "seq", 2, by=["col_a"]).count() == 1
-    t0 = dt.datetime(2024, 1, 1)
-    ts = df(spark, [(t0 + dt.timedelta(hours=h),) for h in (0, 1, 2, 4)], "ts timestamp")
-    assert checks.check_sequential_values(ts, "ts", 1, datepart="hour").count() == 1
+    lines = [("PO-1", 10), ("PO-1", 20), ("PO-1", 30), ("PO-2", 10), ("PO-2", 30), ("PO-2", 50), ("PO-3", 70)]
+    d = df(spark, lines, "po string, line long")
+    assert sorted(r.line for r in checks.check_sequential_values(d, "line", 10, by=["po"]).collect()) == [30, 50]
+    days = df(spark, [(dt.datetime(2024, 7, day),) for day in (1, 2, 3, 6, 7)], "landed timestamp")
+    assert checks.check_sequential_values(days, "landed", 1, datepart="day").count() == 1
 
 
 def test_ungrouped_sequence_matches_a_single_window(spark):

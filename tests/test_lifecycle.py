@@ -251,14 +251,11 @@ def test_csv_files_with_different_column_orders_land_in_one_read(spark, tmp_path
 def test_union_by_pattern_finds_tables_by_name(spark):
     from edimatch.sources import catalog
 
-    spark.createDataFrame([(1, "open")], "user_id long, event string").createOrReplaceTempView("events_20240101")
-    spark.createDataFrame([(2, "close")], "user_id long, event string").createOrReplaceTempView("EVENTS_20240102")
-    spark.createDataFrame([(3, "x", 1)], "user_id long, event string, extra long") \
-        .createOrReplaceTempView("events_backup")
-    assert catalog.tables_like(spark, "EVENTS_2024%") == ["events_20240101", "events_20240102"]
-    out = catalog.union_by_pattern(spark, "events%", exclude="%backup")
-    assert sorted((r._source_relation, r.user_id) for r in out.collect()) == [
-        ("events_20240101", 1), ("events_20240102", 2)]
+    for name, qty in (("asn_dc_north", 12), ("ASN_DC_SOUTH", 7), ("asn_archive", 99)):
+        spark.createDataFrame([(f"PO-{qty}", qty)], "po_number string, item_qty long").createOrReplaceTempView(name)
+    assert catalog.tables_like(spark, "ASN_DC%") == ["asn_dc_north", "asn_dc_south"]
+    out = catalog.union_by_pattern(spark, "asn%", exclude="%archive")
+    assert {(r._source_relation, r.item_qty) for r in out.collect()} == {("asn_dc_north", 12), ("asn_dc_south", 7)}
     assert catalog.like_to_regex("raw_8%").match("RAW_850_x") and not catalog.like_to_regex("raw_8%").match("rawX8")
 
 
@@ -295,3 +292,37 @@ def test_late_delivery_model_ranks_later_orders_better_than_chance(spark, sf01):
     train.unpersist()
     assert n_train > 1000 and n_test > 1000
     assert auc > 0.6
+
+
+def _as_part_files(spark, tables_dir, table, folder, newest_first=True):
+    """The table as a folder of three part files with load times in the given order."""
+    rows = spark.read.parquet(f"{tables_dir}/{table}.parquet").orderBy(F.col("_loaded_at").desc() if newest_first else "_loaded_at")
+    rows.repartitionByRange(3, F.col("_loaded_at").desc()).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_streams_read_tables_stored_as_folders_and_lose_no_late_file(spark, odd, tmp_path):
+    from edimatch.streaming import jobs as stream_jobs
+
+    for table in stream_jobs.TABLES:
+        _as_part_files(spark, odd, table, tmp_path)
+    notices = spark.read.parquet(f"{odd}/{schemas.SHIP_NOTICES}.parquet")
+    out = str(tmp_path / "distinct")
+    for _ in range(2):  # the second call resumes and finds nothing new
+        got = stream_jobs.stream_dedup_ship_notices(spark, str(tmp_path), out, max_files_per_trigger=1)
+        assert got.count() == notices.distinct().count()
+    assert got.exceptAll(notices.distinct()).count() == 0
+    landed = stream_jobs.sync_landing_stream(spark, str(tmp_path), str(tmp_path / "landed"))
+    assert landed.filter("doc_type = '856'").count() == notices.count()
+    hourly = stream_jobs.stream_hourly_landing_counts(spark, str(tmp_path), str(tmp_path / "hourly"))
+    assert hourly.filter("doc_type = '856'").agg(F.sum("rows")).first()[0] == notices.count()
+
+
+@pytest.mark.parametrize("order", ["falling", "rising"])
+def test_long_chains_of_linked_nodes_take_few_rounds(spark, order):
+    from edimatch.operators.graph import connected_components
+
+    chain = [0, *range(1000, 0, -1)] if order == "falling" else list(range(1001))
+    rounds = []
+    found = connected_components(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long"), "a", "b", rounds.append)
+    assert found.filter("component = 0").count() == found.count() == 1001
+    assert len(rounds) < 20

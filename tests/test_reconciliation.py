@@ -1,8 +1,7 @@
 """Reconciliation semantics on small hand-built documents.
 
-The five-order case has planted short shipments, late dates and over-billing;
+The first case combines a short shipment, a late delivery and wrong prices;
 the other cases pin down NULL logic, fan-out and tolerance rules one at a time.
-All order numbers, partners and products are made up for the tests.
 """
 
 from __future__ import annotations
@@ -21,18 +20,16 @@ PO_DATE = dt.date(2024, 3, 1)
 SHIP_REQ = PO_DATE + dt.timedelta(days=7)
 DELIV_REQ = PO_DATE + dt.timedelta(days=10)
 
+# Designed from the matching rules: one perfect order, one short, one late on a
+# single line and overbilled on another, one on time but underbilled.
 # (po, line, ordered, shipped, ship days late, delivery days late, po price, invoice price)
-FIVE_ORDERS = [
-    ("GOLD-1", 1, 100, 100, -1, 0, "12.50", "12.50"),
-    ("GOLD-1", 2, 50, 50, -1, 0, "22.00", "22.00"),
-    ("GOLD-2", 1, 200, 195, 1, 0, "9.75", "9.75"),
-    ("GOLD-2", 2, 150, 150, 1, 0, "5.50", "5.75"),
-    ("GOLD-3", 1, 300, 300, -1, 0, "14.00", "14.00"),
-    ("GOLD-3", 2, 200, 200, -1, 0, "19.50", "19.50"),
-    ("GOLD-4", 1, 400, 400, 1, 0, "4.25", "4.50"),
-    ("GOLD-4", 2, 250, 240, 1, 0, "6.75", "6.75"),
-    ("GOLD-5", 1, 180, 180, -1, 1, "13.25", "13.25"),
-    ("GOLD-5", 2, 120, 120, -1, 1, "21.00", "21.50"),
+FOUR_ORDERS = [
+    ("K-71", 1, 36, 36, -2, -1, "3.10", "3.10"),
+    ("K-72", 1, 80, 60, -1, 0, "7.00", "7.00"),
+    ("K-73", 1, 12, 12, -1, 3, "41.00", "41.00"),
+    ("K-73", 2, 8, 8, -1, 0, "2.50", "2.50"),
+    ("K-73", 3, 20, 20, -3, -2, "1.20", "1.45"),
+    ("K-74", 1, 25, 25, -1, 0, "6.40", "6.00"),
 ]
 
 
@@ -77,21 +74,20 @@ def tables_for(spark, orders, notices, invoices):
 
 
 @pytest.fixture(scope="module")
-def five(spark):
-    orders = [order(p, l, o, pp) for p, l, o, s, sl, dl, pp, ip in FIVE_ORDERS]
-    notices = [notice(p, l, s, sl, dl) for p, l, o, s, sl, dl, pp, ip in FIVE_ORDERS]
-    invoices = [invoice(p, l, s, ip) for p, l, o, s, sl, dl, pp, ip in FIVE_ORDERS]
+def four(spark):
+    orders = [order(p, l, o, pp) for p, l, o, s, sl, dl, pp, ip in FOUR_ORDERS]
+    notices = [notice(p, l, s, sl, dl) for p, l, o, s, sl, dl, pp, ip in FOUR_ORDERS]
+    invoices = [invoice(p, l, s, ip) for p, l, o, s, sl, dl, pp, ip in FOUR_ORDERS]
     return tables_for(spark, orders, notices, invoices)
 
 
-def test_five_order_perfect_order_mart(spark, five):
-    rows = {r.po_number: r for r in R.perfect_orders(spark, five).collect()}
+def test_perfect_order_mart(spark, four):
+    rows = {r.po_number: r for r in R.perfect_orders(spark, four).collect()}
     expected = {
-        "GOLD-1": (100.00, True, "2350.00", "0.00", True, True),
-        "GOLD-2": (98.57, False, "2763.75", "37.50", False, False),
-        "GOLD-3": (100.00, True, "8100.00", "0.00", True, True),
-        "GOLD-4": (98.46, False, "3420.00", "100.00", False, False),
-        "GOLD-5": (100.00, False, "4965.00", "60.00", False, False),
+        "K-71": (100.00, True, "111.60", "0.00", True, True),
+        "K-72": (75.00, False, "420.00", "0.00", True, False),
+        "K-73": (100.00, False, "541.00", "5.00", False, False),
+        "K-74": (100.00, True, "150.00", "-10.00", False, False),
     }
     assert set(rows) == set(expected)
     for po, (fill, otif, billed, gap, matched, perfect) in expected.items():
@@ -104,28 +100,24 @@ def test_five_order_perfect_order_mart(spark, five):
         assert r.is_perfect_order is perfect
 
 
-def test_five_order_rates(spark, five):
-    assert R.perfect_order_rate(spark, five).first().perfect_order_rate == pytest.approx(0.4)
-    assert R.otif_rate_by_order(spark, five).first().otif_rate == pytest.approx(0.4)
-    assert R.otif_rate_by_line(spark, five).first().otif_line_rate == pytest.approx(0.4)
-    disc = R.invoice_discrepancy_rate(spark, five).first()
-    assert (disc.total_lines, disc.price_discrepancy_lines) == (10, 3)
-    assert disc.price_discrepancy_share == pytest.approx(0.3)
+def test_rates(spark, four):
+    assert R.perfect_order_rate(spark, four).first().perfect_order_rate == pytest.approx(1 / 4)
+    assert R.otif_rate_by_order(spark, four).first().otif_rate == pytest.approx(2 / 4)
+    assert R.otif_rate_by_line(spark, four).first().otif_line_rate == pytest.approx(4 / 6)
+    disc = R.invoice_discrepancy_rate(spark, four).first()
+    assert (disc.total_lines, disc.price_discrepancy_lines) == (6, 2)
+    assert disc.price_discrepancy_share == pytest.approx(2 / 6)
 
 
-def test_two_way_compares_ordered_and_three_way_compares_shipped(spark, five):
-    two_way = R.match_invoices(spark, five)
-    assert two_way.filter("is_invoice_matched").count() == 5
-    three_way = R.three_way_match(spark, five)
-    assert three_way.filter("is_invoice_matched").count() == 7
+def test_two_way_compares_ordered_and_three_way_compares_shipped(spark, four):
+    assert R.match_invoices(spark, four).filter("is_invoice_matched").count() == 3
+    assert R.three_way_match(spark, four).filter("is_invoice_matched").count() == 4
 
 
-def test_data_tests_report_28_tests(spark, five):
-    report = {r.test_name: (r.failures, r.status) for r in R.data_test_report(spark, five).collect()}
+def test_data_tests_report_28_tests(spark, four):
+    report = {r.test_name: r.failures for r in R.data_test_report(spark, four).collect()}
     assert len(report) == 28
-    assert report["stg_850.unique_po_number_line_number"] == (0, "pass")
-    assert report["audit.underbilling"] == (0, "pass")
-    assert all(status == "pass" for _, status in report.values())
+    assert {name: n for name, n in report.items() if n} == {"audit.underbilling": 1}
 
 
 def test_price_gap_of_exactly_one_cent_is_not_flagged_but_counts_in_amount(spark):
@@ -196,12 +188,21 @@ def test_rows_that_do_not_parse_are_quarantined_with_their_columns(spark):
     assert spark.sql("select count(*) from stg_850_purchase_orders").first()[0] == 1
 
 
-def test_full_refresh_is_idempotent(spark, five, tmp_path):
+@pytest.mark.parametrize("column", ["item_qty", "unit_price", "po_date"])
+def test_a_value_with_a_trailing_line_break_is_quarantined(spark, column):
+    row = order("T-9", 1, 7, "1.00")
+    row[column] += "\n"  # made up for the test
+    model = Reconciliation.from_tables(spark, tables_for(spark, [row], [], []))
+    assert model.orders.count() == 0
+    assert model.quarantine(schemas.ORDERS).first().failed_columns == [column]
+
+
+def test_full_refresh_is_idempotent(spark, four, tmp_path):
     out = str(tmp_path / "marts")
-    first = sorted(map(tuple, R.full_refresh_marts(spark, five, out).collect()))
-    second = sorted(map(tuple, R.full_refresh_marts(spark, five, out).collect()))
-    assert first == second and len(first) == 5
-    assert spark.read.parquet(out + "/mart_otif").count() == 10
+    first = sorted(map(tuple, R.full_refresh_marts(spark, four, out).collect()))
+    second = sorted(map(tuple, R.full_refresh_marts(spark, four, out).collect()))
+    assert first == second and len(first) == 4
+    assert spark.read.parquet(out + "/mart_otif").count() == 6
     assert spark.read.parquet(out + "/data_test_report").count() == 28
 
 

@@ -35,32 +35,39 @@ def test_unicode_trim_and_name_normalization(spark):
 
 
 def test_surrogate_key(spark):
-    d = spark.createDataFrame([("a", "b", "c"), (None, None, None)], "x string, y string, z string")
-    out = d.select(keys.surrogate_key(["x", "y", "z"]).alias("k")).collect()
     import hashlib
-    assert out[0].k == hashlib.md5(b"a-b-c").hexdigest()
-    sentinel = keys.NULL_SENTINEL
-    assert out[1].k == hashlib.md5("-".join([sentinel] * 3).encode()).hexdigest()
+
+    d = spark.createDataFrame([("PO-3", "2", "00012345600012"), ("PO-3", None, None)], "po string, line string, gtin string")
+    out = d.select(keys.surrogate_key(["po", "line", "gtin"]).alias("k")).collect()
+    missing = keys.NULL_SENTINEL
+    assert out[0].k == hashlib.md5(b"PO-3-2-00012345600012").hexdigest()
+    assert out[1].k == hashlib.md5(f"PO-3-{missing}-{missing}".encode()).hexdigest()
 
 
 def test_safe_arithmetic_and_width_bucket(spark):
-    d = spark.createDataFrame([(None, None, 2), (6, 0, 1), (0, 5, None)], "a long, b long, c long")
-    out = d.select(arithmetic.safe_add(["a", "b", "c"]).alias("s"),
-                   arithmetic.safe_subtract(["a", "b", "c"]).alias("d"),
-                   arithmetic.safe_divide("a", "b").alias("r")).collect()
-    assert (out[0].s, out[0].d) == (2, -2)
-    assert out[1].r is None and out[2].r == 0.0
-    w = spark.createDataFrame([(190000.0,), (400000.0,), (610000.0,)], "v double")
-    assert [r[0] for r in w.select(arithmetic.width_bucket("v", 200000, 600000, 4)).collect()] == [0, 3, 5]
-
-
-def test_haversine_paris_amsterdam(spark):
-    d = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431)], "a double, b double, c double, e double")
-    km = d.select(geo.haversine_distance(F.col("a"), F.col("b"), F.col("c"), F.col("e"), "km")).first()[0]
-    mi = d.select(geo.haversine_distance(F.col("a"), F.col("b"), F.col("c"), F.col("e"))).first()[0]
-    assert round(km) == 430 and round(mi) == 267
+    # Ordered, shipped and returned units of a line.
+    d = spark.createDataFrame([(None, 48, 6), (30, 0, None), (0, 12, 3)], "ordered long, shipped long, returned long")
+    out = d.select(arithmetic.safe_add(["ordered", "shipped", "returned"]).alias("s"),
+                   arithmetic.safe_subtract(["ordered", "shipped", "returned"]).alias("d"),
+                   arithmetic.safe_divide("ordered", "shipped").alias("r")).collect()
+    assert [(r.s, r.d, r.r) for r in out] == [(54, -54, None), (30, 30, None), (15, -15, 0.0)]
+    # Five bands of 30 between 0 and 150; below and from the upper end on lie outside.
+    w = spark.createDataFrame([(v,) for v in (-0.5, 0.0, 29.9, 30.0, 149.0, 150.0)], "v double")
+    assert [r[0] for r in w.select(arithmetic.width_bucket("v", 0, 150, 5)).collect()] == [0, 1, 1, 2, 5, 6]
+
+
+def test_haversine_along_great_circles(spark):
+    # A quarter of the equator, from a pole to the equator, and half way round the globe.
+    points = [(0.0, 0.0, 0.0, 90.0), (90.0, 0.0, 0.0, 15.0), (0.0, -90.0, 0.0, 90.0), (37.0, 5.0, 37.0, 5.0)]
+    d = spark.createDataFrame(points, "a double, b double, c double, e double")
+    place = [F.col(c) for c in "abce"]
+    km = [r[0] for r in d.select(geo.haversine_distance(*place, "km")).collect()]
+    assert km[0] == pytest.approx(km[1]) and km[2] == pytest.approx(2 * km[0]) and km[3] == 0
+    assert km[0] == pytest.approx(10_007, rel=0.002)  # a metre was meant as this quarter's ten-millionth part
+    miles = d.select(geo.haversine_distance(*place)).first()[0]
+    assert km[0] / miles == pytest.approx(1.609, rel=0.001)
     with pytest.raises(ValueError):
-        geo.haversine_distance(F.col("a"), F.col("b"), F.col("c"), F.col("e"), "nm")
+        geo.haversine_distance(*place, "nm")
 
 
 def test_url_splitting(spark):
@@ -81,15 +88,17 @@ def test_url_splitting(spark):
 
 
 def test_gtin_validation(spark):
-    d = spark.createDataFrame([("00012345600012",), ("00012345600013",), ("12345",), ("0001234560001A",)], "g string")
+    d = spark.createDataFrame([("00012345600012",), ("00012345600013",), ("12345",), ("0001234560001A",),
+                               ("00012345600012\n",)], "g string")
     out = [r[0] for r in d.select(gtin.gtin_problem(F.col("g"))).collect()]
-    assert out == [None, "check_digit", "format", "format"]
+    assert out == [None, "check_digit", "format", "format", "format"]
 
 
-def test_deduplicate_keeps_highest_version_and_null_rows(spark):
-    d = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (None, "c", 1)], "user_id long, event string, version long")
-    out = transforms.deduplicate(d, ["user_id"], [F.col("version").desc()]).collect()
-    assert sorted((r.user_id or 0, r.event) for r in out) == [(0, "c"), (1, "b")]
+def test_deduplicate_keeps_the_latest_load_and_null_keys(spark):
+    rows = [("PO-7", 40, 11), ("PO-7", 55, 19), ("PO-7", 48, 14), ("PO-8", 9, 3), (None, 6, 2), (None, 5, 1)]
+    d = spark.createDataFrame(rows, "po_number string, item_qty long, file_id long")
+    out = transforms.deduplicate(d, ["po_number"], [F.col("file_id").desc()]).collect()
+    assert {r.po_number: r.item_qty for r in out} == {"PO-7": 55, "PO-8": 9, None: 6}
 
 
 def test_latest_per_key_is_order_independent(spark):
@@ -102,44 +111,50 @@ def test_latest_per_key_is_order_independent(spark):
 
 
 def test_pivot_fills_empty_cells_with_else_value(spark):
-    d = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("M", "it's")], "size string, color string")
-    out = {r["size"]: r for r in transforms.pivot(d, ["size"], "color", slug_names=True).collect()}
-    assert out["S"]["its"] == 0 and out["M"]["its"] == 1 and out["S"]["blue"] == 1
-    assert transforms.slugify("1 big-deal!") == "_1_big_deal"
+    rows = [("DC north", "850"), ("DC north", "856"), ("DC north", "856"), ("DC south", "810 (credit)")]
+    d = spark.createDataFrame(rows, "location string, doc_type string")
+    out = {r["location"]: r.asDict() for r in transforms.pivot(d, ["location"], "doc_type", slug_names=True).collect()}
+    name = transforms.slugify("810 (credit)")
+    assert name.isidentifier()
+    assert [out["DC north"][c] for c in (transforms.slugify("850"), transforms.slugify("856"), name)] == [1, 2, 0]
+    assert [out["DC south"][c] for c in (transforms.slugify("850"), transforms.slugify("856"), name)] == [0, 0, 1]
 
 
 def test_unpivot_keeps_nulls_and_spells_booleans(spark):
-    d = spark.createDataFrame([(1, "a", None, True), (2, "b", "x", False)], "id long, s string, t string, f boolean")
-    out = transforms.unpivot(d, exclude=["id"], remove=["s"]).collect()
-    assert len(out) == 4
-    assert {(r.id, r.field_name, r.value) for r in out} >= {(1, "t", None), (1, "f", "true"), (2, "f", "false")}
+    d = spark.createDataFrame([("B-5", "2024-05-02", None, True), ("B-6", None, "2024-05-09", False)],
+                              "bol string, ship_date string, delivery_date string, is_split boolean")
+    out = transforms.unpivot(d, exclude=["bol"], remove=["ship_date"]).collect()
+    assert sorted((r.bol, r.field_name, r.value) for r in out if r.value) == [
+        ("B-5", "is_split", "true"), ("B-6", "delivery_date", "2024-05-09"), ("B-6", "is_split", "false")]
+    assert [(r.bol, r.field_name) for r in out if r.value is None] == [("B-5", "delivery_date")]
 
 
 def test_union_relations_superset_and_first_seen_type(spark):
-    a = spark.createDataFrame([(1, "x", "pi")], "id long, name string, favorite_number string")
-    b = spark.createDataFrame([(2, "red", 7)], "id long, favorite_color string, FAVORITE_NUMBER long")
-    out = transforms.union_relations({"a": a, "b": b})
-    assert out.columns == ["_source_relation", "id", "name", "favorite_number", "favorite_color"]
-    assert dict(out.dtypes)["favorite_number"] == "string"
-    assert sorted(r.favorite_number for r in out.collect()) == ["7", "pi"]
+    notices = spark.createDataFrame([("PO-1", "12 cs", 4)], "po_number string, item_qty string, pallets long")
+    invoices = spark.createDataFrame([("PO-2", 30, "Vendor A")], "po_number string, ITEM_QTY long, vendor string")
+    out = transforms.union_relations({"notices": notices, "invoices": invoices})
+    assert out.columns == ["_source_relation", "po_number", "item_qty", "pallets", "vendor"]
+    assert dict(out.dtypes)["item_qty"] == "string"
+    assert {tuple(r) for r in out.collect()} == {
+        ("notices", "PO-1", "12 cs", 4, None), ("invoices", "PO-2", "30", None, "Vendor A")}
     with pytest.raises(ValueError):
-        transforms.union_relations({"a": a}, include=["id"], exclude=["name"])
+        transforms.union_relations({"notices": notices}, include=["po_number"], exclude=["pallets"])
 
 
 def test_select_except_blank_to_null_and_column_values(spark):
-    d = spark.createDataFrame([("a", "", 1), ("b", " ", 2)], "Field_1 string, field_2 string, field_3 long")
-    assert transforms.select_except(d, ["FIELD_1"]).columns == ["field_2", "field_3"]
-    assert [r.field_2 for r in transforms.blank_to_null(d).collect()] == [None, " "]
-    v = spark.createDataFrame([(c,) for c in "aabbbc"], "f string")
-    assert [(r.f, r.n_rows) for r in transforms.column_values(v, "f", max_records=2).collect()] == [("b", 3), ("a", 2)]
+    d = spark.createDataFrame([("V-1", "", 7), ("V-2", "\t", 8)], "Vendor string, allowance string, lines long")
+    assert transforms.select_except(d, ["VENDOR"]).columns == ["allowance", "lines"]
+    assert [r.allowance for r in transforms.blank_to_null(d).collect()] == [None, "\t"]
+    v = spark.createDataFrame([(c,) for c in ["EA"] * 2 + ["CS"] * 5 + ["PK"]], "uom string")
+    assert [(r.uom, r.n_rows) for r in transforms.column_values(v, "uom", max_records=2).collect()] == [("CS", 5), ("EA", 2)]
 
 
 def test_series_and_date_spine(spark):
-    assert [r[0] for r in transforms.generate_series(spark, 10).collect()] == list(range(1, 11))
+    assert [r[0] for r in transforms.generate_series(spark, 37).collect()] == list(range(1, 38))
     with pytest.raises(ValueError):
         transforms.generate_series(spark, 0)
-    days = transforms.date_spine(spark, "day", dt.date(2018, 1, 1), dt.date(2018, 1, 10)).collect()
-    assert len(days) == 9 and days[-1][0] == dt.date(2018, 1, 9)
+    days = transforms.date_spine(spark, "day", dt.date(2024, 2, 26), dt.date(2024, 3, 3)).collect()
+    assert len(days) == 6 and days[-1][0] == dt.date(2024, 3, 2)
     months = transforms.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1)).collect()
     assert [r[0] for r in months] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
     crossed = transforms.date_spine(spark, "month", dt.date(2024, 1, 15), dt.date(2024, 3, 20)).collect()
@@ -188,13 +203,13 @@ def test_otif_and_discrepancy_rates_by_slice(spark):
 def test_enrichment_helpers_add_one_column(spark):
     from edimatch.operators import enrich
 
-    d = spark.createDataFrame([(1, None, 48.864716, 2.349014, 52.379189, 4.899431, "https://h.example/p?id=7")],
+    d = spark.createDataFrame([(1, None, 0.0, 0.0, 0.0, 90.0, "https://h.example/p?id=7")],
                               "a long, b long, la double, lo double, lb double, lob double, u string")
     out = enrich.add_url_parameter(enrich.add_url_path(enrich.add_url_host(
         enrich.add_distance(enrich.add_width_bucket(enrich.add_safe_ratio(enrich.add_safe_difference(
             enrich.add_safe_sum(enrich.add_surrogate_key(d, ["a", "b"], "k"), ["a", "b"], "s"),
             ["a", "b"], "d"), "a", "b", "r"), "a", 0, 10, 5, "w"), "la", "lo", "lb", "lob", "km", "km"),
         "u", "host"), "u", "path"), "u", "id", "param").first()
-    assert (out.s, out.d, out.r, out.w, round(out.km), out.host, out.path, out.param) == (
-        1, 1, None, 1, 430, "h.example", "p", "7")
+    assert (out.s, out.d, out.r, out.w, round(out.km, -2), out.host, out.path, out.param) == (
+        1, 1, None, 1, 10000, "h.example", "p", "7")
     assert len(out.k) == 32
