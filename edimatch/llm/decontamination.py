@@ -36,7 +36,7 @@ from edimatch.llm.bytes_hash import Words, mixed, small_slices
 from edimatch.llm.tables import DOCUMENTS, read_table, stored
 
 MAX_EDIT_SHARE = 0.2
-WALKS = 3
+WALKS = 5
 SAMPLES = 4
 SAMPLED_WORDS = 5
 LONGEST_WINDOW = 32
