@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edimatch import schemas
@@ -17,6 +17,9 @@ from edimatch.sources import sinks, tables
 
 # A ship notice or invoice is late when it lands more than this many days after its business date.
 LATE_AFTER_DAYS = 7
+# Delivered goods count as unbilled when no invoice names them this many days later, seen from this day.
+UNBILLED_AFTER_DAYS = 30
+UNBILLED_AS_OF = "2026-01-15"
 # Longest run of line numbers generated in one array when filling gaps.
 GAP_CHUNK = 10_000
 
@@ -284,3 +287,35 @@ def duplicate_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("invoiced_qty").alias("billed_qty"),
         F.round(F.sum("invoiced_line_amount"), 2).cast("decimal(38,2)").alias("billed_amount"))
     return per_line.filter(F.col("invoice_count") > 1)
+
+
+def partner_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a partner's covered days on which no master-data version is valid, one row per gap.
+
+    A DUNS has few versions, so one ordered window per DUNS stays small.
+    """
+    versions = tables.read_partners(spark, tables_dir).select(
+        "duns", "valid_from", F.coalesce("valid_to", F.lit("9999-12-31").cast("date")).alias("valid_to")) \
+        .filter("valid_to > valid_from")
+    before = Window.partitionBy("duns").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    return versions.withColumn("covered_to", F.max("valid_to").over(before)).filter("covered_to < valid_from").select(
+        "duns", F.col("covered_to").alias("gap_start"), F.col("valid_from").alias("gap_end"),
+        F.datediff("valid_from", "covered_to").cast("long").alias("gap_days"))
+
+
+def ship_notice_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ship-notice lines delivered over 30 days ago whose order line no invoice names yet.
+
+    Lines without an order number or line number can't be billed; they skip the join,
+    where they would all meet in one task.
+    """
+    as_of = F.lit(UNBILLED_AS_OF).cast("date")
+    age = F.datediff(as_of, F.col("actual_delivery_date"))
+    notices = staging.stage_ship_notices(latest_asn_lines(spark, tables_dir)).filter(age > UNBILLED_AFTER_DAYS)
+    billed = tables.read_invoices(spark, tables_dir).select(
+        "po_number", parsing.parse_long("line_number").alias("line_number")).dropna().distinct()
+    has_key = F.col("po_number").isNotNull() & F.col("line_number").isNotNull()
+    unbilled = notices.filter(has_key).join(billed, ["po_number", "line_number"], "left_anti").unionByName(notices.filter(~has_key))
+    return unbilled.select("bol_shipment_number", "po_number", "line_number", "upc_gtin", "ship_to_duns", "actual_delivery_date",
+                           "shipped_qty", age.cast("long").alias("days_since_delivery"),
+                           staging.exact_line_amount(F.col("shipped_qty"), F.col("unit_price")).alias("unbilled_amount"))

@@ -118,3 +118,26 @@ WITH i AS (
 SELECT po_number, line_number, upc_gtin, count(DISTINCT invoice_number) AS invoice_count,
   sum(invoiced_qty) AS billed_qty, CAST(round(sum(invoiced_line_amount), 2) AS DECIMAL(38,2)) AS billed_amount
 FROM i GROUP BY 1, 2, 3 HAVING count(DISTINCT invoice_number) > 1"""
+
+PARTNER_VERSION_GAPS_SQL = """
+WITH v AS (SELECT duns, valid_from AS f, coalesce(valid_to, DATE '9999-12-31') AS t FROM trading_partners
+           WHERE valid_to IS NULL OR valid_to > valid_from),
+ends AS (SELECT DISTINCT duns, t FROM v
+         WHERE NOT EXISTS (SELECT 1 FROM v AS c WHERE c.duns = v.duns AND c.f <= v.t AND c.t > v.t)),
+gaps AS (SELECT e.duns, e.t AS gap_start, min(v.f) AS gap_end FROM ends e JOIN v ON v.duns = e.duns AND v.f > e.t GROUP BY ALL)
+SELECT duns, gap_start, gap_end, CAST(gap_end - gap_start AS BIGINT) AS gap_days FROM gaps"""
+
+_NOTICE_PARSES = " AND ".join(f"({c} IS NULL OR {_PARSE[kind](c)} IS NOT NULL)"
+                              for c, kind in schemas.TYPED_COLUMNS[schemas.SHIP_NOTICES].items())
+
+SHIP_NOTICE_WITHOUT_INVOICE_SQL = f"""
+WITH latest AS ({LATEST_ASN_LINES_SQL}),
+n AS (SELECT bol_shipment_number, po_number, {_long('line_number')} AS line_number, upc_gtin, ship_to_duns,
+        {_date('delivery_date')} AS actual_delivery_date, {_long('item_qty')} AS shipped_qty,
+        {_PARSE['money']('unit_price')} AS unit_price
+      FROM latest WHERE {_NOTICE_PARSES})
+SELECT bol_shipment_number, po_number, line_number, upc_gtin, ship_to_duns, actual_delivery_date, shipped_qty,
+  CAST(DATE '2026-01-15' - actual_delivery_date AS BIGINT) AS days_since_delivery,
+  CAST(shipped_qty * unit_price AS DECIMAL(38, 9)) AS unbilled_amount
+FROM n WHERE DATE '2026-01-15' - actual_delivery_date > 30 AND NOT EXISTS (
+  SELECT 1 FROM raw_810_invoices i WHERE i.po_number = n.po_number AND {_long('i.line_number')} = n.line_number)"""
