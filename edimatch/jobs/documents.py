@@ -11,7 +11,6 @@ from edimatch import schemas
 from edimatch.functions import gtin, parsing
 from edimatch.functions.text import trim_unicode
 from edimatch.operators import graph, transforms
-from edimatch.operators.windows import neighbours
 from edimatch.plans import staging
 from edimatch.sources import sinks, tables
 
@@ -20,6 +19,8 @@ LATE_AFTER_DAYS = 7
 # Delivered goods count as unbilled when no invoice names them this many days later, seen from this day.
 UNBILLED_AFTER_DAYS = 30
 UNBILLED_AS_OF = "2026-01-15"
+# Size of the distinct-count sketches of the column profile: 2^14 registers.
+SKETCH_BITS = 14
 # Longest run of line numbers generated in one array when filling gaps.
 GAP_CHUNK = 10_000
 
@@ -66,28 +67,28 @@ def reconcile_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents delivered in more than one file, telling plain re-sends from revisions.
 
-    A document is revised when some distinct line (all document columns) is
-    missing from one of its files: each distinct line counts the files carrying
-    it, and that count is compared with the document's file count. Exact, and
-    built only from aggregations.
+    Documents in several files are found from their numbers and file ids alone;
+    only their lines are then compared. A document is revised when some distinct
+    line (all document columns) is missing from one of its files: each distinct
+    line counts the files carrying it, and that count is compared with the
+    document's file count.
     """
     parts = []
     for table, df in tables.read_raw_documents(spark, tables_dir).items():
         number = schemas.DOCUMENT_NUMBER[table]
-        content = F.struct(*[F.col(c) for c in schemas.DOCUMENT_COLUMNS[table]])
-        rows = df.filter(F.col(number).isNotNull()).select(
-            F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"),
-            F.col(number).alias("document_number"), "_file_id", "_loaded_at", content.alias("_line"))
-        per_doc = rows.groupBy("doc_type", "document_number").agg(
+        rows = df.filter(F.col(number).isNotNull()).withColumn("document_number", F.col(number))
+        repeated = rows.groupBy("document_number").agg(
             F.count_distinct("_file_id").alias("files"),
             F.min("_loaded_at").alias("first_loaded_at"),
-            F.max("_loaded_at").alias("last_loaded_at"))
-        line_files = rows.select("doc_type", "document_number", "_line", "_file_id").distinct() \
-            .groupBy("doc_type", "document_number", "_line").agg(F.count(F.lit(1)).alias("_carried_by")) \
-            .groupBy("doc_type", "document_number").agg(F.min("_carried_by").alias("_min_carried"))
-        doc = per_doc.filter(F.col("files") > 1).join(line_files, ["doc_type", "document_number"])
-        parts.append(doc.select("doc_type", "document_number", "files", "first_loaded_at",
-                                "last_loaded_at", (F.col("_min_carried") < F.col("files")).alias("revised")))
+            F.max("_loaded_at").alias("last_loaded_at")).filter(F.col("files") > 1)
+        content = F.struct(*[F.col(c) for c in schemas.DOCUMENT_COLUMNS[table]])
+        fewest = rows.join(repeated, "document_number", "left_semi") \
+            .select("document_number", content.alias("_line"), "_file_id").distinct() \
+            .groupBy("document_number", "_line").agg(F.count(F.lit(1)).alias("_carried_by")) \
+            .groupBy("document_number").agg(F.min("_carried_by").alias("_min_carried"))
+        parts.append(repeated.join(fewest, "document_number").select(
+            F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"), "document_number", "files", "first_loaded_at",
+            "last_loaded_at", (F.col("_min_carried") < F.col("files")).alias("revised")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -160,16 +161,16 @@ def late_arriving_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line numbers absent from each order, between 1 and the order's highest line number.
 
-    Works on the gaps between consecutive distinct line numbers, so the output
+    Works on the gaps between consecutive line numbers, so the output
     is generated only where numbers are missing; long gaps are cut into chunks so
     no single array grows with the gap.
     """
     o = tables.read_orders(spark, tables_dir)
     lines = o.select("po_number", parsing.parse_long("line_number").alias("n")) \
-        .filter(F.col("po_number").isNotNull() & F.col("n").isNotNull()).distinct()
-    ordered = neighbours(lines, ["po_number"], ["n"])
+        .filter(F.col("po_number").isNotNull() & F.col("n").isNotNull())
+    before = F.lag("n").over(Window.partitionBy("po_number").orderBy("n"))
     prev = F.coalesce(F.col("_prev"), F.lit(0).cast("long"))
-    gaps = ordered.filter(F.col("n") >= 1).select("po_number", F.greatest(prev, F.lit(0).cast("long"))
+    gaps = lines.withColumn("_prev", before).filter(F.col("n") >= 1).select("po_number", F.greatest(prev, F.lit(0).cast("long"))
                                                   .alias("lo"), F.col("n").alias("hi"))
     gaps = gaps.filter(F.col("hi") - F.col("lo") > 1) \
         .select("po_number", (F.col("lo") + 1).alias("first"), (F.col("hi") - 1).alias("last"))
@@ -225,7 +226,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The columns are unpivoted into (column_name, value) rows inside the scan's
     map stage and aggregated once per column, so each group carries one
-    distinct-count sketch (1% relative error) instead of one wide buffer holding
+    distinct-count sketch (standard error below 1%) instead of one wide buffer holding
     a sketch per column; the partial aggregation runs before any shuffle.
     """
     o = tables.read_orders(spark, tables_dir)
@@ -240,7 +241,7 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.char_length(v)).cast("long").alias("max_length"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
-        F.approx_count_distinct(v, 0.01).alias("approx_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(v, SKETCH_BITS)).alias("approx_distinct"),
     )
     return profile.select("column_name", "rows", "nulls", "blanks", "min_length", "max_length",
                           "min_value", "max_value", "approx_distinct")

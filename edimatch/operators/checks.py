@@ -14,12 +14,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edimatch.functions.text import trim_unicode
 from edimatch.operators.windows import neighbours
 
+# Repeats of one value are written out in runs of at most this many rows, spread over all tasks.
+REPEAT_CHUNK = 10_000
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -287,19 +290,33 @@ def check_sequential_values(df: DataFrame, col: str, interval: int = 1,
 
     Temporal columns step by ``interval`` ``datepart`` units. The first row of a
     group passes; repeated values fail. Returns ``by``, ``col`` and
-    ``previous_<col>``. Previous rows come from :func:`edimatch.operators.windows.neighbours`,
-    which splits a hot group (or an ungrouped table) into value ranges instead
-    of sorting it in one task.
+    ``previous_<col>``.
+
+    Rows are first counted per value, so the ordered window holds each value of a
+    group once however often it occurs; the repeats are then written out from the
+    counts, spread over all tasks.
     """
-    rows = _where(df, where).select(*by, col)
     prev_name = f"previous_{col}"
-    with_prev = neighbours(rows, by, [col]).withColumnRenamed("_prev", prev_name)
+    values = _where(df, where).groupBy(*by, col).agg(F.count(F.lit(1)).alias("_n"))
+    if by:
+        values = values.withColumn("_prev", F.lag(col).over(Window.partitionBy(*by).orderBy(F.col(col).asc_nulls_first())))
+    else:
+        values = neighbours(values, [], [col])
+    first_copy = F.struct(F.col("_prev").alias(prev_name), F.lit(1).cast("long").alias("_copies"))
+    repeats = F.struct(F.col(col).alias(prev_name), (F.col("_n") - 1).alias("_copies"))
+    steps = values.select(*by, col, F.inline(F.array(first_copy, repeats)))
     if datepart:
         expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev_name))
     else:
         expected = F.col(prev_name) + F.lit(interval)
     step_ok = F.coalesce(F.col(col) == expected, F.lit(False))
-    return with_prev.filter(F.col(prev_name).isNotNull() & ~step_ok).select(*by, col, prev_name)
+    failing = steps.filter(F.col(prev_name).isNotNull() & ~step_ok & (F.col("_copies") > 0))
+    zero = F.lit(0).cast("long")
+    chunks = failing.withColumn("_chunk", F.explode(F.sequence(zero, F.floor((F.col("_copies") - 1) / REPEAT_CHUNK))))
+    size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("_copies") - F.col("_chunk") * REPEAT_CHUNK)
+    return (chunks.withColumn("_size", size).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+            .select(*by, col, prev_name, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_copy"))
+            .drop("_copy"))
 
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str | Column,
@@ -315,10 +332,15 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str | Column,
     """
     up = _c(upper)
     with_upper = df.withColumn("_upper", up)
-    staged = neighbours(with_upper, partition_by, [lower, "_upper", *tie_breaker]) \
-        .withColumnRenamed("_next", f"next_{lower}")
+    if partition_by:
+        in_order = Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_first() for c in (lower, "_upper", *tie_breaker)])
+        staged = with_upper.select("*", F.lead(lower).over(in_order).alias("_next"),
+                                   F.lead(F.lit(True), 1, False).over(in_order).alias("_has_next"))
+    else:
+        staged = neighbours(with_upper, [], [lower, "_upper", *tie_breaker]).drop("_prev", "_has_prev")
+    staged = staged.withColumnRenamed("_next", f"next_{lower}")
     lo, hi, nx = F.col(lower), F.col("_upper"), F.col(f"next_{lower}")
     valid_range = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     joins = {"allowed": hi <= nx, "not_allowed": hi == nx, "required": hi < nx}[gaps]
     ok = F.coalesce(valid_range, F.lit(False)) & (~F.col("_has_next") | F.coalesce(joins, F.lit(False)))
-    return staged.filter(~ok).drop("_upper", "_prev", "_has_prev", "_has_next")
+    return staged.filter(~ok).drop("_upper", "_has_next")

@@ -129,6 +129,13 @@ def test_sequential_values_numeric_and_temporal(spark):
     assert checks.check_sequential_values(days, "landed", 1, datepart="day").count() == 1
 
 
+def test_sequence_returns_every_repeat_of_a_hot_keyless_group(spark):
+    rows = [(None, 1)] * 25_000 + [(None, 2), (None, None), ("PO-9", 1), ("PO-9", 3), ("PO-9", 3)]
+    out = checks.check_sequential_values(df(spark, rows, "po string, line long"), "line", by=["po"])
+    found = {(r.po, r.line, r.previous_line): r["count"] for r in out.groupBy("po", "line", "previous_line").count().collect()}
+    assert found == {(None, 1, 1): 24_999, ("PO-9", 3, 1): 1, ("PO-9", 3, 3): 1}
+
+
 def test_ungrouped_sequence_matches_a_single_window(spark):
     values = [(v,) for v in list(range(0, 3000, 3)) + [7, 7, 1500, None]]
     d = df(spark, values, "v long")
