@@ -12,7 +12,7 @@ from edimatch.functions import gtin, parsing
 from edimatch.functions.text import trim_unicode
 from edimatch.operators import graph, transforms
 from edimatch.plans import staging
-from edimatch.sources import sinks, tables
+from edimatch.sources import landing, sinks, tables
 
 # A ship notice or invoice is late when it lands more than this many days after its business date.
 LATE_AFTER_DAYS = 7
@@ -35,9 +35,16 @@ def _per_file_counts(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_raw_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per loaded file: its rows in the raw table of its type, load times, and manifest presence."""
-    raw = tables.read_raw_documents(spark, tables_dir)
+def load_raw_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the contents of landed files to the raw tables of their type, each file once.
+
+    Returns per loaded file its rows in the raw table, load times, and whether the
+    manifest lists it. Running again loads only files that came in since. CSV files
+    themselves are loaded with :func:`edimatch.sources.landing.load_files`.
+    """
+    folder = sinks.progress_folder(spark, "raw", tables_dir, list(schemas.DOCUMENT_COLUMNS), out_dir)
+    raw = {table: landing.append_new_files(rows, table, f"{folder}/{table}")
+           for table, rows in tables.read_raw_documents(spark, tables_dir).items()}
     counts = _per_file_counts(raw)
     manifest = tables.read_landed_files(spark, tables_dir) \
         .select(F.col("file_id").alias("_mid"), F.col("doc_type").alias("_mtype")).distinct()
@@ -101,23 +108,24 @@ def latest_lines(raw: DataFrame, table: str, keys: list[str]) -> DataFrame:
 
 def merge_latest(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
                  current_path: str | None, out_path: str) -> DataFrame:
-    """Upsert ``updates`` into the current table at ``current_path`` and store it at ``out_path``.
+    """Upsert ``updates`` into the stored table at ``current_path`` and store it at ``out_path``.
 
     Existing and incoming rows compete under the same latest-version rule, so
     new keys are inserted, a key is replaced only by a newer version, and merging
     the same input again leaves the table unchanged.
     """
     combined = updates
-    if current_path is not None:
-        combined = spark.read.parquet(current_path).unionByName(updates)
+    if current_path is not None and sinks.current_version(spark, current_path):
+        combined = sinks.read_current(spark, current_path).unionByName(updates)
     return sinks.publish(latest_lines(combined, table, keys), out_path)
 
 
 def _latest_job(spark: SparkSession, tables_dir: str, table: str, keys: list[str],
                 current_path: str | None, out_dir: str | None) -> DataFrame:
-    out = sinks.run_folder(spark, f"current-{schemas.DOC_TYPE_OF_TABLE[table]}", out_dir)
+    """Merge the raw table into the current table: by default the one that the last run stored."""
+    out = sinks.progress_folder(spark, f"current-{schemas.DOC_TYPE_OF_TABLE[table]}", tables_dir, [table], out_dir)
     raw = tables.read_table(spark, tables_dir, table)
-    return merge_latest(spark, raw, table, keys, current_path, out)
+    return merge_latest(spark, raw, table, keys, current_path or out, out)
 
 
 def latest_po_lines(spark: SparkSession, tables_dir: str, current_path: str | None = None,
@@ -189,12 +197,11 @@ def unparseable_values(spark: SparkSession, tables_dir: str, quarantine_dir: str
     columns) are stored, and the report is aggregated from that stored, small
     quarantine rather than from the raw table again.
     """
-    folder = sinks.run_folder(spark, "quarantine", quarantine_dir)
+    folder = sinks.result_folder(spark, "quarantine", tables_dir, quarantine_dir)
     parts = []
     for table, df in tables.read_raw_documents(spark, tables_dir).items():
         code = schemas.DOC_TYPE_OF_TABLE[table]
-        sinks.overwrite_parquet(staging.quarantine(df, table), f"{folder}/{code}")
-        stored = spark.read.parquet(f"{folder}/{code}")
+        stored = sinks.publish(staging.quarantine(df, table), f"{folder}/{code}")
         typed = list(schemas.TYPED_COLUMNS[table])
         values = F.create_map(*[x for c in typed for x in (F.lit(c), F.col(c))])
         failures = stored.select(values.alias("_values"), F.explode("failed_columns").alias("column_name"))

@@ -2,12 +2,13 @@
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the raw
 Parquet tables. Jobs that store results take an optional output folder and
-otherwise use a fresh folder under the session's checkpoint directory.
+otherwise keep them under the session's checkpoint directory, in the same place
+in every run, so that a run replaces the result of the one before.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,9 @@ def _model(spark: SparkSession, tables_dir: str) -> Reconciliation:
 
 def _stage(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:
     """Parse once: store staged rows and quarantine together, expose the staged rows as a view."""
-    folder = sinks.run_folder(spark, f"staged-{schemas.DOC_TYPE_OF_TABLE[table]}", out_dir)
+    folder = sinks.result_folder(spark, f"staged-{schemas.DOC_TYPE_OF_TABLE[table]}", tables_dir, out_dir)
     raw = tables.read_table(spark, tables_dir, table)
-    staging.staged_with_quarantine(raw, table).write.mode("overwrite") \
-        .partitionBy(staging.STATUS).parquet(folder)
-    staged = staging.read_staged(spark.read.parquet(folder))
+    staged = staging.read_staged(sinks.publish(staging.staged_with_quarantine(raw, table), folder, [staging.STATUS]))
     staged.createOrReplaceTempView(staging.STAGED_VIEWS[table])
     return staged
 
@@ -67,13 +66,13 @@ def match_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def otif_lines(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The stored line-level OTIF scorecard mart (replaced whole on every run)."""
-    folder = sinks.run_folder(spark, "mart_otif", mart_dir)
+    folder = sinks.result_folder(spark, "mart_otif", tables_dir, mart_dir)
     return sinks.publish(_model(spark, tables_dir).otif_lines, folder)
 
 
 def three_way_match(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The stored invoice-discrepancy mart (replaced whole on every run)."""
-    folder = sinks.run_folder(spark, "mart_invoice_discrepancy", mart_dir)
+    folder = sinks.result_folder(spark, "mart_invoice_discrepancy", tables_dir, mart_dir)
     return sinks.publish(_model(spark, tables_dir).three_way, folder)
 
 
@@ -89,7 +88,7 @@ def order_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def perfect_orders(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The stored perfect-order mart: fulfilment and billing per order, with the verdict."""
-    folder = sinks.run_folder(spark, "mart_perfect_order", mart_dir)
+    folder = sinks.result_folder(spark, "mart_perfect_order", tables_dir, mart_dir)
     return sinks.publish(_model(spark, tables_dir).perfect_orders, folder)
 
 
@@ -128,10 +127,14 @@ def audit_underbilling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.audit_underbilling(_model(spark, tables_dir).three_way)
 
 
-def _store_report(report: DataFrame, folder: str, run_at: _dt.datetime | None) -> DataFrame:
-    stamp = F.current_timestamp() if run_at is None else F.lit(run_at)
-    sinks.overwrite_parquet(report.withColumn("run_at", stamp), folder)
-    return report.sparkSession.read.parquet(folder).select("test_name", "failures", "status")
+# Layers that later ones and the tests read more than once, and the names they are stored under.
+STORED_LAYERS = {
+    "shipment_match": "int_shipment",
+    "invoice_match": "int_invoice",
+    "otif_lines": "mart_otif",
+    "three_way": "mart_invoice_discrepancy",
+    "perfect_orders": "mart_perfect_order",
+}
 
 
 def stage_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliation:
@@ -145,41 +148,62 @@ def stage_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliat
     staged = {}
     for table, df in raw.items():
         path = f"{folder}/staged/{schemas.DOC_TYPE_OF_TABLE[table]}"
-        staging.staged_with_quarantine(df, table).write.mode("overwrite") \
-            .partitionBy(staging.STATUS).parquet(path)
-        staged[table] = staging.read_staged(spark.read.parquet(path))
+        staged[table] = staging.read_staged(sinks.publish(staging.staged_with_quarantine(df, table), path, [staging.STATUS]))
     return Reconciliation.from_staged(raw, staged)
 
 
+def build_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliation:
+    """Parse the raw tables, then store each matched layer and mart, built from those stored before it.
+
+    Every join of document lines runs once, whatever reads its result afterwards.
+    """
+    model = stage_once(spark, tables_dir, folder)
+    for layer, name in STORED_LAYERS.items():
+        setattr(model, layer, sinks.publish(getattr(model, layer), f"{folder}/{name}"))
+    return model
+
+
+def _tested(model: Reconciliation, folder: str) -> DataFrame:
+    """Run the data tests and store the report with its run time."""
+    report = data_tests.test_results(model).withColumn("run_at", F.current_timestamp())
+    return sinks.publish(report, f"{folder}/data_test_report").drop("run_at")
+
+
+def _stored_failures(model: Reconciliation, folder: str) -> dict[str, DataFrame]:
+    """Store the complete failing rows of each failing test, by relation and test."""
+    return {relation: sinks.publish(rows, f"{folder}/failures/{relation}", ["test_name"])
+            for relation, rows in data_tests.failing_rows(model).items()}
+
+
 def data_test_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
                      store_failing_rows: bool = False) -> DataFrame:
     """Run the 28 data tests and store the report with its run time."""
-    folder = sinks.run_folder(spark, "data_tests", report_dir)
-    model = stage_once(spark, tables_dir, folder)
-    report = _store_report(data_tests.test_results(model), f"{folder}/report", None)
+    folder = sinks.result_folder(spark, "data_tests", tables_dir, report_dir)
+    model = build_once(spark, tables_dir, folder)
     if store_failing_rows:
-        for name, rows in data_tests.failing_rows(model).items():
-            sinks.overwrite_parquet(rows, f"{folder}/failures/{name}")
-    return report
+        _stored_failures(model, folder)
+    return _tested(model, folder)
+
+
+def data_test_failing_rows(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The document lines behind each failing data test, so that someone can trace and correct them.
+
+    The complete failing rows are stored; the result counts them per test and line.
+    """
+    folder = sinks.result_folder(spark, "data_tests", tables_dir, report_dir)
+    stored = _stored_failures(build_once(spark, tables_dir, folder), folder)
+    return reduce(DataFrame.unionByName, [data_tests.traced(rows) for rows in stored.values()])
 
 
 def full_refresh_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild staging, matching and the three marts from raw tables, then run the tests.
 
-    Each raw table is parsed once: its staged rows and quarantine are stored
-    together, partitioned by status. The OTIF and invoice marts are built from
-    the stored staged rows and written; the perfect-order mart is built from
-    those stored marts. Each output replaces its previous version whole, so a
-    rerun is idempotent. Returns the stored perfect-order mart.
+    Each raw table is parsed once and each layer is built from the stored one
+    before it. Each output replaces its previous version whole, so a rerun is
+    idempotent. Returns the stored perfect-order mart.
     """
-    folder = sinks.run_folder(spark, "full_refresh", out_dir)
-    model = stage_once(spark, tables_dir, folder)
+    folder = sinks.result_folder(spark, "full_refresh", tables_dir, out_dir)
+    model = build_once(spark, tables_dir, folder)
     model.register_views()
-    lines = sinks.publish_marts({"mart_otif": model.otif_lines,
-                                 "mart_invoice_discrepancy": model.three_way}, folder)
-    otif, three_way = lines["mart_otif"], lines["mart_invoice_discrepancy"]
-    perfect = kpis.perfect_orders(kpis.order_fulfilment(otif), kpis.order_billing(three_way))
-    stored = sinks.publish_marts({"mart_perfect_order": perfect}, folder)["mart_perfect_order"]
-    _store_report(data_tests.test_results(model, otif, three_way, stored),
-                  f"{folder}/data_test_report", None)
-    return stored
+    _tested(model, folder)
+    return model.perfect_orders

@@ -267,3 +267,37 @@ _DATA_TESTS = (
 DATA_TEST_REPORT_SQL = _over_model(
     "SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n"
     + "\nUNION ALL\n".join(_DATA_TESTS) + ")")
+
+
+def _failing(test: str, cte: str, where: str, document: str = "NULL", line: str = "line_number, upc_gtin") -> str:
+    return f"SELECT '{test}' AS test_name, {document} AS document_number, po_number, {line} FROM {cte} WHERE {where}"
+
+
+_NO_LINE = "NULL AS line_number, NULL AS upc_gtin"
+_FAILING_ROWS = (
+    [_failing(f"stg_850.not_null_{c}", "stg_o", f"{c} IS NULL")
+     for c in ("po_number", "line_number", "upc_gtin", "ordered_qty", "unit_price", "po_date")]
+    + [_failing(f"stg_856.not_null_{c}", "stg_s", f"{c} IS NULL", "bol_shipment_number")
+       for c in ("bol_shipment_number", "shipped_qty", "actual_ship_date")]
+    + [_failing(f"stg_810.not_null_{c}", "stg_i", f"{c} IS NULL", "invoice_number")
+       for c in ("invoice_number", "invoiced_qty", "invoiced_unit_price")]
+    + [_failing(f"int_shipment.not_null_{c}", "m1x", f"{c} IS NULL", "bol_shipment_number") for c in ("is_otif", "fill_rate_pct")]
+    + [_failing(f"int_invoice.not_null_{c}", "m2x", f"{c} IS NULL", "invoice_number")
+       for c in ("has_price_discrepancy", "is_invoice_matched")]
+    + [_failing(f"mart_otif.not_null_{c}", "m3", f"{c} IS NULL") for c in ("po_number", "is_otif")]
+    + [_failing(f"mart_invoice.not_null_{c}", "m4", f"{c} IS NULL", "invoice_number")
+       for c in ("invoice_number", "is_invoice_matched")]
+    + [_failing(f"mart_perfect.not_null_{c}", "a3", f"{c} IS NULL", line=_NO_LINE) for c in ("po_number", "is_perfect_order")]
+    + [_failing("int_shipment.range_fill_rate_pct", "m1x", "fill_rate_pct < 0 OR fill_rate_pct > 1", "bol_shipment_number"),
+       _failing("audit.overshipments", "m1x", "fill_rate_pct > 1.0", "bol_shipment_number"),
+       _failing("audit.negative_amounts", "stg_i", "invoiced_line_amount < 0", "invoice_number"),
+       _failing("audit.underbilling", "m4", "has_price_discrepancy AND price_variance <= 0", "invoice_number"),
+       "SELECT 'stg_850.unique_po_number_line_number', NULL, po_number, line_number, upc_gtin FROM stg_o "
+       "QUALIFY count(*) OVER (PARTITION BY po_number, line_number) > 1",
+       f"SELECT 'mart_perfect.unique_po_number', NULL, po_number, {_NO_LINE} FROM a3 WHERE po_number IS NOT NULL "
+       "QUALIFY count(*) OVER (PARTITION BY po_number) > 1"]
+)
+
+DATA_TEST_FAILING_ROWS_SQL = _over_model(
+    "SELECT test_name, document_number, po_number, line_number, upc_gtin, count(*) AS failing_rows FROM (\n"
+    + "\nUNION ALL\n".join(_FAILING_ROWS) + ") GROUP BY ALL")

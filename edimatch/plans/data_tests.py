@@ -1,14 +1,14 @@
-"""The project's 28 data tests over staged, matched and mart results.
+"""The 28 data tests over staged, matched and mart results.
 
-Not-null and range tests on one relation are fused into a single aggregation
-(one scan computes every count); uniqueness tests are a partial aggregation on
-the key; business-rule audits count their violation rows. The result has one
-row per test with its failure count and a pass/fail status.
+Tests that judge a row by itself are predicates, true on a failing row. All of them on
+one relation are counted in a single aggregation, and their failing rows are collected in
+a single scan. Uniqueness tests count the keys that occur more than once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,83 +16,83 @@ from pyspark.sql import functions as F
 from edimatch.plans import kpis
 from edimatch.plans.model import Reconciliation
 
-# Not-null tests per relation: (relation name, columns), in report order.
-NOT_NULL_TESTS = {
-    "stg_850": ("po_number", "line_number", "upc_gtin", "ordered_qty", "unit_price", "po_date"),
-    "stg_856": ("bol_shipment_number", "shipped_qty", "actual_ship_date"),
-    "stg_810": ("invoice_number", "invoiced_qty", "invoiced_unit_price"),
-    "int_shipment": ("is_otif", "fill_rate_pct"),
-    "int_invoice": ("has_price_discrepancy", "is_invoice_matched"),
-    "mart_otif": ("po_number", "is_otif"),
-    "mart_invoice": ("invoice_number", "is_invoice_matched"),
-    "mart_perfect": ("po_number", "is_perfect_order"),
+
+def _not_null(relation: str, *columns: str) -> dict[str, tuple[str, str]]:
+    return {f"{relation}.not_null_{c}": (relation, f"{c} IS NULL") for c in columns}
+
+
+# Test name: (relation, predicate of a failing row).
+ROW_TESTS = {
+    **_not_null("stg_850", "po_number", "line_number", "upc_gtin", "ordered_qty", "unit_price", "po_date"),
+    **_not_null("stg_856", "bol_shipment_number", "shipped_qty", "actual_ship_date"),
+    **_not_null("stg_810", "invoice_number", "invoiced_qty", "invoiced_unit_price"),
+    **_not_null("int_shipment", "is_otif", "fill_rate_pct"),
+    "int_shipment.range_fill_rate_pct": ("int_shipment", "fill_rate_pct < 0 OR fill_rate_pct > 1"),
+    **_not_null("int_invoice", "has_price_discrepancy", "is_invoice_matched"),
+    **_not_null("mart_otif", "po_number", "is_otif"),
+    **_not_null("mart_invoice", "invoice_number", "is_invoice_matched"),
+    **_not_null("mart_perfect", "po_number", "is_perfect_order"),
+    "audit.overshipments": ("int_shipment", kpis.OVERSHIPPED),
+    "audit.negative_amounts": ("stg_810", kpis.NEGATIVE_AMOUNT),
+    "audit.underbilling": ("mart_invoice", kpis.UNDERBILLED),
+}
+# Test name: (relation, key columns, rows that take part).
+UNIQUE_TESTS = {
+    "stg_850.unique_po_number_line_number": ("stg_850", ("po_number", "line_number"), "true"),
+    "mart_perfect.unique_po_number": ("mart_perfect", ("po_number",), "po_number IS NOT NULL"),
 }
 
 
-def _fused_counts(relation: str, df: DataFrame, not_null: Sequence[str],
-                  extra: dict | None = None) -> DataFrame:
-    """One aggregation giving each test's failure count, unpivoted to (test_name, failures)."""
-    tests = [(f"{relation}.not_null_{c}", F.col(c).isNull()) for c in not_null]
-    tests += [(f"{relation}.{name}", predicate) for name, predicate in (extra or {}).items()]
-    wide = df.agg(*[F.count_if(p).alias(f"_t{i}") for i, (_, p) in enumerate(tests)])
-    pairs = F.array(*[F.struct(F.lit(name).alias("test_name"), F.col(f"_t{i}").alias("failures"))
-                      for i, (name, _) in enumerate(tests)])
-    return wide.select(F.inline(pairs))
-
-
-def _duplicate_keys(relation: str, df: DataFrame, cols: Sequence[str], name: str,
-                    nulls_group: bool) -> DataFrame:
-    rows = df if nulls_group else df.filter(F.col(cols[0]).isNotNull())
-    dups = rows.groupBy(*cols).count().filter(F.col("count") > 1)
-    return dups.agg(F.count(F.lit(1)).alias("failures")) \
-        .select(F.lit(f"{relation}.{name}").alias("test_name"), "failures")
-
-
-def _row_count(test_name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")) \
-        .select(F.lit(test_name).alias("test_name"), "failures")
-
-
-def test_results(model: Reconciliation, otif: DataFrame | None = None,
-                 three_way: DataFrame | None = None,
-                 perfect: DataFrame | None = None) -> DataFrame:
-    """Run all 28 tests. Stored marts may be passed in place of the lazy ones."""
-    otif = otif if otif is not None else model.otif_lines
-    three_way = three_way if three_way is not None else model.three_way
-    perfect = perfect if perfect is not None else model.perfect_orders
-    fraction = F.col("fill_rate_pct")
-    parts = [
-        _fused_counts("stg_850", model.orders, NOT_NULL_TESTS["stg_850"]),
-        _duplicate_keys("stg_850", model.orders, ["po_number", "line_number"],
-                        "unique_po_number_line_number", nulls_group=True),
-        _fused_counts("stg_856", model.ship_notices, NOT_NULL_TESTS["stg_856"]),
-        _fused_counts("stg_810", model.invoices, NOT_NULL_TESTS["stg_810"]),
-        _fused_counts("int_shipment", model.shipment_match, NOT_NULL_TESTS["int_shipment"],
-                      {"range_fill_rate_pct": (fraction < 0) | (fraction > 1)}),
-        _fused_counts("int_invoice", model.invoice_match, NOT_NULL_TESTS["int_invoice"]),
-        _fused_counts("mart_otif", otif, NOT_NULL_TESTS["mart_otif"]),
-        _fused_counts("mart_invoice", three_way, NOT_NULL_TESTS["mart_invoice"]),
-        _fused_counts("mart_perfect", perfect, NOT_NULL_TESTS["mart_perfect"]),
-        _duplicate_keys("mart_perfect", perfect, ["po_number"], "unique_po_number",
-                        nulls_group=False),
-        _row_count("audit.overshipments", kpis.audit_overshipments(model.shipment_match)),
-        _row_count("audit.negative_amounts", kpis.audit_negative_amounts(model.invoices)),
-        _row_count("audit.underbilling", kpis.audit_underbilling(three_way)),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select(
-        "test_name", F.col("failures").cast("long").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+def relations(model: Reconciliation) -> dict[str, DataFrame]:
+    return {"stg_850": model.orders, "stg_856": model.ship_notices, "stg_810": model.invoices,
+            "int_shipment": model.shipment_match, "int_invoice": model.invoice_match,
+            "mart_otif": model.otif_lines, "mart_invoice": model.three_way, "mart_perfect": model.perfect_orders}
+
+
+def _repeated_keys(rows: DataFrame, key: tuple[str, ...], where: str) -> DataFrame:
+    return rows.filter(where).groupBy(*key).count().filter("count > 1").drop("count")
+
+
+def test_results(model: Reconciliation) -> DataFrame:
+    """(test_name, failures, status) of all tests."""
+    tables = relations(model)
+    parts = []
+    for relation, rows in tables.items():
+        tests = [(name, predicate) for name, (of, predicate) in ROW_TESTS.items() if of == relation]
+        counts = rows.agg(*[F.count_if(F.expr(predicate)).alias(name) for name, predicate in tests])
+        parts.append(counts.unpivot([], [f"`{name}`" for name, _ in tests], "test_name", "failures"))
+    for name, (relation, key, where) in UNIQUE_TESTS.items():
+        repeated = _repeated_keys(tables[relation], key, where).agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(repeated.select(F.lit(name).alias("test_name"), "failures"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "test_name", "failures", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
 
 
 def failing_rows(model: Reconciliation) -> dict[str, DataFrame]:
-    """Rows behind the row-level tests, for storing next to the report."""
-    return {
-        "audit.overshipments": kpis.audit_overshipments(model.shipment_match),
-        "audit.negative_amounts": kpis.audit_negative_amounts(model.invoices),
-        "audit.underbilling": kpis.audit_underbilling(model.three_way),
-        "int_shipment.range_fill_rate_pct": model.shipment_match.filter(
-            (F.col("fill_rate_pct") < 0) | (F.col("fill_rate_pct") > 1)),
-    }
+    """By relation, its failing rows with the ``test_name`` they fail, once per failed test.
+
+    A uniqueness test fails on all rows that share a repeated key.
+    """
+    found = {}
+    for relation, rows in relations(model).items():
+        failed = [F.when(F.expr(predicate), F.lit(name)) for name, (of, predicate) in ROW_TESTS.items() if of == relation]
+        found[relation] = rows.withColumn("test_name", F.explode(F.array_compact(F.array(*failed))))
+        for name, (of, key, where) in UNIQUE_TESTS.items():
+            if of == relation:
+                keys = _repeated_keys(rows, key, where).toDF(*[f"_{c}" for c in key])
+                same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+                repeats = rows.join(keys, same, "left_semi").withColumn("test_name", F.lit(name))
+                found[relation] = found[relation].unionByName(repeats)
+    return found
+
+
+def traced(failing: DataFrame) -> DataFrame:
+    """Failing rows of one relation, counted per test and per document line they belong to."""
+    def own(name: str, *columns: str, as_type: str = "string"):
+        present = [F.col(c) for c in columns if c in failing.columns]
+        return (present[0] if present else F.lit(None)).cast(as_type).alias(name)
+
+    line = [own("document_number", "bol_shipment_number", "invoice_number"), own("po_number", "po_number"),
+            own("line_number", "line_number", as_type="long"), own("upc_gtin", "upc_gtin")]
+    return failing.select("test_name", *line).groupBy(
+        "test_name", "document_number", "po_number", "line_number", "upc_gtin").agg(F.count(F.lit(1)).alias("failing_rows"))

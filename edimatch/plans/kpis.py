@@ -22,6 +22,12 @@ def pct_2(numerator: Column, denominator: Column) -> Column:
                    * F.lit(100.0), 2)
 
 
+# What the audits look for, as conditions on matched lines, invoice lines and the invoice mart.
+OVERSHIPPED = "fill_rate_pct > 1"
+NEGATIVE_AMOUNT = "invoiced_line_amount < 0"
+UNDERBILLED = "has_price_discrepancy AND price_variance <= 0"
+
+
 def share(count: Column, total: Column) -> Column:
     return F.when(total != 0, count.cast("double") / total.cast("double"))
 
@@ -135,17 +141,17 @@ def invoice_discrepancy_rate(three_way: DataFrame, by: Sequence[str] = ()) -> Da
 
 def audit_overshipments(shipment_match: DataFrame) -> DataFrame:
     """Matched order lines shipped beyond the ordered quantity (fraction above 1.0)."""
-    return shipment_match.filter(F.col("fill_rate_pct") > 1.0) \
+    return shipment_match.filter(OVERSHIPPED) \
         .select("po_number", "line_number", "fill_rate_pct")
 
 
 def audit_negative_amounts(invoices: DataFrame) -> DataFrame:
     """Staged invoice lines with a negative line amount."""
-    return invoices.filter(F.col("invoiced_line_amount") < 0) \
+    return invoices.filter(NEGATIVE_AMOUNT) \
         .select("invoice_number", "po_number", "invoiced_line_amount")
 
 
 def audit_underbilling(three_way: DataFrame) -> DataFrame:
     """Flagged price gaps where the supplier billed at or below the order price."""
-    return three_way.filter(F.col("has_price_discrepancy") & (F.col("price_variance") <= 0)) \
+    return three_way.filter(UNDERBILLED) \
         .select("invoice_number", "po_number", "price_variance", "has_price_discrepancy")

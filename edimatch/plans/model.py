@@ -95,10 +95,6 @@ class Reconciliation:
     def perfect_orders(self) -> DataFrame:
         return kpis.perfect_orders(self.fulfilment, self.billing)
 
-    def publish_views(self) -> None:
-        """Expose the staged and matched layers to SQL without storing rows."""
-        self.register_views()
-
     def register_views(self) -> None:
         """Expose the staged and matched layers to SQL as session views."""
         for table, view in staging.STAGED_VIEWS.items():

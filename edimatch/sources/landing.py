@@ -1,16 +1,19 @@
 """Loading landed partner files into the raw document tables.
 
-Landed files are headered CSV. Every column is read as text under a declared
-schema and bound by header name (``enforceSchema=False``), so a file with its
-columns in another order still lands correctly, and leading zeros, spaces and
-case stay exactly as sent. Each row is stamped with the file it came from and
-the load time. Loading is idempotent: a file already present in the raw table
-(by file id) adds no rows when loaded again.
+Landed files are CSV with a header. Every column is read as text and bound by the name
+in that file's own header, so files with other column orders land correctly, and leading
+zeros, spaces, case and line breaks inside quotes stay exactly as sent. Each row is
+stamped with the file it came from and the load time. Loading is idempotent: a file
+whose id is already in the raw table adds no rows when loaded again.
 """
 
 from __future__ import annotations
 
+import csv
 import datetime as _dt
+import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,93 +21,84 @@ from pyspark.sql import functions as F
 from edimatch import schemas
 
 
-def read_landed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Rows of landed CSV file(s) for one document table, all text, plus ``_source_file``.
+def landed_headers(spark: SparkSession, path: str | list[str]) -> dict[str, tuple[str, ...]]:
+    """The column names of each landed file, by file; files without any text are left out."""
+    lines = spark.read.text(path).filter(F.length(F.trim("value")) > 0).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"))
+    first = lines.groupBy("file").agg(F.min_by("value", "position").alias("header"))
+    return {r.file: tuple(n.strip().lower() for n in next(csv.reader([r.header.lstrip("﻿")])))
+            for r in first.collect()}
 
-    Spark's CSV reader binds columns by position (and with ``enforceSchema`` off
-    it only rejects a reordered header). Here each file's lines are read as
-    text and bound by the names in that file's own header (see
-    :func:`bind_by_header`), so files with different column orders land in one
-    distributed read. Nothing is inferred.
-    """
-    lines = spark.read.text(path).select(F.input_file_name().alias("_source_file"), "value")
-    return bind_by_header(lines, table)
+
+def header_differences(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Landed files whose header differs from the table's columns: which are missing, which are extra."""
+    declared = schemas.DOCUMENT_COLUMNS[table]
+    rows = [(file, [c for c in declared if c not in names], [n for n in names if n not in declared])
+            for file, names in landed_headers(spark, path).items() if set(names) != set(declared)]
+    return spark.createDataFrame(rows, "file string, missing_columns array<string>, extra_columns array<string>")
+
+
+def file_pattern(uri: str) -> str:
+    """A path for Spark's readers that stands for exactly the file with this URI."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
 
 
-def bind_by_header(lines: DataFrame, table: str) -> DataFrame:
-    """Typed-as-text rows from CSV lines (``_source_file``, ``value``) of whole files.
+def read_landed_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Rows of landed CSV file(s) for one document table, all text, plus ``_source_file``.
 
-    Each line is parsed positionally with ``from_csv``; a file's header is the
-    line whose fields are all known column names, and every declared column is
-    taken from the position its name has in that header. A column a file lacks
-    is NULL. Works on a batch read or on one micro-batch of a text stream (a
-    file always arrives whole in one micro-batch).
+    Files with the same header are read together. A column that a file lacks is NULL, and
+    columns that the table doesn't have are left out (see :func:`header_differences`).
     """
-    cols = schemas.DOCUMENT_COLUMNS[table]
-    width = 2 * len(cols)
-    positional = ", ".join(f"c{i} STRING" for i in range(width))
-    lines = lines.filter(F.length(F.trim("value")) > 0)
-    parsed = lines.select("_source_file", F.from_csv("value", positional).alias("_f"))
-    fields = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
-    parsed = parsed.select("_source_file", fields.alias("fields"))
-    known = F.array(*[F.lit(c) for c in cols])
-    is_header = F.array_contains("fields", schemas.DOCUMENT_NUMBER[table]) & F.forall(
-        "fields", lambda x: x.isNull() | F.array_contains(known, x))
-    headers = parsed.filter(is_header).select(F.col("_source_file").alias("_hfile"),
-                                              F.col("fields").alias("header"))
-    data = parsed.filter(~is_header)
-    joined = data.join(headers, data["_source_file"] == headers["_hfile"], "inner")
-    picked = []
-    for c in cols:
-        pos = F.array_position("header", c).cast("int")
-        picked.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
-    return joined.select(*picked, "_source_file")
-
-
-def base_name(path) -> "F.Column":
-    """The file name after the last '/' of a path or URI."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    declared = schemas.DOCUMENT_COLUMNS[table]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in landed_headers(spark, path).items():
+        layouts.setdefault(names, []).append(file_pattern(file))
+    parts = [spark.createDataFrame([], ", ".join(f"{c} string" for c in (*declared, "_source_file")))]
+    for names, files in layouts.items():
+        rows = spark.read.csv(files, schema=", ".join(f"c{i} string" for i in range(len(names))),
+                              header=True, multiLine=True, escape='"')
+        bound = [F.col(f"c{names.index(c)}") if c in names else F.lit(None).cast("string") for c in declared]
+        parts.append(rows.select(*[b.alias(c) for b, c in zip(bound, declared)],
+                                 F.col("_metadata.file_path").alias("_source_file")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stamp(rows: DataFrame, manifest: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Attach ``_file_id`` from the manifest and ``_loaded_at``.
 
-    ``manifest`` has ``file_id`` and ``file_name`` (a path as landed). Rows are
-    matched to it by the base name of their source file: an equi-join, so it
-    shuffles or broadcasts by size like any other join. Rows of files missing
-    from the manifest are not loaded.
+    ``manifest`` has ``file_id`` and ``file_name``, the path under which a file landed. A
+    file has the id of the longest such path that its own path ends with, and the smallest
+    id if that path is listed twice. Files missing from the manifest are loaded too: they
+    get a negative id made from their path, the same in every load.
     """
-    names = manifest.select("file_id", base_name(F.col("file_name")).alias("_manifest_name"))
-    keyed = rows.withColumn("_landed_name", base_name(F.col("_source_file")))
-    joined = keyed.join(names, keyed["_landed_name"] == names["_manifest_name"], "inner")
+    files = rows.select("_source_file").distinct().withColumn(
+        "_path", F.url_decode(F.replace("_source_file", F.lit("+"), F.lit("%2B"))))
+    listed = manifest.select("file_id", F.ltrim("file_name", F.lit("/")).alias("_name")).dropna()
+    base = F.substring_index("_path", "/", -1) == F.substring_index("_name", "/", -1)
+    found = files.join(listed, base & F.endswith("_path", F.concat(F.lit("/"), "_name")), "left")
+    unlisted = -F.pmod(F.xxhash64("_source_file"), F.lit(2**62)) - 1
+    ids = found.groupBy("_source_file").agg(F.coalesce(
+        F.max_by("file_id", F.struct(F.length("_name"), -F.col("file_id"))), unlisted).alias("_file_id"))
     when = F.current_timestamp() if loaded_at is None else F.lit(loaded_at)
-    return joined.withColumn("_file_id", F.col("file_id")).withColumn("_loaded_at", when)
-
-
-def new_rows_only(stamped: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Rows of files not yet present in the raw table (idempotent loading)."""
-    if existing is None:
-        return stamped
-    loaded = existing.select(F.col("_file_id").alias("_loaded_file")).distinct()
-    return stamped.join(loaded, stamped["_file_id"] == loaded["_loaded_file"], "left_anti")
+    return rows.join(ids, "_source_file").withColumn("_loaded_at", when)
 
 
-def _existing(spark: SparkSession, raw_table_path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(raw_table_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(raw_table_path) if fs.exists(path) else None
+def append_new_files(rows: DataFrame, table: str, raw_table_path: str) -> DataFrame:
+    """Append rows of files that the raw table doesn't hold yet, and return the whole raw table."""
+    spark, schema = rows.sparkSession, schemas.raw_schema(table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw_table_path)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        loaded = spark.read.schema(schema).parquet(raw_table_path).select(F.col("_file_id").alias("_loaded_file")).distinct()
+        rows = rows.join(loaded, F.col("_file_id").eqNullSafe(F.col("_loaded_file")), "left_anti")
+    rows.select(*schema.fieldNames()).write.mode("append").parquet(raw_table_path)
+    return spark.read.schema(schema).parquet(raw_table_path)
 
 
 def load_files(spark: SparkSession, path: str, table: str, manifest: DataFrame, raw_table_path: str,
-               loaded_at: _dt.datetime | None = None) -> None:
-    """Append the landed files under ``path`` to the raw table at ``raw_table_path``.
-
-    Files whose id is already in the raw table are skipped, so a rerun adds nothing.
-    """
-    stamped = stamp(read_landed_csv(spark, path, table), manifest, loaded_at)
-    fresh = new_rows_only(stamped, _existing(spark, raw_table_path))
-    fresh.select(*schemas.raw_schema(table).fieldNames()).write.mode("append").parquet(raw_table_path)
+               loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Append the landed files under ``path`` to the raw table at ``raw_table_path`` and return that table."""
+    return append_new_files(stamp(read_landed_csv(spark, path, table), manifest, loaded_at), table, raw_table_path)
 
 
 def load_csv(spark: SparkSession, path: str, doc_type: str) -> DataFrame:

@@ -1,32 +1,82 @@
-"""Sinks: full-refresh Parquet tables and run folders.
+"""Stored results: tables kept as complete versions, in a lasting folder per job.
 
-A mart is rebuilt whole: ``overwrite`` replaces the previous version, so a rerun
-on unchanged input gives an identical table and never appends duplicates.
+A stored table is a folder of numbered versions. A new result is written beside the
+earlier ones, and the newest version that Spark marked as complete is the current one.
+A write that fails halfway therefore loses nothing, and readers of an earlier version
+are not disturbed. Old versions are left for the owner's retention rules.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from edimatch.session import fresh_dir
+from edimatch.session import checkpoint_root
+
+
+def _listing(spark: SparkSession, path: str) -> list:
+    """(name, modification time, is folder) of the entries of a folder; empty where there is none."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return [(s.getPath().getName(), s.getModificationTime(), s.isDirectory()) for s in fs.listStatus(hadoop_path)]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(name for name, _, is_folder in _listing(spark, folder) if is_folder and name.startswith("v0"))
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version of a stored table, or None."""
+    for version in reversed(_versions(spark, folder)):
+        if any(name == "_SUCCESS" for name, _, _ in _listing(spark, f"{folder}/{version}")):
+            return f"{folder}/{version}"
+    return None
+
+
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of a stored table."""
+    version = current_version(spark, folder)
+    if version is None:
+        raise FileNotFoundError(f"no stored table in {folder}")
+    return spark.read.parquet(version)
+
 
+def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as the new current version of the table in ``folder`` and return it as stored."""
+    spark = df.sparkSession
+    earlier = _versions(spark, folder)
+    path = f"{folder}/v{int(earlier[-1][1:]) + 1 if earlier else 1:09d}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-def overwrite_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
 
+def result_folder(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None = None) -> str:
+    """``out_dir`` when given, else the job's lasting folder for these tables, the same in every run."""
+    return out_dir.rstrip("/") if out_dir else _lasting(spark, job, tables_dir.rstrip("/"))
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` (replacing what was there) and return the stored table."""
-    overwrite_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
 
+def progress_folder(spark: SparkSession, job: str, tables_dir: str, tables: Sequence[str],
+                    out_dir: str | None = None) -> str:
+    """Like :func:`result_folder`, for jobs that go on from what earlier runs took in.
 
-def run_folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
-    """``out_dir`` when given, else a fresh folder under the checkpoint root."""
-    return out_dir.rstrip("/") if out_dir else fresh_dir(spark, label)
+    Going on is right only while files are added to the tables. A table whose first file
+    was replaced is another table, so the folder also depends on when that file was written.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    root = tables_dir.rstrip("/")
+    single = {name: written for name, written, is_folder in _listing(spark, root) if not is_folder}
+    first = []
+    for table in tables:
+        name = f"{table}.parquet"
+        parts = [written for part, written, _ in _listing(spark, f"{root}/{name}") if part[0] not in "_."]
+        first.append(single.get(name) or min(parts, default=0))
+    return _lasting(spark, job, f"{root}:{first}")
 
 
-def publish_marts(marts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Rebuild each named mart whole under ``folder`` and return the stored tables."""
-    return {name: publish(df, f"{folder}/{name}") for name, df in marts.items()}
+def _lasting(spark: SparkSession, job: str, source: str) -> str:
+    return f"{checkpoint_root(spark)}/results/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -53,10 +53,11 @@ def sync_csv_feed(spark: SparkSession, landing_dir: str, table: str, raw_table_d
                   max_files_per_trigger: int | None = None) -> None:
     """Append newly landed CSV files of one feed to its raw table, each file exactly once.
 
-    Files are streamed as text; each micro-batch binds columns by every file's
-    own header, stamps the manifest's file id (an equi-join on the file name)
-    and the load time, and is written to its own ``batch=<id>`` folder, so a
-    replayed batch replaces its output instead of appending it twice.
+    The stream tells which files are new. Each micro-batch reads its files as a
+    batch load does (columns bound by every file's own header, quoted line
+    breaks kept, file id and load time stamped) and writes them to its own
+    ``batch=<id>`` folder, so a replayed batch replaces its output instead of
+    appending it twice.
     """
     from edimatch.sources import landing
 
@@ -65,12 +66,14 @@ def sync_csv_feed(spark: SparkSession, landing_dir: str, table: str, raw_table_d
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.text(landing_dir).select(F.input_file_name().alias("_source_file"), "value")
+    lines = reader.text(landing_dir).select(F.col("_metadata.file_path").alias("file"))
     columns = schemas.raw_schema(table).fieldNames()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = landing.stamp(landing.bind_by_header(batch, table), manifest)
-        feeds.write_batch(rows.select(*columns), raw_table_dir, batch_id)
+        files = [landing.file_pattern(r.file) for r in batch.distinct().collect()]
+        if files:
+            rows = landing.stamp(landing.read_landed_csv(batch.sparkSession, files, table), manifest)
+            feeds.write_batch(rows.select(*columns), raw_table_dir, batch_id)
 
     query = (lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -99,7 +102,7 @@ def sync_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         max_files_per_trigger: int | None = None,
                         file_globs: dict[str, str] | None = None) -> DataFrame:
     """Append the three landing feeds to their raw tables; return the landed rows by type."""
-    folder = sinks.run_folder(spark, "landing-sync", out_dir)
+    folder = sinks.progress_folder(spark, "landing-sync", tables_dir, TABLES, out_dir)
     parts = []
     for table in TABLES:
         raw_dir = f"{folder}/{table}"
@@ -123,7 +126,7 @@ def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str
     micro-batch is compared with the days it contains. However late a file is
     processed, no row is lost and none is stored twice.
     """
-    folder = sinks.run_folder(spark, "asn-dedup", out_dir)
+    folder = sinks.progress_folder(spark, "asn-dedup", tables_dir, TABLES, out_dir)
     table, out = schemas.SHIP_NOTICES, f"{folder}/rows"
     columns = schemas.raw_schema(table).fieldNames()
     stored_schema = schemas.raw_schema(table).add("load_day", "date").add("batch", "long")
@@ -170,7 +173,7 @@ def stream_hourly_landing_counts(spark: SparkSession, tables_dir: str, out_dir:
     micro-batch appends the groups it changed to a log, and the current counts
     are the newest log row per group.
     """
-    folder = sinks.run_folder(spark, "landing-monitor", out_dir)
+    folder = sinks.progress_folder(spark, "landing-monitor", tables_dir, TABLES, out_dir)
     log = f"{folder}/log"
     rows = _landing_rows(spark, tables_dir, max_files_per_trigger, file_globs)
     window = F.window("_loaded_at", LANDING_WINDOW)
@@ -229,7 +232,7 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
     staging, matching and roll-up plan as the batch mart, so the final state
     equals the batch result over the complete tables.
     """
-    folder = sinks.run_folder(spark, "perfect-order-stream", out_dir)
+    folder = sinks.progress_folder(spark, "perfect-order-stream", tables_dir, TABLES, out_dir)
     seen, mart_log, quarantine = f"{folder}/seen", f"{folder}/mart_log", f"{folder}/quarantine"
     stream = _all_feeds(spark, tables_dir, max_files_per_trigger, file_globs)
 

@@ -38,6 +38,46 @@ def test_csv_landing_binds_by_header_keeps_text_and_is_idempotent(spark, tmp_pat
         "PO-007", "007654321", "010", "  Dock 7 ", 11)
 
 
+def test_landed_files_keep_every_row_whatever_their_header_and_folder(spark, tmp_path):
+    # Landed files made up for the test: an extra column, a line break and quotes inside a value, equal file names.
+    cols = list(schemas.ORDER_COLUMNS)
+    for folder, po, extra in (("north", "PO-N", []), ("south", "PO-S", ["colour code"]), ("spare [1]", "PO-X", [])):
+        (tmp_path / folder).mkdir()
+        values = {"po_number": po, "line_number": "1", "product_desc": '"Pallet ""A""\nwrapped"', "colour code": "red"}
+        (tmp_path / folder / "day 1.csv").write_text(
+            ",".join(extra + cols) + "\n" + ",".join(values.get(c, "") for c in extra + cols) + "\n")
+    manifest = spark.createDataFrame([(1, "north/day 1.csv"), (2, "/south/day 1.csv"), (9, "south/day 1.csv")],
+                                     "file_id long, file_name string")
+    path = str(tmp_path / "*" / "*.csv")
+    for _ in range(2):
+        raw = landing.load_files(spark, path, schemas.ORDERS, manifest, str(tmp_path / "raw"))
+        rows = {r.po_number: r for r in raw.collect()}
+        assert raw.count() == 3 and {r.product_desc for r in rows.values()} == {'Pallet "A"\nwrapped'}
+        assert (rows["PO-N"]._file_id, rows["PO-S"]._file_id) == (1, 2) and rows["PO-X"]._file_id < 0
+    differing = landing.header_differences(spark, path, schemas.ORDERS).collect()
+    assert [(r.missing_columns, r.extra_columns) for r in differing] == [([], ["colour code"])]
+
+
+def test_stored_results_are_replaced_merged_or_resumed_by_the_next_run(spark, odd, tmp_path):
+    from edimatch.sources import sinks
+
+    for table in schemas.DOCUMENT_COLUMNS:
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{odd}/landed_files.parquet").write.parquet(f"{tmp_path}/landed_files.parquet")
+    here = str(tmp_path)
+    first = reconciliation.otif_lines(spark, here)
+    assert reconciliation.otif_lines(spark, here).count() == first.count()
+    assert sinks.current_version(spark, sinks.result_folder(spark, "mart_otif", here)).endswith("2")
+    loaded = [documents.load_raw_documents(spark, here).agg(F.sum("loaded_rows")).first()[0] for _ in range(2)]
+    assert loaded[0] == loaded[1] > 0
+    before = documents.latest_po_lines(spark, here).count()
+    newer = [dict(po_number="PO-NEW", line_number="1")]
+    spark.createDataFrame(raw_rows(schemas.ORDERS, newer, 77), schemas.raw_schema(schemas.ORDERS)) \
+        .write.mode("append").parquet(f"{tmp_path}/{schemas.ORDERS}.parquet")
+    assert documents.latest_po_lines(spark, here).count() == before + 1
+    assert documents.load_raw_documents(spark, here).agg(F.sum("loaded_rows")).first()[0] == loaded[0] + 1
+
+
 def test_latest_lines_laws(spark, tmp_path):
     older = dict(po_number="P", line_number="1", item_qty="5")
     newer = dict(po_number="P", line_number="1", item_qty="7")
@@ -263,8 +303,8 @@ def test_csv_landing_stream_appends_each_file_once(spark, tmp_path):
     from edimatch.streaming import jobs as stream_jobs
 
     # Landed files and manifest made up for the test.
-    landed = tmp_path / "in"
-    landed.mkdir()
+    landed = tmp_path / "inbound" / "810"
+    landed.mkdir(parents=True)
     cols = list(schemas.INVOICE_COLUMNS)
     manifest = spark.createDataFrame([(21, "inbound/810/x1.csv"), (22, "inbound/810/x2.csv")],
                                      "file_id long, file_name string")

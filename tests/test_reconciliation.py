@@ -15,6 +15,7 @@ from builders import raw_rows, write_tables
 from edimatch import schemas
 from edimatch.jobs import reconciliation as R
 from edimatch.plans.model import Reconciliation
+from edimatch.sources import sinks
 
 PO_DATE = dt.date(2024, 3, 1)
 SHIP_REQ = PO_DATE + dt.timedelta(days=7)
@@ -197,13 +198,31 @@ def test_a_value_with_a_trailing_line_break_is_quarantined(spark, column):
     assert model.quarantine(schemas.ORDERS).first().failed_columns == [column]
 
 
+def test_failing_rows_are_stored_only_for_tests_that_fail(spark, tmp_path):
+    # Line 1 is ordered twice and has no price on its second copy; its invoice has a negative amount.
+    line = dict(po_number="PO-5", line_number="1", upc_gtin="00012345600012", item_qty="4", unit_price="2.50", po_date="2024-03-01")
+    bill = dict(invoice_number="INV-5", po_number="PO-5", line_number="1", upc_gtin="00012345600012", item_qty="-4", unit_price="2.50")
+    folder = tables_for(spark, [line, {**line, "unit_price": None}], [], [bill])
+    out = str(tmp_path / "tests")
+    traced = {(r.test_name, r.document_number, r.po_number, r.line_number): r.failing_rows
+              for r in R.data_test_failing_rows(spark, folder, out).collect()}
+    assert traced["stg_850.not_null_unit_price", None, "PO-5", 1] == 1
+    assert traced["stg_850.unique_po_number_line_number", None, "PO-5", 1] == 2
+    assert traced["audit.negative_amounts", "INV-5", "PO-5", 1] == 1
+    orders = sinks.read_current(spark, out + "/failures/stg_850")
+    assert {r.test_name for r in orders.select("test_name").distinct().collect()} == {
+        "stg_850.not_null_unit_price", "stg_850.unique_po_number_line_number"}
+    failed = R.data_test_report(spark, folder, out).filter("status = 'fail'")
+    assert {r.test_name for r in failed.collect()} == {name for name, *_ in traced}
+
+
 def test_full_refresh_is_idempotent(spark, four, tmp_path):
     out = str(tmp_path / "marts")
     first = sorted(map(tuple, R.full_refresh_marts(spark, four, out).collect()))
     second = sorted(map(tuple, R.full_refresh_marts(spark, four, out).collect()))
     assert first == second and len(first) == 4
-    assert spark.read.parquet(out + "/mart_otif").count() == 6
-    assert spark.read.parquet(out + "/data_test_report").count() == 28
+    assert sinks.read_current(spark, out + "/mart_otif").count() == 6
+    assert sinks.read_current(spark, out + "/data_test_report").count() == 28
 
 
 @pytest.mark.parametrize("table", [schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES])
@@ -250,7 +269,7 @@ def test_stage_job_stores_quarantine_with_raw_rows(spark, odd, tmp_path):
 
     out = str(tmp_path / "staged")
     staged = R.stage_purchase_orders(spark, odd, out_dir=out)
-    stored = spark.read.parquet(out)
+    stored = sinks.read_current(spark, out)
     quarantined = staging.read_quarantine(stored)
     model = Reconciliation.from_tables(spark, odd)
     expected = model.quarantine(schemas.ORDERS)
