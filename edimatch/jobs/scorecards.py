@@ -193,7 +193,10 @@ def order_lines_with_partner_version(spark: SparkSession, tables_dir: str) -> Da
 
 
 def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open order lines scored by their learned probability of being delivered late."""
+    """Open order lines scored by their learned probability of being delivered late.
+
+    They are judged as of the day on which the newest ship notice was loaded.
+    """
     from edimatch.plans import risk
 
     checkpoint_root(spark)
@@ -203,7 +206,8 @@ def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     # computes it once and cuts the lineage back to the raw text.
     train = risk.training_lines(model.shipment_match, catalog).checkpoint()
     fitted = risk.fit(train)
-    scored = risk.score(fitted, risk.open_lines(model.shipment_match, catalog))
+    as_of = model.raw_ship_notices.agg(F.to_date(F.max("_loaded_at"))).first()[0]
+    scored = risk.score(fitted, risk.open_lines(model.shipment_match, catalog, as_of))
     return scored.select("po_number", "line_number", "upc_gtin", "supplier_duns", "ship_to_duns", "po_date",
                          "delivery_date_requested", "ordered_qty", "late_risk", "risk_band")
 

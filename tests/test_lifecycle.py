@@ -254,7 +254,7 @@ def test_late_delivery_model_learns_planted_signal_on_held_out_lines(spark):
                      1.0 if slow else float(i % 11 == 0)))
     schema = ("supplier_duns string, ship_to_duns string, upc_gtin string, ordered_qty long, po_date date, "
               "ship_date_requested date, delivery_date_requested date, actual_ship_date date, late double")
-    lines = risk._features(spark.createDataFrame(rows, schema))
+    lines = risk.features(spark.createDataFrame(rows, schema).withColumn("seen_on", F.col("actual_ship_date")))
     auc, n_train, n_test = risk.holdout_auc(lines, "2024-09-01")
     assert n_train > 0 and n_test > 0 and auc > 0.8
     scored = risk.score(risk.fit(lines), lines).select("supplier_duns", "late_risk", "risk_band").collect()
@@ -329,9 +329,17 @@ def test_late_delivery_model_ranks_later_orders_better_than_chance(spark, sf01):
     model = Reconciliation.from_tables(spark, sf01)
     train = risk.training_lines(model.shipment_match, T.read_catalog(spark, sf01)).cache()
     auc, n_train, n_test = risk.holdout_auc(train, "2025-07-01")
+    waiting_auc, _, n_waiting = risk.holdout_auc(train, "2025-07-01", "has_shipped = 0")
     train.unpersist()
-    assert n_train > 1000 and n_test > 1000
+    print(f"AUC on later orders: {auc:.3f}, before they left {waiting_auc:.3f}")
+    assert n_train > 1000 and n_test > 1000 and n_waiting > 1000
     assert auc > 0.6
+    assert waiting_auc > 0.5
+    # A line that waits long past its dates is riskier than the same line in time.
+    model_now = risk.fit(train)
+    scored = [risk.score(model_now, risk.open_lines(model.shipment_match, T.read_catalog(spark, sf01), day)).agg(
+        F.avg("late_risk")).first()[0] for day in (dt.date(2024, 1, 1), dt.date(2026, 2, 19))]
+    assert scored[0] < 0.5 < scored[1]
 
 
 def _as_part_files(spark, tables_dir, table, folder, newest_first=True):
