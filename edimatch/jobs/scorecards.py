@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edimatch.functions import geo
 from edimatch.functions.text import trim_unicode
-from edimatch.plans import kpis
+from edimatch.jobs import documents
+from edimatch.plans import kpis, staging
 from edimatch.plans.matching import MONEY_2
 from edimatch.plans.model import Reconciliation
 from edimatch.session import checkpoint_root
@@ -21,6 +22,8 @@ QUANTILE_ACCURACY = 10_000
 # the exact distinct count is computed instead.
 DISTINCT_RSD = 0.01
 EXACT_DISTINCT_BELOW = 200
+# First and last week (its Monday) of the backlog report; orders from before still count while open.
+BACKLOG_WEEKS = ("2024-01-01", "2026-02-23")
 
 
 def ship_to_otif_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,6 +215,42 @@ def late_delivery_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "delivery_date_requested", "ordered_qty", "late_risk", "risk_band")
 
 
+def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered quantity still unshipped per receiving location and week, and how old it is.
+
+    An order line adds to the backlog in the week it was ordered, and each shipment takes
+    from it. Only these changes are summed per location and week, never a row per line and
+    week; the running total of a location's changes is its backlog.
+    """
+    line = ["po_number", "line_number", "upc_gtin"]
+    day = lambda c: F.unix_date(c).cast("decimal(38,0)")
+    week = lambda c: F.greatest(F.trunc(c, "week"), F.lit(BACKLOG_WEEKS[0]).cast("date"))
+    orders = staging.stage_orders(documents.latest_po_lines(spark, tables_dir)).filter("po_date IS NOT NULL AND ordered_qty > 0") \
+        .select(*line, "ship_to_duns", "po_date", "ordered_qty", week("po_date").alias("week_start"))
+    shipped = staging.stage_ship_notices(documents.latest_asn_lines(spark, tables_dir)) \
+        .dropna(subset=[*line, "shipped_qty", "actual_ship_date"]) \
+        .groupBy(*line, week("actual_ship_date").alias("ship_week")).agg(F.sum("shipped_qty").alias("_qty"))
+    so_far = F.sum("_qty").over(Window.partitionBy(*line).orderBy("ship_week"))
+    shipped = shipped.withColumn("_after", so_far).withColumn("_before", so_far - F.col("_qty"))
+    left_after, left_before = (F.greatest(F.col("ordered_qty") - F.col(c), F.lit(0)) for c in ("_after", "_before"))
+    ordered = orders.select("ship_to_duns", "week_start", "po_date", F.lit(1).alias("lines"), F.col("ordered_qty").alias("qty"))
+    taken = orders.join(shipped, line).select(
+        "ship_to_duns", F.greatest("week_start", "ship_week").alias("week_start"), "po_date",
+        ((left_after > 0).cast("int") - (left_before > 0).cast("int")).alias("lines"), (left_after - left_before).alias("qty"))
+    changes = ordered.unionByName(taken).groupBy("ship_to_duns", "week_start").agg(
+        F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), F.sum(F.col("qty") * day("po_date")).alias("qty_days"))
+    weeks = Window.partitionBy("ship_to_duns").orderBy("week_start")  # at most one row per week and location
+    end = F.date_add(F.lit(BACKLOG_WEEKS[1]).cast("date"), 7)
+    totals = changes.select("ship_to_duns", "week_start", F.least(F.lead("week_start").over(weeks), end).alias("until"),
+                            *[F.sum(c).over(weeks).alias(c) for c in ("lines", "qty", "qty_days")])
+    each_week = F.sequence("week_start", F.date_sub("until", 7), F.expr("INTERVAL 7 DAYS"))
+    backlog = totals.filter((F.col("lines") > 0) & (F.col("week_start") < F.col("until"))) \
+        .select("ship_to_duns", F.explode(each_week).alias("week_start"), "lines", "qty", "qty_days")
+    age = day(F.date_add("week_start", 6)) * F.col("qty") - F.col("qty_days")
+    return backlog.select("ship_to_duns", "week_start", F.col("lines").alias("open_lines"), F.col("qty").alias("open_qty"),
+                          (age.cast("double") / F.col("qty").cast("double")).alias("mean_age_days"))
+
+
 def supplier_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice unit prices against catalog list prices, per supplier and invoice month.
 

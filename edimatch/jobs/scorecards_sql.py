@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from edimatch.jobs.reconciliation_sql import RECONCILIATION_CTES, _trim
+from edimatch.jobs.documents_sql import LATEST_ASN_LINES_SQL, LATEST_PO_LINES_SQL
+from edimatch.jobs.reconciliation_sql import RECONCILIATION_CTES, STAGED_ORDERS_CTE, STAGED_SHIP_NOTICES_CTE, _trim
 
 SHIP_TO_OTIF_MONTHLY_SQL = RECONCILIATION_CTES + """,
 g AS (SELECT ship_to_duns, CAST(date_trunc('month', po_date) AS DATE) AS order_month, po_number, is_otif
@@ -88,3 +89,18 @@ SELECT o.po_number, o.po_date, s.fs AS first_ship_date, s.fd AS first_delivery_d
   CAST(s.fs - o.po_date AS BIGINT) AS days_to_ship, CAST(s.fd - o.po_date AS BIGINT) AS days_to_deliver,
   CAST(i.fi - o.po_date AS BIGINT) AS days_to_invoice
 FROM o LEFT JOIN s ON s.po_number = o.po_number LEFT JOIN i ON i.po_number = o.po_number"""
+
+OPEN_ORDER_BACKLOG_SQL = f"""
+WITH latest_o AS ({LATEST_PO_LINES_SQL}), latest_s AS ({LATEST_ASN_LINES_SQL}),
+{STAGED_ORDERS_CTE.replace("raw_850_purchase_orders", "latest_o")},
+{STAGED_SHIP_NOTICES_CTE.replace("raw_856_asn", "latest_s")},
+w AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-02-23', INTERVAL 7 DAY)) AS DATE) AS week_start),
+o AS (SELECT row_number() OVER () AS id, * FROM stg_o WHERE po_date IS NOT NULL AND ordered_qty > 0),
+q AS (SELECT o.id, o.ship_to_duns, w.week_start, o.po_date, greatest(0, any_value(o.ordered_qty)
+        - coalesce(sum(s.shipped_qty) FILTER (WHERE s.actual_ship_date <= w.week_start + 6), 0)) AS qty
+      FROM w JOIN o ON o.po_date <= w.week_start + 6
+      LEFT JOIN stg_s s ON s.po_number = o.po_number AND s.line_number = o.line_number AND s.upc_gtin = o.upc_gtin
+      GROUP BY ALL)
+SELECT ship_to_duns, week_start, count(*) AS open_lines, CAST(sum(qty) AS BIGINT) AS open_qty,
+  CAST(sum(qty * (week_start + 6 - po_date)) AS DOUBLE) / CAST(sum(qty) AS DOUBLE) AS mean_age_days
+FROM q WHERE qty > 0 GROUP BY ALL"""

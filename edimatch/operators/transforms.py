@@ -61,19 +61,15 @@ def slugify(text: str) -> str:
 def pivot(df: DataFrame, by: Sequence[str], col: str, values: Sequence | None = None,
           agg: str = "sum", cmp: str = "=", then_value=1, else_value=0, prefix: str = "",
           suffix: str = "", distinct: bool = False, slug_names: bool = False,
-          names: Sequence[str] | None = None, max_values: int = 1000) -> DataFrame:
+          names: Sequence[str] | None = None) -> DataFrame:
     """One column per value: ``agg(CASE WHEN col <cmp> value THEN then ELSE else END)``.
 
     Unlike ``groupBy().pivot()``, an empty cell is ``else_value`` rather than
     NULL, and any comparison works. Without ``values``, the distinct values are
-    discovered first (one small aggregate); more than ``max_values`` of them is
-    an error, since each becomes a column.
+    discovered first; each becomes a column.
     """
     if values is None:
-        found = df.select(col).distinct().orderBy(col).limit(max_values + 1).collect()
-        if len(found) > max_values:
-            raise ValueError(f"{col} has more than {max_values} distinct values; pass values explicitly")
-        values = [r[0] for r in found]
+        values = [r[0] for r in df.select(col).distinct().orderBy(col).collect()]
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
            "<=": lambda a, b: a <= b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
     aggs = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg}
@@ -177,18 +173,19 @@ def blank_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
                        for c in df.columns])
 
 
-def column_values(df: DataFrame, col: str, order_by: Column | None = None,
+def column_values(df: DataFrame, col: str, rank_by: Column | None = None,
                   max_records: int | None = None, where: str | Column | None = None,
                   count_name: str = "n_rows") -> DataFrame:
     """Distinct values of ``col`` with their row count, most frequent first, ties by value.
 
+    ``rank_by`` ranks by another aggregate instead, such as ``F.max("_loaded_at")``, greatest first.
     ``max_records`` keeps the top k, planned as a per-task top-k merged once.
     """
     rows = df if where is None else df.filter(F.expr(where) if isinstance(where, str) else where)
-    counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    ordering = [order_by] if order_by is not None else [F.col(count_name).desc()]
-    ranked = counts.orderBy(*ordering, F.col(col).asc())
-    return ranked.limit(max_records) if max_records else ranked
+    n = F.count(F.lit(1))
+    counts = rows.groupBy(col).agg(n.alias(count_name), (n if rank_by is None else rank_by).alias("_rank"))
+    ranked = counts.orderBy(F.col("_rank").desc(), F.col(col).asc())
+    return (ranked.limit(max_records) if max_records else ranked).drop("_rank")
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -198,32 +195,34 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
 
 
+# Calendar units as a number of months or of seconds.
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
+
+
+def _unit_number(moment: _dt.datetime, unit: str) -> int:
+    """Number of the calendar unit that a moment falls into; weeks start on Monday."""
+    if unit in _MONTHS:
+        return (moment.year * 12 + moment.month - 1) // _MONTHS[unit]
+    monday = _dt.datetime(1, 1, 1)
+    return (moment - monday) // _dt.timedelta(seconds=_SECONDS[unit])
+
+
 def date_spine(spark: SparkSession, datepart: str, start: _dt.date, end: _dt.date) -> DataFrame:
     """Calendar ``date_<datepart>`` = start + i units, from ``start`` up to ``end`` excluded.
 
-    The number of steps is the number of ``datepart`` boundaries between the two
-    dates (both ends truncated to the unit first), so Jan 15 to Mar 20 by month
-    gives Jan 15 and Feb 15. Rows are generated in parallel with ``range``.
+    Units are second, minute, hour (timestamps) and day, week, month, quarter, year (dates).
+    The number of steps is the number of ``datepart`` boundaries between the two ends, so
+    Jan 15 to Mar 20 by month gives Jan 15 and Feb 15. Rows are generated in parallel.
     """
     unit = datepart.lower()
-    if unit == "day":
-        n = (end - start).days
-    elif unit == "week":
-        n = ((end - _dt.timedelta(days=end.weekday())) - (start - _dt.timedelta(days=start.weekday()))).days // 7
-    elif unit == "month":
-        n = (end.year - start.year) * 12 + end.month - start.month
-    elif unit == "year":
-        n = end.year - start.year
-    else:
+    if unit not in _MONTHS and unit not in _SECONDS:
         raise ValueError(f"unsupported datepart {datepart!r}")
+    first, last = (d if isinstance(d, _dt.datetime) else _dt.datetime(d.year, d.month, d.day) for d in (start, end))
+    n = _unit_number(last, unit) - _unit_number(first, unit)
     if n <= 0:
         raise ValueError("end must be at least one unit after start")
-    offsets = spark.range(0, n)
-    if unit == "day":
-        value = F.date_add(F.lit(start), F.col("id").cast("int"))
-    elif unit == "week":
-        value = F.date_add(F.lit(start), (F.col("id") * 7).cast("int"))
-    else:
-        months = F.col("id").cast("int") * (12 if unit == "year" else 1)
-        value = F.add_months(F.lit(start), months)
-    return offsets.select(value.alias(f"date_{unit}")).filter(F.col(f"date_{unit}") < F.lit(end))
+    as_type = "timestamp" if unit in ("second", "minute", "hour") else "date"
+    value = F.timestamp_add(unit.upper(), F.col("id"), F.to_timestamp(F.lit(first.isoformat(" ")))).cast(as_type)
+    return spark.range(0, n).select(value.alias(f"date_{unit}")).filter(
+        F.col(f"date_{unit}") < F.lit(last.isoformat(" ")).cast(as_type))

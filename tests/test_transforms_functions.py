@@ -149,6 +149,12 @@ def test_select_except_blank_to_null_and_column_values(spark):
     assert [(r.uom, r.n_rows) for r in transforms.column_values(v, "uom", max_records=2).collect()] == [("CS", 5), ("EA", 2)]
 
 
+def test_column_values_rank_by_any_aggregate(spark):
+    v = spark.createDataFrame([("CS", 3), ("CS", 4), ("EA", 90), ("PL", None)], "uom string, qty long")
+    ranked = transforms.column_values(v, "uom", rank_by=F.max("qty")).collect()
+    assert [(r.uom, r.n_rows) for r in ranked] == [("EA", 1), ("CS", 2), ("PL", 1)]
+
+
 def test_series_and_date_spine(spark):
     assert [r[0] for r in transforms.generate_series(spark, 37).collect()] == list(range(1, 38))
     with pytest.raises(ValueError):
@@ -157,6 +163,10 @@ def test_series_and_date_spine(spark):
     assert len(days) == 6 and days[-1][0] == dt.date(2024, 3, 2)
     months = transforms.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1)).collect()
     assert [r[0] for r in months] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+    quarters = transforms.date_spine(spark, "quarter", dt.date(2024, 2, 10), dt.date(2024, 12, 1)).collect()
+    assert [r.date_quarter for r in quarters] == [dt.date(2024, 2, 10), dt.date(2024, 5, 10), dt.date(2024, 8, 10)]
+    hours = transforms.date_spine(spark, "hour", dt.date(2024, 2, 28), dt.date(2024, 3, 1))
+    assert hours.distinct().count() == 48
     crossed = transforms.date_spine(spark, "month", dt.date(2024, 1, 15), dt.date(2024, 3, 20)).collect()
     assert [r[0] for r in crossed] == [dt.date(2024, 1, 15), dt.date(2024, 2, 15)]
 
