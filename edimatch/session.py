@@ -2,8 +2,8 @@
 
 Jobs that write (marts, quarantine, merged tables, stream checkpoints) put their
 output under the session's ``spark.checkpoint.dir``, the shared folder a cluster
-names for checkpoints. Each run takes a fresh sub-folder, so reruns never clobber
-one another and nothing is deleted that this library did not create.
+names for checkpoints. Results that outlast a run are placed by
+:mod:`edimatch.sources.sinks`; files that serve one run only take a fresh sub-folder.
 """
 
 from __future__ import annotations
