@@ -27,7 +27,7 @@ def landed_headers(spark: SparkSession, path: str | list[str]) -> dict[str, tupl
         F.col("_metadata.file_path").alias("file"), "value",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"))
     first = lines.groupBy("file").agg(F.min_by("value", "position").alias("header"))
-    return {r.file: tuple(n.strip().lower() for n in next(csv.reader([r.header.lstrip("﻿")])))
+    return {r.file: tuple(n.strip().lower() for n in next(csv.reader([r.header.lstrip("\ufeff")])))
             for r in first.collect()}
 
 
