@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.functions import gtin, parsing
 from edimatch.functions.text import trim_unicode
 from edimatch.operators import graph, transforms
-from edimatch.plans import staging
-from edimatch.sources import landing, sinks, tables
+from edimatch.plans import kpis, staging
+from edimatch.plans.matching import LINE_KEY
+from edimatch.sources import archive, catalog, landing, sinks, tables
 
 # A ship notice or invoice is late when it lands more than this many days after its business date.
 LATE_AFTER_DAYS = 7
@@ -25,6 +26,18 @@ SKETCH_BITS = 14
 GAP_CHUNK = 10_000
 
 
+# What identifies a line across the versions of its document.
+VERSION_KEYS = {
+    schemas.ORDERS: ["po_number", "line_number"],
+    schemas.SHIP_NOTICES: ["bol_shipment_number", "line_number"],
+    schemas.INVOICES: ["invoice_number", "line_number"],
+}
+
+
+def _utc_day(timestamp: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(timestamp)) / 86400).cast("int"))
+
+
 def _per_file_counts(raw: dict[str, DataFrame]) -> DataFrame:
     parts = [df.groupBy(F.col("_file_id").alias("file_id")).agg(
         F.count(F.lit(1)).alias("loaded_rows"),
@@ -120,33 +133,42 @@ def merge_latest(spark: SparkSession, updates: DataFrame, table: str, keys: list
     return sinks.publish(latest_lines(combined, table, keys), out_path)
 
 
-def _latest_job(spark: SparkSession, tables_dir: str, table: str, keys: list[str],
-                current_path: str | None, out_dir: str | None) -> DataFrame:
+def _latest_job(spark: SparkSession, tables_dir: str, table: str, current_path: str | None,
+                out_dir: str | None) -> DataFrame:
     """Merge the raw table into the current table: by default the one that the last run stored."""
     out = sinks.progress_folder(spark, f"current-{schemas.DOC_TYPE_OF_TABLE[table]}", tables_dir, [table], out_dir)
     raw = tables.read_table(spark, tables_dir, table)
-    return merge_latest(spark, raw, table, keys, current_path or out, out)
+    return merge_latest(spark, raw, table, VERSION_KEYS[table], current_path or out, out)
 
 
 def latest_po_lines(spark: SparkSession, tables_dir: str, current_path: str | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Current order-line table: the latest version of each (po_number, line_number)."""
-    return _latest_job(spark, tables_dir, schemas.ORDERS, ["po_number", "line_number"],
-                       current_path, out_dir)
+    return _latest_job(spark, tables_dir, schemas.ORDERS, current_path, out_dir)
 
 
 def latest_asn_lines(spark: SparkSession, tables_dir: str, current_path: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """Current ship-notice table: the latest version of each (bol_shipment_number, line_number)."""
-    return _latest_job(spark, tables_dir, schemas.SHIP_NOTICES, ["bol_shipment_number", "line_number"],
-                       current_path, out_dir)
+    return _latest_job(spark, tables_dir, schemas.SHIP_NOTICES, current_path, out_dir)
 
 
 def latest_invoice_lines(spark: SparkSession, tables_dir: str, current_path: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Current invoice table: the latest version of each (invoice_number, line_number)."""
-    return _latest_job(spark, tables_dir, schemas.INVOICES, ["invoice_number", "line_number"],
-                       current_path, out_dir)
+    return _latest_job(spark, tables_dir, schemas.INVOICES, current_path, out_dir)
+
+
+def order_line_ledger(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The stored ledger of current order lines: shipped, delivered and billed so far, and still open.
+
+    The raw tables are read by their catalog names, which are first bound to ``tables_dir``.
+    """
+    catalog.register_table_folder(spark, tables_dir)
+    current = {t: staging.STAGERS[t](latest_lines(spark.table(t), t, keys))
+               for t, keys in VERSION_KEYS.items()}
+    folder = sinks.result_folder(spark, "mart_order_line_ledger", tables_dir, mart_dir)
+    return sinks.publish(kpis.order_line_ledger(*[current[t] for t in schemas.DOCUMENT_COLUMNS]), folder)
 
 
 def late_arriving_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +182,7 @@ def late_arriving_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.min("_loaded_at").alias("first_loaded_at"))
         parts.append(docs.select(F.lit(schemas.DOC_TYPE_OF_TABLE[table]).alias("doc_type"), "*"))
     docs = reduce(DataFrame.unionByName, parts)
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("first_loaded_at")) / 86400).cast("int"))
-    days_late = F.datediff(utc_day, F.col("business_date")).cast("long")
+    days_late = F.datediff(_utc_day("first_loaded_at"), F.col("business_date")).cast("long")
     return docs.select("doc_type", "document_number", "business_date", "first_loaded_at",
                        days_late.alias("days_late")).filter(F.col("days_late") > LATE_AFTER_DAYS)
 
@@ -327,3 +348,79 @@ def ship_notice_without_invoice(spark: SparkSession, tables_dir: str) -> DataFra
     return unbilled.select("bol_shipment_number", "po_number", "line_number", "upc_gtin", "ship_to_duns", "actual_delivery_date",
                            "shipped_qty", age.cast("long").alias("days_since_delivery"),
                            staging.exact_line_amount(F.col("shipped_qty"), F.col("unit_price")).alias("unbilled_amount"))
+
+
+def archive_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy all document lines into text files by load date, and count what differs when they are read back.
+
+    Rows are compared by a digest of all their columns, repeats counted, so that the
+    comparison moves a few bytes per row and not the documents' text.
+    """
+    folder = sinks.result_folder(spark, "archive", tables_dir, out_dir)
+    parts = []
+    for table, rows in tables.read_raw_documents(spark, tables_dir).items():
+        code, columns = schemas.DOC_TYPE_OF_TABLE[table], schemas.DOCUMENT_COLUMNS[table]
+        source = rows.select(*columns, "_file_id", "_loaded_at", _utc_day("_loaded_at").alias("load_date"))
+        content = F.array(*columns, F.col("_file_id").cast("string"), F.unix_micros("_loaded_at").cast("string"))
+        sides = [side.select("load_date", F.sha2(F.to_json(content), 256).alias("row"), "_file_id", F.lit(copied).alias("copied"))
+                 for side, copied in ((source, 0), (archive.archive(source, f"{folder}/{code}", "load_date"), 1))]
+        compared = sides[0].unionByName(sides[1]).groupBy("load_date", "row").agg(
+            F.sum("copied").alias("copies"), F.count(F.lit(1)).alias("both"), F.max("_file_id").alias("file"))
+        parts.append(compared.groupBy("load_date").agg(
+            F.count_distinct(F.when(F.col("copies") > 0, F.col("file"))).alias("files"),
+            F.sum("copies").alias("archived_rows"), F.sum(F.abs(F.col("both") - 2 * F.col("copies"))).alias("differing_rows"))
+            .select(F.lit(code).alias("doc_type"), "load_date", "files", "archived_rows", "differing_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of clock hours (UTC) in which no file of a document type landed, up to the newest file of any type.
+
+    Files are reduced to distinct hours first, so the window orders one row per hour.
+    """
+    hours = tables.read_landed_files(spark, tables_dir).select(
+        "doc_type", F.floor(F.unix_seconds("landed_at") / 3600).alias("hour")).dropna(subset=["hour"]).distinct()
+    end = hours.agg(F.max("hour") + 1).scalar()
+    following = F.lead("hour").over(Window.partitionBy("doc_type").orderBy("hour"))
+    silent = hours.select("doc_type", (F.col("hour") + 1).alias("first"), following.alias("next")) \
+        .withColumn("next", F.coalesce("next", end)).filter("next > first")
+    return silent.select("doc_type", F.timestamp_seconds(F.col("first") * 3600).alias("silent_from"),
+                         F.timestamp_seconds(F.col("next") * 3600).alias("silent_until"),
+                         (F.col("next") - F.col("first")).alias("silent_hours"))
+
+
+# Why a line matches no order line: the first of these keys on which some order line agrees
+# once case, surrounding white space and leading zeros are ignored.
+LOOSE_MATCHES = {
+    "spelling": ["po", "line", "gtin"],
+    "gtin_mismatch": ["po", "line"],
+    "line_mismatch": ["po", "gtin"],
+    "not_on_order": ["po"],
+}
+
+
+def _loose_keys(lines: DataFrame) -> DataFrame:
+    plain = lambda c: F.lower(trim_unicode(c))
+    number = lambda c: F.regexp_replace(plain(c), "^0+", "")
+    return lines.select("*", plain("po_number").alias("po"), number("line_number").alias("line"), number("upc_gtin").alias("gtin"))
+
+
+def unmatched_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ship-notice and invoice lines that match no order line, each with the reason.
+
+    Repeats are counted first. Only lines without an exact match are compared loosely, each
+    time with distinct keys, so no join multiplies rows. Lines that lack a key skip the joins.
+    """
+    ordered = tables.read_orders(spark, tables_dir).select(*LINE_KEY)
+    lines = reduce(DataFrame.unionByName, [tables.read_table(spark, tables_dir, t).select(
+        F.lit(schemas.DOC_TYPE_OF_TABLE[t]).alias("doc_type"), F.col(schemas.DOCUMENT_NUMBER[t]).alias("document_number"), *LINE_KEY)
+        for t in (schemas.SHIP_NOTICES, schemas.INVOICES)])
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    explained = _loose_keys(counted.dropna(subset=LINE_KEY).join(ordered, LINE_KEY, "left_anti"))
+    for reason, keys in LOOSE_MATCHES.items():
+        known = _loose_keys(ordered).select(*keys).dropna().distinct().withColumn(reason, F.lit(reason))
+        explained = explained.join(known, keys, "left")
+    has_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in LINE_KEY])
+    unkeyed = counted.filter(~has_key).withColumn("reason", F.lit("missing_key"))
+    return explained.withColumn("reason", F.coalesce(*LOOSE_MATCHES, F.lit("unknown_order"))).select(unkeyed.columns) \
+        .unionByName(unkeyed).select(*lines.columns, "reason", "n_rows")

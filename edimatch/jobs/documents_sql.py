@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from edimatch import schemas
-from edimatch.jobs.reconciliation_sql import _PARSE, RECONCILIATION_CTES, _date, _long
+from edimatch.jobs.reconciliation_sql import (_PARSE, RECONCILIATION_CTES, STAGED_INVOICES_CTE, STAGED_ORDERS_CTE,
+                                              STAGED_SHIP_NOTICES_CTE, _date, _long, _trim)
 
 _DOCS = [(t, schemas.DOC_TYPE_OF_TABLE[t]) for t in (schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES)]
 
@@ -141,3 +142,55 @@ SELECT bol_shipment_number, po_number, line_number, upc_gtin, ship_to_duns, actu
   CAST(shipped_qty * unit_price AS DECIMAL(38, 9)) AS unbilled_amount
 FROM n WHERE DATE '2026-01-15' - actual_delivery_date > 30 AND NOT EXISTS (
   SELECT 1 FROM raw_810_invoices i WHERE i.po_number = n.po_number AND {_long('i.line_number')} = n.line_number)"""
+
+
+_SAME_LINE = "{0}.po_number = o.po_number AND {0}.line_number = o.line_number AND {0}.upc_gtin = o.upc_gtin"
+
+ORDER_LINE_LEDGER_SQL = f"""
+WITH latest_o AS ({LATEST_PO_LINES_SQL}), latest_s AS ({LATEST_ASN_LINES_SQL}), latest_i AS ({LATEST_INVOICE_LINES_SQL}),
+{STAGED_ORDERS_CTE.replace("raw_850_purchase_orders", "latest_o")},
+{STAGED_SHIP_NOTICES_CTE.replace("raw_856_asn", "latest_s")},
+{STAGED_INVOICES_CTE.replace("raw_810_invoices", "latest_i")},
+totals AS (SELECT po_number, line_number, upc_gtin, ship_to_duns, po_date, ordered_qty,
+  coalesce((SELECT sum(shipped_qty) FROM stg_s s WHERE {_SAME_LINE.format("s")}), 0) AS shipped,
+  coalesce((SELECT sum(shipped_qty) FROM stg_s s WHERE {_SAME_LINE.format("s")} AND actual_delivery_date IS NOT NULL), 0) AS delivered,
+  coalesce((SELECT sum(invoiced_qty) FROM stg_i i WHERE {_SAME_LINE.format("i")}), 0) AS invoiced,
+  coalesce((SELECT sum(invoiced_line_amount) FROM stg_i i WHERE {_SAME_LINE.format("i")}), 0) AS amount
+  FROM stg_o o)
+SELECT po_number, line_number, upc_gtin, ship_to_duns, po_date, ordered_qty, CAST(shipped AS BIGINT) AS shipped_qty,
+  CAST(delivered AS BIGINT) AS delivered_qty, CAST(invoiced AS BIGINT) AS invoiced_qty, amount AS invoiced_amount,
+  CAST(ordered_qty - shipped AS BIGINT) AS unshipped_qty, CAST(shipped - invoiced AS BIGINT) AS unbilled_qty
+FROM totals"""
+
+ARCHIVE_DOCUMENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{code}' AS doc_type, CAST(_loaded_at AS DATE) AS load_date, count(DISTINCT _file_id) AS files, "
+    f"count(*) AS archived_rows, 0 AS differing_rows FROM {t} GROUP BY 2" for t, code in _DOCS)
+
+FEED_OUTAGES_SQL = """
+WITH landed AS (SELECT DISTINCT doc_type, date_trunc('hour', CAST(landed_at AS TIMESTAMP)) AS h FROM landed_files),
+watched AS (SELECT doc_type, unnest(generate_series(min(h), (SELECT max(h) FROM landed), INTERVAL 1 HOUR)) AS h
+            FROM landed GROUP BY doc_type),
+silent AS (SELECT *, h - row_number() OVER (PARTITION BY doc_type ORDER BY h) * INTERVAL 1 HOUR AS run
+           FROM (SELECT * FROM watched EXCEPT SELECT * FROM landed))
+SELECT doc_type, min(h) AS silent_from, max(h) + INTERVAL 1 HOUR AS silent_until, count(*) AS silent_hours
+FROM silent GROUP BY doc_type, run"""
+
+_LOOSE = f"""lower({_trim('po_number')}) AS po, ltrim(lower({_trim('line_number')}), '0') AS line,
+  ltrim(lower({_trim('upc_gtin')}), '0') AS gtin"""
+
+UNMATCHED_LINE_REASONS_SQL = f"""
+WITH lines AS (
+  SELECT '856' AS doc_type, bol_shipment_number AS document_number, po_number, line_number, upc_gtin FROM raw_856_asn
+  UNION ALL SELECT '810', invoice_number, po_number, line_number, upc_gtin FROM raw_810_invoices),
+unmatched AS (
+  SELECT *, count(*) AS n_rows, {_LOOSE} FROM lines n WHERE NOT EXISTS (SELECT 1 FROM raw_850_purchase_orders o
+    WHERE o.po_number = n.po_number AND o.line_number = n.line_number AND o.upc_gtin = n.upc_gtin) GROUP BY ALL),
+known AS (SELECT DISTINCT {_LOOSE} FROM raw_850_purchase_orders)
+SELECT doc_type, document_number, po_number, line_number, upc_gtin,
+  CASE WHEN po_number IS NULL OR line_number IS NULL OR upc_gtin IS NULL THEN 'missing_key'
+       WHEN EXISTS (SELECT 1 FROM known k WHERE k.po = u.po AND k.line = u.line AND k.gtin = u.gtin) THEN 'spelling'
+       WHEN EXISTS (SELECT 1 FROM known k WHERE k.po = u.po AND k.line = u.line) THEN 'gtin_mismatch'
+       WHEN EXISTS (SELECT 1 FROM known k WHERE k.po = u.po AND k.gtin = u.gtin) THEN 'line_mismatch'
+       WHEN EXISTS (SELECT 1 FROM known k WHERE k.po = u.po) THEN 'not_on_order'
+       ELSE 'unknown_order' END AS reason, n_rows
+FROM unmatched u"""

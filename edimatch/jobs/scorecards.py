@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edimatch.functions import geo
+from edimatch import schemas
+from edimatch.functions import geo, parsing
 from edimatch.functions.text import trim_unicode
 from edimatch.jobs import documents
 from edimatch.plans import kpis, staging
@@ -24,6 +27,8 @@ DISTINCT_RSD = 0.01
 EXACT_DISTINCT_BELOW = 200
 # First and last week (its Monday) of the backlog report; orders from before still count while open.
 BACKLOG_WEEKS = ("2024-01-01", "2026-02-23")
+# Bands of product value per power of ten, each 2.3% wide.
+VALUE_BANDS = 100
 
 
 def ship_to_otif_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +256,72 @@ def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
                           (age.cast("double") / F.col("qty").cast("double")).alias("mean_age_days"))
 
 
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by ordered value: class A brings the first 80% of it, B the next 15%, C the rest.
+
+    Products are ranked within narrow bands of value, and what lies above a band is added from
+    the bands' totals. There are at most a few thousand bands, so no task orders all products.
+    """
+    orders = staging.stage_orders(documents.latest_lines(
+        tables.read_orders(spark, tables_dir), schemas.ORDERS, documents.VERSION_KEYS[schemas.ORDERS]))
+    products = orders.filter("upc_gtin IS NOT NULL").groupBy("upc_gtin").agg(
+        F.sum(staging.exact_line_amount(F.col("ordered_qty"), F.col("unit_price"))).cast("decimal(38,9)").alias("ordered_value")) \
+        .filter("ordered_value > 0").withColumn("band", F.floor(F.log10(F.col("ordered_value").cast("double")) * VALUE_BANDS))
+    above = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = products.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("ordered_value").alias("value")).select(
+        "band", F.sum("n").over(above).alias("n_above"), F.sum("value").over(above).alias("value_above"),
+        F.sum("value").over(Window.partitionBy()).alias("total")).fillna(0, ["n_above", "value_above"])
+    within = Window.partitionBy("band").orderBy(F.desc("ordered_value"), "upc_gtin")
+    ranked = products.withColumn("n", F.row_number().over(within)) \
+        .withColumn("value", F.sum("ordered_value").over(within.rowsBetween(Window.unboundedPreceding, 0))).join(bands, "band")
+    through = (F.col("value_above") + F.col("value")).cast("decimal(38,9)")
+    higher = (through - F.col("ordered_value")).cast("decimal(38,9)")
+    return ranked.select(
+        "upc_gtin", "ordered_value", (F.col("n_above") + F.col("n")).alias("value_rank"),
+        (through.cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+        F.when(_share_below(higher, F.col("total"), 80), "A").when(_share_below(higher, F.col("total"), 95), "B")
+        .otherwise("C").alias("abc_class"))
+
+
+def _share_below(part: Column, total: Column, percent: int) -> Column:
+    """Whether part / total is below a percentage: exact, but for amounts of 10^26 and more."""
+    exact = lambda amount: amount.try_cast("decimal(35,9)")
+    twentieths = lambda n: F.lit(n).cast("decimal(2,0)")
+    return F.coalesce(exact(part) * twentieths(20) < exact(total) * twentieths(percent // 5),
+                      part.cast("double") / total.cast("double") < percent / 100)
+
+
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The perfect-order rate of each order month as first reported and as known now.
+
+    A month is reported when the month after it has ended. Only orders with lines loaded later
+    than that are matched a second time, from what was there by then; the others haven't changed.
+    """
+    raw = tables.read_raw_documents(spark, tables_dir)
+    loads = reduce(DataFrame.unionByName, [df.select(
+        "po_number", (parsing.parse_date("po_date") if t == schemas.ORDERS else F.lit(None).cast("date")).alias("po_date"), "_loaded_at")
+        for t, df in raw.items()])
+    closes = F.timestamp_seconds(F.unix_date(F.add_months("order_month", 2)).cast("long") * 86400)
+    orders = loads.filter("po_number IS NOT NULL").groupBy("po_number").agg(
+        F.trunc(F.min("po_date"), "month").alias("order_month"), F.max("_loaded_at").alias("last_loaded_at")) \
+        .filter("order_month IS NOT NULL").withColumn("closes_at", closes).withColumn("restated", F.col("last_loaded_at") >= F.col("closes_at"))
+    late = orders.filter("restated").select("po_number", "closes_at")
+    by_then = {t: df.join(late, "po_number").filter("_loaded_at < closes_at").select(df.columns) for t, df in raw.items()}
+    current, reported = (
+        Reconciliation(lines[schemas.ORDERS], lines[schemas.SHIP_NOTICES], lines[schemas.INVOICES]).perfect_orders
+        .select("po_number", F.coalesce(F.col("is_perfect_order").cast("string"), F.lit("unknown")).alias(name))
+        for lines, name in ((raw, "current"), (by_then, "by_then")))
+    both = orders.join(current, "po_number", "left").join(reported, "po_number", "left") \
+        .withColumn("reported", F.when(F.col("restated"), F.col("by_then")).otherwise(F.col("current")))
+    months = both.groupBy("order_month").agg(
+        *[f for name in ("reported", "current") for f in (
+            F.count(name).alias(f"{name}_orders"), F.count_if(F.col(name) == "true").alias(f"{name}_perfect"))],
+        F.count_if(~F.col("reported").eqNullSafe(F.col("current"))).alias("changed_orders"))
+    rate = lambda name: kpis.share(F.col(f"{name}_perfect"), F.col(f"{name}_orders")).alias(f"{name}_rate")
+    return months.select("order_month", "reported_orders", "reported_perfect", rate("reported"),
+                         "current_orders", "current_perfect", rate("current"), "changed_orders")
+
+
 def supplier_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice unit prices against catalog list prices, per supplier and invoice month.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from edimatch.jobs.documents_sql import LATEST_ASN_LINES_SQL, LATEST_PO_LINES_SQL
-from edimatch.jobs.reconciliation_sql import RECONCILIATION_CTES, STAGED_ORDERS_CTE, STAGED_SHIP_NOTICES_CTE, _trim
+from edimatch.jobs.reconciliation_sql import (PERFECT_ORDERS_SQL, RECONCILIATION_CTES, STAGED_ORDERS_CTE,
+                                              STAGED_SHIP_NOTICES_CTE, _date, _trim)
 
 SHIP_TO_OTIF_MONTHLY_SQL = RECONCILIATION_CTES + """,
 g AS (SELECT ship_to_duns, CAST(date_trunc('month', po_date) AS DATE) AS order_month, po_number, is_otif
@@ -104,3 +105,37 @@ q AS (SELECT o.id, o.ship_to_duns, w.week_start, o.po_date, greatest(0, any_valu
 SELECT ship_to_duns, week_start, count(*) AS open_lines, CAST(sum(qty) AS BIGINT) AS open_qty,
   CAST(sum(qty * (week_start + 6 - po_date)) AS DOUBLE) / CAST(sum(qty) AS DOUBLE) AS mean_age_days
 FROM q WHERE qty > 0 GROUP BY ALL"""
+
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH latest_o AS ({LATEST_PO_LINES_SQL}),
+{STAGED_ORDERS_CTE.replace("raw_850_purchase_orders", "latest_o")},
+p AS (SELECT upc_gtin, CAST(sum(ordered_qty * unit_price) AS DECIMAL(38,9)) AS ordered_value FROM stg_o
+      WHERE upc_gtin IS NOT NULL GROUP BY 1 HAVING sum(ordered_qty * unit_price) > 0),
+r AS (SELECT *, row_number() OVER best AS value_rank, sum(ordered_value) OVER best AS through, sum(ordered_value) OVER () AS total
+      FROM p WINDOW best AS (ORDER BY ordered_value DESC, upc_gtin))
+SELECT upc_gtin, ordered_value, value_rank, CAST(through AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+  CASE WHEN (through - ordered_value) * 5 < total * 4 THEN 'A' WHEN (through - ordered_value) * 20 < total * 19 THEN 'B'
+       ELSE 'C' END AS abc_class
+FROM r"""
+
+
+def _before_close(table: str) -> str:
+    return f"""timely_{table[4:]} AS (SELECT t.* FROM {table} t JOIN m ON m.po_number = t.po_number
+  WHERE CAST(t._loaded_at AS TIMESTAMP) < m.order_month + INTERVAL 2 MONTH)"""
+
+
+KPI_RESTATEMENTS_SQL = f"""
+WITH m AS (SELECT po_number, CAST(date_trunc('month', min({_date('po_date')})) AS DATE) AS order_month
+           FROM raw_850_purchase_orders WHERE po_number IS NOT NULL GROUP BY 1 HAVING order_month IS NOT NULL),
+{_before_close("raw_850_purchase_orders")}, {_before_close("raw_856_asn")}, {_before_close("raw_810_invoices")},
+now AS (SELECT po_number, is_perfect_order AS flag, true AS found FROM ({PERFECT_ORDERS_SQL})),
+reported AS (SELECT po_number, is_perfect_order AS flag, true AS found FROM ({PERFECT_ORDERS_SQL.replace("raw_8", "timely_8")})),
+c AS (SELECT order_month, count(r.found) AS reported_orders, count(*) FILTER (WHERE r.flag) AS reported_perfect,
+        count(n.found) AS current_orders, count(*) FILTER (WHERE n.flag) AS current_perfect,
+        count(*) FILTER (WHERE r.flag IS DISTINCT FROM n.flag OR r.found IS DISTINCT FROM n.found) AS changed_orders
+      FROM m LEFT JOIN reported r ON r.po_number = m.po_number LEFT JOIN now n ON n.po_number = m.po_number GROUP BY 1)
+SELECT order_month, reported_orders, reported_perfect,
+  CASE WHEN reported_orders > 0 THEN reported_perfect / reported_orders END AS reported_rate, current_orders, current_perfect,
+  CASE WHEN current_orders > 0 THEN current_perfect / current_orders END AS current_rate, changed_orders
+FROM c"""

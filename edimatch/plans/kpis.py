@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edimatch.plans.matching import MONEY_2
+from edimatch.operators.joins import plain_left_join
+from edimatch.plans.matching import LINE_KEY, MONEY_2
 
 
 def pct_2(numerator: Column, denominator: Column) -> Column:
@@ -56,6 +57,29 @@ def order_fulfilment(otif: DataFrame) -> DataFrame:
     )
 
 
+def order_line_ledger(orders: DataFrame, ship_notices: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each order line with all that was shipped, delivered and billed for it, and what is still open.
+
+    Notices and invoices are summed per line before they are joined, so split shipments
+    and part invoices add up and no line is repeated. A total that doesn't fit a long is NULL.
+    """
+    exact = lambda quantity: F.sum(quantity.cast("decimal(19,0)"))
+    shipped = ship_notices.groupBy(*LINE_KEY).agg(
+        exact(F.col("shipped_qty")).alias("shipped"),
+        exact(F.when(F.col("actual_delivery_date").isNotNull(), F.col("shipped_qty"))).alias("delivered"))
+    invoiced = invoices.groupBy(*LINE_KEY).agg(
+        exact(F.col("invoiced_qty")).alias("invoiced"), F.sum("invoiced_line_amount").alias("amount"))
+    lines = plain_left_join(plain_left_join(orders, shipped, LINE_KEY), invoiced, LINE_KEY) \
+        .fillna(0, ["shipped", "delivered", "invoiced", "amount"])
+    whole = lambda total, name: total.try_cast("long").alias(name)
+    return lines.select(
+        *LINE_KEY, "ship_to_duns", "po_date", "ordered_qty", whole(F.col("shipped"), "shipped_qty"),
+        whole(F.col("delivered"), "delivered_qty"), whole(F.col("invoiced"), "invoiced_qty"),
+        F.col("amount").cast("decimal(38,9)").alias("invoiced_amount"),
+        whole(F.col("ordered_qty") - F.col("shipped"), "unshipped_qty"),
+        whole(F.col("shipped") - F.col("invoiced"), "unbilled_qty"))
+
+
 def order_billing(three_way: DataFrame) -> DataFrame:
     """One billing summary per order-side ``po_number``; unmatched invoices form the NULL group."""
     return three_way.groupBy("po_number").agg(

@@ -28,7 +28,7 @@ def fill_fraction(shipped: Column, ordered: Column) -> Column:
 
 
 def match_shipments(orders: DataFrame, ship_notices: DataFrame) -> DataFrame:
-    """Every staged order line with each ship-notice line for it (M1).
+    """Every staged order line with each ship-notice line for it.
 
     ``fill_rate_pct`` is a fraction here; ``is_otif`` requires a fill of exactly
     1.0 and on-time shipping and delivery, so over-shipment is not OTIF.
@@ -64,7 +64,7 @@ def price_gap_flag(variance: Column) -> Column:
 
 
 def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
-    """Two-way match: every staged invoice line with each order line for it (M2).
+    """Two-way match: every staged invoice line with each order line for it.
 
     ``po_number`` and ``po_date`` come from the order side, so an invoice line
     without a matching order line has a NULL order number and NULL flags.
@@ -96,7 +96,7 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def otif_lines(shipment_match: DataFrame) -> DataFrame:
-    """Line-level OTIF scorecard (M3): fill as a percentage, lateness in days."""
+    """Line-level OTIF scorecard: fill as a percentage, lateness in days."""
     pct = F.round(F.col("fill_rate_pct") * F.lit(100.0), 2)
     return shipment_match.select(
         "po_number", "line_number", "upc_gtin", "product_desc", "ship_to_duns", "ship_to_name",
@@ -123,7 +123,7 @@ def money_impact(variance: Column, qty: Column) -> Column:
 
 
 def three_way_match(invoice_match: DataFrame, ship_notices: DataFrame) -> DataFrame:
-    """Invoice-discrepancy mart (M4): invoice vs order price and vs shipped quantity.
+    """Invoice-discrepancy mart: invoice vs order price and vs shipped quantity.
 
     Keeps the two-way price verdict; the quantity verdict is recomputed against
     each matching ship-notice line (on the order-side ``po_number``).

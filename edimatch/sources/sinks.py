@@ -45,11 +45,16 @@ def read_current(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Path for a new version of the table in ``folder``."""
+    earlier = _versions(spark, folder)
+    return f"{folder}/v{int(earlier[-1][1:]) + 1 if earlier else 1:09d}"
+
+
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the new current version of the table in ``folder`` and return it as stored."""
     spark = df.sparkSession
-    earlier = _versions(spark, folder)
-    path = f"{folder}/v{int(earlier[-1][1:]) + 1 if earlier else 1:09d}"
+    path = next_version(spark, folder)
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
