@@ -363,7 +363,7 @@ def archive_documents(spark: SparkSession, tables_dir: str, out_dir: str | None
         source = rows.select(*columns, "_file_id", "_loaded_at", _utc_day("_loaded_at").alias("load_date"))
         content = F.array(*columns, F.col("_file_id").cast("string"), F.unix_micros("_loaded_at").cast("string"))
         sides = [side.select("load_date", F.sha2(F.to_json(content), 256).alias("row"), "_file_id", F.lit(copied).alias("copied"))
-                 for side, copied in ((source, 0), (archive.archive(source, f"{folder}/{code}", "load_date"), 1))]
+                 for side, copied in ((source, 0), (archive.archive(source, f"{folder}/{code}", "load_date", ["_file_id", "line_number"]), 1))]
         compared = sides[0].unionByName(sides[1]).groupBy("load_date", "row").agg(
             F.sum("copied").alias("copies"), F.count(F.lit(1)).alias("both"), F.max("_file_id").alias("file"))
         parts.append(compared.groupBy("load_date").agg(

@@ -8,6 +8,7 @@ and a large file is read by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,16 @@ def _from_text(column: str, dtype: str) -> Column:
     return F.when(written != NULL_TEXT, value).cast(dtype).alias(column)
 
 
-def archive(df: DataFrame, folder: str, by: str) -> DataFrame:
+def archive(df: DataFrame, folder: str, by: str, then: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new version of the archive in ``folder``, one sub-folder per value of ``by``.
 
-    Returns the rows as read back from the files. ``by`` must not be text.
+    Returns the rows as read back from the files. ``by`` must not be text. Each task writes a
+    range of ``by`` and ``then``, so there are few files and a large value of ``by`` is shared out.
     """
     types = {name: dtype for name, dtype in df.dtypes if name != by}
     path = sinks.next_version(df.sparkSession, folder)
-    (df.select(*[_to_text(c, t) for c, t in types.items()], by).hint("rebalance", by)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, by, *then).select(*[_to_text(c, t) for c, t in types.items()], by)
      .write.partitionBy(by).options(**CSV, quoteAll=True, emptyValue="", ignoreLeadingWhiteSpace=False,
                                     ignoreTrailingWhiteSpace=False).csv(path))
     layout = ", ".join([f"`{c}` string" for c in types] + [f"`{by}` {dict(df.dtypes)[by]}"])
