@@ -3,19 +3,11 @@
 A passage counts as found where a document holds a run of words whose edit
 distance to the whole benchmark item is at most a fifth of the item's words.
 
-Edit distance can't be looked up, Hamming distance can. A random walk reads a
-window of words and writes a longer sequence: at each step it writes the word it
-stands on and then stays or moves on, as a coin drawn for that step and that word
-tells. After an insertion or deletion two such walks soon fall into step again, so
-texts a few edits apart give sequences a few positions apart (the CGK embedding).
-Sampling a few positions of the sequence gives a key that such texts often share.
-Several walks and samples per window size make it very likely that at least one
-key is shared, and each meeting is then verified by the exact edit distance.
-
-Window sizes are the powers of two up to the size of the items. Document windows
-begin at every few words only; the items are keyed from as many different words
-on instead, so no alignment is missed. Some samples stay in the part of the walk
-that can't leave an item, so exact copies are always found.
+An item that may have k edits is cut into k + 1 pieces. Each edit harms one piece at
+most, so every such run holds at least one piece unharmed. The pieces are two to five
+words long (shorter only in items of up to four words, which allow no edit) and are
+looked up at every word of the documents. Each place they lead to is then verified
+by the exact edit distance, so no passage within the limit is missed.
 
 The benchmark is the stated query set: it is taken in blocks of bounded size, and
 each block is compared with all documents where they lie, without a shuffle.
@@ -25,7 +17,6 @@ Missing and wordless texts contain nothing, and wordless items are nowhere found
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,92 +27,50 @@ from edimatch.llm.bytes_hash import Words, mixed, small_slices
 from edimatch.llm.tables import DOCUMENTS, read_table, stored
 
 MAX_EDIT_SHARE = 0.2
-WALKS = 5
-SAMPLES = 4
-SAMPLED_WORDS = 5
-LONGEST_WINDOW = 32
 BLOCK_BYTES = 4 << 20
 BLOCK_ITEMS = 5000
 _TABLE_BITS = 20
 
 
-@dataclass(frozen=True)
-class Window:
-    """One window size: how far apart document windows begin, and the steps sampled from each walk."""
-    words: int
+def most_edits(words: int) -> int:
+    return int(words * MAX_EDIT_SHARE)
 
-    @property
-    def stride(self) -> int:
-        return max(1, self.words // 4)
 
-    @property
-    def steps(self) -> int:
-        return self.words
-
-    def samples(self, walk: int) -> list[np.ndarray]:
-        """Half within the steps that can't leave an item of this size, half over the whole walk."""
-        rng = np.random.default_rng([self.words, walk])
-        safe = self.words - self.stride + 1
-        spans = [safe if i % 2 == 0 else self.steps for i in range(SAMPLES)]
-        return [np.sort(rng.choice(n, min(SAMPLED_WORDS, n), replace=False)) for n in spans]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, window: Window) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each walk and sample: a key for each start, and the furthest word it has read.
-
-    ``words`` must go on for ``window.steps`` entries after the last start.
-    """
-    for walk in range(WALKS):
-        coins = mixed(words + np.uint64(walk + 1)).view(np.int64)
-        samples = window.samples(walk)
-        keys = [np.full(len(starts), window.words * 64 + walk * 8 + i, np.uint64) for i in range(len(samples))]
-        reach = [starts] * len(samples)
-        at, coin = starts.copy(), np.empty(len(starts), np.int64)
-        for step in range(max(s[-1] for s in samples) + 1):
-            if using := [i for i, sample in enumerate(samples) if step in sample]:
-                here, place = words[at], at.copy()
-                for i in using:
-                    keys[i] = (keys[i] ^ here) * np.uint64(0x9FB21C651E98DF25)
-                    reach[i] = place
-            np.take(coins, at, out=coin, mode="clip")
-            np.right_shift(coin, step, out=coin)
-            np.bitwise_and(coin, 1, out=coin)
-            at += coin
-        yield from zip(map(mixed, keys), reach)
+def run_keys(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to ``longest``: a key for every run of that many words."""
+    keys = np.zeros(len(words), np.uint64)
+    for length in range(1, min(longest, len(words)) + 1):
+        keys = (keys[:len(words) - length + 1] ^ words[length - 1:]) * np.uint64(0x9FB21C651E98DF25)
+        yield mixed(keys)
 
 
 class Passages:
-    """Benchmark items of one block with the keys to find them by."""
+    """Benchmark items of one block with the keys of their pieces."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         found = Words(pa.array(texts, pa.string()))
         self.ids = ids
         self.words = [found.hashes[a:b] for a, b in zip(found.first, found.first[1:])]
         self.distinct = [set(words.tolist()) for words in self.words]
-        per_window: dict[int, list[tuple[int, int]]] = {}
+        per_length: dict[int, list[tuple[int, int]]] = {}
         for i, words in enumerate(self.words):
             if n := len(words):
-                size = min(LONGEST_WINDOW, 1 << (n.bit_length() - 1))
-                # A long item is keyed all along: any unharmed part leads to it.
-                for piece in range(0, n - size + 1, size):
-                    per_window.setdefault(size, []).extend((i, piece + o) for o in range(Window(size).stride))
-        self.windows = {Window(size): self._keys(Window(size), anchors) for size, anchors in sorted(per_window.items())}
-
-    def _keys(self, window: Window, anchors: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
-        pad = np.zeros(window.steps + 1, np.uint64)
-        rows = [np.concatenate([self.words[i][o:o + window.steps], pad])[:window.steps + 1] for i, o in anchors]
-        length = np.array([len(self.words[i]) - o for i, o in anchors])
-        begin = np.arange(len(anchors)) * (window.steps + 1)
-        text, keys, owners = np.concatenate([*rows, pad]), [], []
-        for key, reach in walk_keys(text, begin, window):
-            inside = np.flatnonzero(reach - begin < length)
-            keys.append(key[inside])
-            owners.append(inside)
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
+                pieces = most_edits(n) + 1
+                cuts = [n * piece // pieces for piece in range(pieces + 1)]
+                for start, end in zip(cuts, cuts[1:]):
+                    per_length.setdefault(end - start, []).append((i, start))
+        self.longest = max(per_length, default=0)
+        all_keys = list(run_keys(found.hashes, self.longest))
+        self.pieces = {length: self._table(all_keys[length - 1], found.first, np.array(places))
+                       for length, places in sorted(per_length.items())}
+
+    @staticmethod
+    def _table(keys: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys = keys[first[places[:, 0]] + places[:, 1]]
         order = np.argsort(keys, kind="stable")
         table = np.zeros(1 << _TABLE_BITS, bool)
         table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-        return table, keys[order], owners[order], np.array(anchors)
+        return table, keys[order], places[order]
 
 
 def nearest_run(item: list[int], text: list[int], most: int) -> tuple[int, int, int] | None:
@@ -142,41 +91,56 @@ def nearest_run(item: list[int], text: list[int], most: int) -> tuple[int, int,
     return (distance, start, end) if distance <= most else None
 
 
-def _meetings(words: Words, passages: Passages) -> Iterator[tuple[int, int, int]]:
-    """(text, item, first word) for every place where a document window and an item share a key."""
-    padded = np.concatenate([words.hashes, np.zeros(4 * LONGEST_WINDOW, np.uint64)])
+def _meetings(words: Words, passages: Passages) -> dict[tuple[int, int], set[int]]:
+    """{(text, item): first words} of every place where the item would lie by one of its pieces."""
     text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    in_text = np.arange(len(words.hashes)) - words.first[text_of]
-    for window, (table, keys, owners, anchors) in passages.windows.items():
-        starts = np.flatnonzero(in_text % window.stride == 0)
-        for found, _ in walk_keys(padded, starts, window):
-            hit = np.flatnonzero(table[found >> np.uint64(64 - _TABLE_BITS)])
-            low, high = np.searchsorted(keys, found[hit], "left"), np.searchsorted(keys, found[hit], "right")
-            for at, a, b in zip(starts[hit[high > low]].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                for item, offset in anchors[owners[a:b]].tolist():
-                    yield int(text_of[at]), item, at - offset
+    places: dict[tuple[int, int], set[int]] = {}
+    for length, found in enumerate(run_keys(words.hashes, passages.longest), 1):
+        if length not in passages.pieces:
+            continue
+        table, keys, pieces = passages.pieces[length]
+        hit = np.flatnonzero(table[found >> np.uint64(64 - _TABLE_BITS)])
+        hit = hit[text_of[hit] == text_of[hit + length - 1]]
+        low, high = np.searchsorted(keys, found[hit], "left"), np.searchsorted(keys, found[hit], "right")
+        met = high > low
+        for at, a, b in zip(hit[met].tolist(), low[met].tolist(), high[met].tolist()):
+            for item, offset in pieces[a:b].tolist():
+                places.setdefault((int(text_of[at]), item), set()).add(at - offset)
+    return places
+
+
+def _stretches(starts: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """(lowest, highest) of each group of sorted ``starts`` that lie up to ``most`` words apart."""
+    low = last = starts[0]
+    for start in starts[1:]:
+        if start - last > most:
+            yield low, last
+            low = start
+        last = start
+    yield low, last
 
 
 def find_passages(texts: pa.Array, passages: Passages) -> dict[tuple[int, int], tuple[int, int, int]]:
     """{(text, item): (distance, start, end)} with the closest run of each found item, in words."""
     words = Words(texts)
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for text, item, start in sorted(set(_meetings(words, passages))):
-        if best.get((text, item), (1,))[0] == 0:
-            continue
+    for (text, item), places in sorted(_meetings(words, passages).items()):
         wanted, first, last = passages.words[item], int(words.first[text]), int(words.first[text + 1])
-        most = int(len(wanted) * MAX_EDIT_SHARE)
-        if first <= start and start + len(wanted) <= last and np.array_equal(words.hashes[start:start + len(wanted)], wanted):
-            best[text, item] = (0, start - first, start - first + len(wanted))
-            continue
-        low, high = max(first, start - most), min(last, start + len(wanted) + most)
-        near = words.hashes[low:high].tolist()
-        # Each edit takes at most one distinct word away.
-        if not most or len(passages.distinct[item].intersection(near)) < len(passages.distinct[item]) - most:
+        most, starts = most_edits(len(wanted)), sorted(places)
+        exact = next((s for s in starts if first <= s <= last - len(wanted)
+                      and np.array_equal(words.hashes[s:s + len(wanted)], wanted)), None)
+        if exact is not None:
+            best[text, item] = (0, exact - first, exact - first + len(wanted))
             continue
-        if run := nearest_run(wanted.tolist(), near, most):
-            found = (run[0], run[1] + low - first, run[2] + low - first)
-            best[text, item] = min(best.get((text, item), found), found)
+        for lowest, highest in _stretches(starts, most) if most else ():
+            low, high = max(first, lowest - most), min(last, highest + len(wanted) + most)
+            near = words.hashes[low:high].tolist()
+            # Each edit takes at most one distinct word away.
+            if len(passages.distinct[item].intersection(near)) < len(passages.distinct[item]) - most:
+                continue
+            if run := nearest_run(wanted.tolist(), near, most):
+                found = (run[0], run[1] + low - first, run[2] + low - first)
+                best[text, item] = min(best.get((text, item), found), found)
     return best
 
 

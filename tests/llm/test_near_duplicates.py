@@ -104,6 +104,24 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_not():
     assert all(len(items[i].split()) < 4 for _, i in found)
 
 
+@pytest.mark.parametrize("part", ["start", "middle", "end", "all"])
+@pytest.mark.parametrize("kind", ["replaced", "left out", "added"])
+def test_every_passage_within_the_limit_is_found_wherever_its_edits_are(part, kind):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    items = [rng.choices(vocabulary, k=n) for n in range(1, 140)]
+    passages = decontamination.Passages(list(range(len(items))), [" ".join(i) for i in items])
+    texts = []
+    for item in items:
+        n, edits = len(item), len(item) // 5
+        first = {"start": 0, "middle": (n - edits) // 2, "end": n - edits}.get(part)
+        harmed = set(rng.sample(range(n), edits) if part == "all" else range(first, first + edits))
+        changed = [{"replaced": "new", "left out": "", "added": f"new {w}"}[kind] if i in harmed else w for i, w in enumerate(item)]
+        texts.append(" ".join([*rng.choices(vocabulary, k=rng.randrange(40)), *changed, *rng.choices(vocabulary, k=40)]))
+    found = decontamination.find_passages(pa.array(texts), passages)
+    assert [i for i in range(len(items)) if (i, i) not in found] == []
+
+
 def test_nearest_run_equals_full_search():
     rng = random.Random(2)
 
