@@ -9,7 +9,10 @@ a Python step per word.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,26 +70,26 @@ class RunningHash:
         return mixed((self._sums[size:] - self._sums[:-size]) * self._back[:len(self._sums) - size])
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, ...]:
+def word_ranges(inside: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
     """(starts, ends, first): byte ranges of all words, and the index of each text's first word.
 
-    ``is_word`` tells for each byte value whether it belongs to a word; a text's end
-    also ends a word. ``first`` has one entry more than there are texts.
+    ``inside`` tells for each byte whether it belongs to a word; a word also ends
+    before each of the bytes at ``breaks``, and where its text ends. ``first`` has
+    one entry more than there are texts.
     """
-    inside = is_word[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    begins[edges] = inside[edges]
-    stops[edges - 1] = inside[edges - 1]
+    for edges in (offsets[1:-1], breaks):
+        edges = edges[(edges > 0) & (edges < len(inside))]
+        begins[edges] = inside[edges]
+        stops[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(begins)
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
-#: Letters, digits and all bytes of characters beyond ASCII.
+#: ASCII letters and digits, and all bytes of characters beyond ASCII.
 ALPHANUMERIC = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 #: Everything but ASCII white space.
 NOT_SPACE = np.array([b not in b" \t\n\r\x0b\x0c" for b in range(256)])
@@ -96,6 +99,56 @@ def ascii_lower(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+_SEPARATOR, _LETTER, _ALONE, _JOINED = range(4)
+#: Blocks of scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Balinese, Javanese,
+#: Chinese, Japanese, Yi, Tangut and Nushu.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+             (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x16FE0, 0x18DFF),
+             (0x1AFF0, 0x1B2FF), (0x20000, 0x3FFFF))
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point: separator, part of a word, a word of its own, or a mark that joins the character before it."""
+    groups = "".join(unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1)).encode()
+    group = np.frombuffer(groups, np.uint8)
+    kinds = np.where(np.isin(group, list(b"PZ")), _SEPARATOR, _LETTER).astype(np.uint8)
+    # Control characters, and marks that only say where lines break or which way text runs.
+    for first, last in ((0x80, 0x9F), (0x200B, 0x200B), (0x200E, 0x200F), (0x202A, 0x202E), (0x2060, 0x2069), (0xFEFF, 0xFEFF)):
+        kinds[first:last + 1] = _SEPARATOR
+    for first, last in _UNSPACED:
+        own = kinds[first:last + 1]
+        own[own == _LETTER] = _ALONE
+        own[group[first:last + 1] == ord("M")] = _JOINED
+    return kinds
+
+
+def word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 text belong to words, and before which bytes a word ends within them.
+
+    Punctuation and spaces of all scripts separate words. Where a script puts no
+    spaces between words, each character counts as one, with its marks.
+    """
+    inside = ALPHANUMERIC[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if not len(leads):
+        return inside, leads
+    padded = np.concatenate([data, np.zeros(3, np.uint8)])
+    code, size = padded[leads].astype(np.int64), 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    code &= 0x7F >> size
+    for i in range(1, 4):
+        more = size > i
+        code[more] = code[more] << 6 | padded[leads[more] + i] & 0x3F
+    kinds = _character_kinds()[np.minimum(code, sys.maxunicode)]
+    apart = kinds == _SEPARATOR
+    for i in range(4):
+        inside[leads[apart & (size > i)] + i] = False
+    after = (leads + size)[kinds >= _ALONE]
+    breaks = np.concatenate([leads[kinds == _ALONE], after[~np.isin(after, leads[kinds == _JOINED])]])
+    return inside, breaks
+
+
 SLICE_BYTES = 1 << 19
 
 
@@ -118,11 +171,15 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SL
 class Words:
     """The words of a batch of texts, compared in lower case for ASCII letters.
 
+    ``is_word`` tells for each byte value whether it belongs to a word; without it
+    words are told by character, as in ``word_bytes``.
+
     ``hashes[first[i]:first[i + 1]]`` are those of text i; ``starts`` and ``ends``
     are byte offsets into the batch, ``offsets`` those of the texts.
     """
 
-    def __init__(self, texts: pa.Array, is_word: np.ndarray = ALPHANUMERIC):
+    def __init__(self, texts: pa.Array, is_word: np.ndarray | None = None):
         data, self.offsets = text_buffer(texts)
-        self.starts, self.ends, self.first = word_ranges(data, self.offsets, is_word)
+        inside, breaks = word_bytes(data) if is_word is None else (is_word[data], np.zeros(0, np.int64))
+        self.starts, self.ends, self.first = word_ranges(inside, self.offsets, breaks)
         self.hashes = RunningHash(ascii_lower(data)).ranges(self.starts, self.ends)

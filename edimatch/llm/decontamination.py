@@ -1,7 +1,9 @@
 """Find benchmark passages in training documents, word edits included.
 
 A passage counts as found where a document holds a run of words whose edit
-distance to the whole benchmark item is at most a fifth of the item's words.
+distance to the whole benchmark item is at most a fifth of the item's words. In
+scripts without spaces between words, such as Chinese or Thai, each character counts
+as a word.
 
 An item that may have k edits is cut into k + 1 pieces. Each edit harms one piece at
 most, so every such run holds at least one piece unharmed. The pieces are two to five

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from edimatch.llm import decontamination, language, simhash
+from edimatch.llm.bytes_hash import Words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _more string"
 
@@ -122,6 +123,27 @@ def test_every_passage_within_the_limit_is_found_wherever_its_edits_are(part, ki
     assert [i for i in range(len(items)) if (i, i) not in found] == []
 
 
+@pytest.mark.parametrize("item, text", [
+    ("北方的灯塔在哪个港口旁边", "他问道北方的灯塔在哪个港口旁边然后离开了"),
+    ("北方的灯塔,在哪个港口旁边?", "他问道：「北方的灯塔，在哪个港口旁边？」"),
+    ("ふるい灯台はどの港のきたにありますか", "それではふるい灯台はどの港のきたにありますかと聞いた"),
+    ("ประภาคารเก่าอยู่ที่ไหน", "เขาถามว่าประภาคารเก่าอยู่ที่ไหนแล้วก็ไป"),
+    ("où est le vieux phare", "Il dit «\u00a0où est le vieux\u202fphare\u00a0» – puis part"),
+    ("पुराना प्रकाशस्तंभ कहाँ है", "उसने पूछा पुराना प्रकाशस्तंभ कहाँ है।")])
+def test_passages_are_found_in_running_text_of_any_script(item, text):
+    found = decontamination.find_passages(pa.array(["no such thing", text]), decontamination.Passages([1], [item]))
+    assert {pair: run[0] for pair, run in found.items()} == {(1, 0): 0}
+
+
+def test_words_of_mixed_scripts():
+    texts = ["Añb-c 北方abc灯。", None, "ที่x", "か\u3099き", "é", "—", "\U00020000\U0001F600"]
+    words = Words(pa.array(texts))
+    data = "".join(t or "" for t in texts).encode()
+    cut = [data[a:b].decode() for a, b in zip(words.starts, words.ends)]
+    assert [cut[a:b] for a, b in zip(words.first, words.first[1:])] == [
+        ["Añb", "c", "北", "方", "abc", "灯"], [], ["ที่", "x"], ["か\u3099", "き"], ["é"], [], ["\U00020000", "\U0001F600"]]
+
+
 def test_nearest_run_equals_full_search():
     rng = random.Random(2)
 
