@@ -10,11 +10,14 @@ kept, short ones too. A page without a steep rise keeps its heaviest stretch.
 White space within a line becomes one space, character references are decoded, and
 lines are joined by line breaks in page order. A missing page, or one without text,
 gives an empty string. Markup that is cut off or badly nested is read as far as it goes.
+Elements whose end tag is left out end where HTML says: a paragraph at the next block,
+any element at the end of the one around it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -35,7 +38,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                     "samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-_ASIDE = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
+_ASIDE = frozenset("nav footer aside form button select dialog menu object audio video canvas".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu".split())
 #: Words in a class or id that mark such parts in pages built from plain containers.
 _MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup "
@@ -43,6 +46,55 @@ _MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo
                    "breadcrumbs pagination comment comments replies disqus related footer".split())
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _MARKED = frozenset("div section ul ol table p span header article".split())
+#: Elements that no tag within them reaches beyond, except those of table parts.
+_SCOPE = frozenset("applet caption marquee object table td th".split())
+_PARAGRAPH_SCOPE = _SCOPE | {"button"}
+_TABLE = frozenset(["table"])
+_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+#: Start tags that end an open paragraph.
+_END_PARAGRAPH = ("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+                  "h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp").split()
+#: For each start tag that ends elements whose own end tag may be left out: those elements, and what keeps them open.
+_ENDED_BY = {tag: [(("p",), _PARAGRAPH_SCOPE)] for tag in _END_PARAGRAPH}
+_ENDED_BY["li"].append((("li",), _SCOPE | {"ul", "ol", "menu"}))
+for _tag in ("dt", "dd"):
+    _ENDED_BY[_tag].append((("dt", "dd"), _SCOPE | {"dl"}))
+for _tag in ("td", "th"):
+    _ENDED_BY[_tag] = [(("td", "th"), _TABLE)]
+_ENDED_BY["tr"] = [(("tr", "caption"), _TABLE)]
+for _tag in ("thead", "tbody", "tfoot"):
+    _ENDED_BY[_tag] = [(("thead", "tbody", "tfoot", "caption"), _TABLE)]
+
+
+class _OpenElements:
+    """The elements open at one point of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self._places: dict[str, list[int]] = {}
+
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((places[-1] for tag in tags if (places := self._places.get(tag))), default=-1)
+
+    def _end(self, tags: Iterable[str], scope: Iterable[str]) -> None:
+        """End the innermost of ``tags`` with all it holds, unless an element of ``scope`` lies between."""
+        at = self._last(tags)
+        if at >= 0 and at >= self._last(scope):
+            while len(self.tags) > at:
+                self._places[self.tags.pop()].pop()
+
+    def before_start(self, tag: str) -> None:
+        """End what the start tag ends."""
+        for tags, scope in _ENDED_BY.get(tag, ()):
+            self._end(tags, scope)
+
+    def start(self, tag: str) -> None:
+        if tag not in _VOID and (tag not in _INLINE or tag in _MARKED):
+            self._places.setdefault(tag, []).append(len(self.tags))
+            self.tags.append(tag)
+
+    def end(self, tag: str) -> None:
+        self._end((tag,), _TABLE if tag in _TABLE_PARTS else _PARAGRAPH_SCOPE if tag == "p" else _SCOPE)
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -63,8 +115,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """
     lines: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
-    linked = article = links = depth = at = 0
-    skipped = ""
+    linked = article = links = at = 0
+    opened = _OpenElements()
+    skipped = None  # how many elements are open around the skipped one
 
     def end_line() -> None:
         nonlocal linked
@@ -74,7 +127,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         linked = 0
 
     for m in _MARKUP.finditer(html):
-        if not skipped and m.start() > at:
+        if skipped is None and m.start() > at:
             piece = unescape(html[at:m.start()])
             pieces.append(piece)
             linked += len(piece) if links else 0
@@ -82,14 +135,24 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if not m[3]:
             continue
         closing, tag = m[2], m[3].lower()
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-        elif not closing and tag not in _VOID and _is_aside(tag, m[4], article > 0):
+        if closing:
+            opened.end(tag)
+        else:
+            opened.before_start(tag)
+        around = len(opened.tags)
+        if not closing:
+            opened.start(tag)
+        if skipped is not None:
+            if around > skipped:
+                continue
+            by_own_tag = closing and around == skipped
+            skipped = None
+            if by_own_tag:
+                continue
+        if not closing and tag not in _VOID and _is_aside(tag, m[4], article > 0):
             end_line()
             lines.append(("", 0, article > 0))
-            skipped, depth = tag, 1
+            skipped = around
         elif tag == "br":
             pieces.append(" ")
         elif tag == "a":
@@ -99,7 +162,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             links = 0
             if tag in ("article", "main"):
                 article = max(0, article + (-1 if closing else 1))
-    if not skipped:
+    if skipped is None:
         pieces.append(unescape(html[at:]))
     end_line()
     return lines

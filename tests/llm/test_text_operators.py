@@ -35,6 +35,21 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>T</title><body><p>{0}<p>{0}",
+    "<head><title>T</title><p>{0}</p><p>{0}</p>",
+    "<head><title>T</title>{0}<p>{0}",
+    '<p class="ad">Buy now<p>{0}<p>{0}',
+    '<div><p class="share">Share <span>this</span></div><p>{0}</p><p>{0}</p>',
+    '<article><p>{0}<p class="ad">Buy <b>now</b><div>{0}</div></article>',
+    '<section><p class="ad">Buy now</section>{0}<p>{0}',
+    '<ul><li><span class="ad">Buy now<li>{0}<li>{0}</ul>',
+    '<table><tr><td><p class="ad">Buy now<td>{0}<tr><td>{0}</table>',
+    '<nav><div><p>Home</div><nav>More</nav><p>Menu</nav><p>{0}<p>{0}'])
+def test_end_tags_may_be_left_out(page):
+    assert html_text.main_text(page.format(LONG)) == f"{LONG}\n{LONG}"
+
+
 @given(st.lists(st.integers(1, 100), max_size=80))
 @settings(max_examples=60, deadline=None)
 def test_best_fit_fills_no_sequence_beyond_its_capacity(lengths):
