@@ -1,11 +1,15 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block element becomes one line. A line's weight
-is the length of its text outside links; menus, forms, adverts, notices, reader
-comments and everything outside the page's article (if it marks one) weigh nothing.
-Sums over a few neighbouring lines rise steeply where the article begins and fall
-to zero where it ends. All lines between such a surge and the following dive are
-kept, short ones too. A page without a steep rise keeps its heaviest stretch.
+Markup is stripped so that every block element becomes one line. Menus, forms,
+adverts, notices and reader comments are left out. If the page marks its article, all
+other lines of the article are its text.
+
+Otherwise the article is found by weight. A line's weight is the length of its text
+outside links. Sums over a few neighbouring lines rise steeply where the article begins
+and fall to zero where it ends. All lines between such a surge and the following dive are
+kept, short ones too. A page without a steep rise keeps its heaviest stretch. Elements
+marked as article that hold nothing but links count as such only if the page has no
+other text.
 
 White space within a line becomes one space, character references are decoded, and
 lines are joined by line breaks in page order. A missing page, or one without text,
@@ -170,8 +174,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 
 def main_text(html: str | None) -> str:
     lines = page_lines(html or "")
-    if any(inside and weight for _, weight, inside in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
+    if any(inside and weight for _, weight, inside in lines) or not any(weight for _, weight, _ in lines):
+        return "\n".join(text for text, _, inside in lines if inside and text)
     weights = [weight for _, weight, _ in lines] + [0] * WINDOW
     stretches, begin = [], None
     for i in range(len(lines) + 1):

@@ -35,6 +35,15 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_marked_article_is_kept_whole():
+    link, advert = '<p><a href="/s">{}</a></p>', '<div class="ad">Buy now</div>'
+    page = f"""<body><div>{LONG}</div><article>{link.format("Series")}<h1>Title</h1><p>{LONG}</p>{advert * 4}<p>Short end.</p>
+      {link.format("A source")}{link.format("Another")}{link.format("Third")}{link.format("Fourth")}<p>Ed.</p></article><p>{LONG}</p>"""
+    assert html_text.main_text(page) == f"Series\nTitle\n{LONG}\nShort end.\nA source\nAnother\nThird\nFourth\nEd."
+    assert html_text.main_text(f"<nav>Menu</nav><article>{link.format('Only a link')}</article>") == "Only a link"
+    assert LONG in html_text.main_text(f"<article>{link.format('Read on')}</article><div>{LONG}</div>")
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><meta charset=utf-8><title>T</title><body><p>{0}<p>{0}",
     "<head><title>T</title><p>{0}</p><p>{0}</p>",
