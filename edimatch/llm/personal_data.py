@@ -13,9 +13,9 @@ format but often stand in the same places. They are found by bootstrapping:
 3. Candidates after a confident pattern join the seeds, and the graph of patterns
    and identifiers is scored again. Patterns need several different seeds.
 
-After a fixed number of rounds, candidates after a confident pattern are reported as
-`other`. Spans found by format always stay. Positions are code points, the end is
-exclusive. Missing and empty texts have no spans.
+This repeats until no further pattern becomes confident. Candidates after a confident
+pattern are reported as `other`. Spans found by format always stay. Positions are code
+points, the end is exclusive. Missing and empty texts have no spans.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from edimatch.llm.bytes_hash import NOT_SPACE, Words, mixed, small_slices
 from edimatch.llm.tables import DOCUMENTS, read_table, stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
-ROUNDS = 3
 MIN_CONFIDENCE = 0.8
 MIN_SEEDS = 5
 _BITMAP_BITS = 22
@@ -170,12 +169,16 @@ def confident_patterns(docs: DataFrame, places: DataFrame) -> DataFrame | None:
     totals = stored(_pattern_totals(docs, usable), "pattern-totals").withColumn("ordinary", F.greatest(F.lit(0), F.col("total") - F.col("candidates")))
     edges = graph.join(totals.select("pattern", "ordinary"), "pattern")
     known = graph.filter("seed").select("value").distinct()
-    for _ in range(ROUNDS):
+    patterns = 0
+    while True:
         scored = edges.join(known, "value").groupBy("pattern").agg(
             F.count("*").alias("seeds"), (F.sum("times") / (F.sum("times") + F.first("ordinary"))).alias("confidence"))
         confident = stored(scored.filter((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE)).select("pattern"), "confident-patterns")
+        # More known identifiers never make a pattern less confident, so an equal number means the same patterns.
+        before, patterns = patterns, confident.count()
+        if patterns == before:
+            return confident
         known = stored(known.union(edges.join(confident, "pattern").select("value")).distinct(), "known-identifiers")
-    return confident
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -179,3 +179,12 @@ def test_identifiers_are_learnt_from_the_words_before_them(spark):
     more = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.more] for r in personal_data.personal_data(docs).collect()}
     assert len(more) == len(texts)
     assert {i: found for i, found in more.items() if found} == {40: ["QX-77120-B"]}
+
+
+def test_identifiers_are_learnt_over_any_number_of_steps(spark):
+    # Addresses and codes made up for the test: each step's words precede codes of the step before and new ones.
+    codes = [[f"user{i}@mail.example" for i in range(6)]] + [[f"QX-{step}{i}-77B" for i in range(6)] for step in range(6)]
+    texts = [f"note step{step} contact: {code} thanks" for step in range(6) for code in codes[step] + codes[step + 1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {texts[r.doc_id][s.start:s.end] for r in personal_data.personal_data(docs).collect() for s in r.more}
+    assert found == {code for step in codes[1:] for code in step}
