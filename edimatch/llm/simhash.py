@@ -15,6 +15,10 @@ Linked fingerprints are found in three steps:
    anywhere by more than the limit are discarded.
 3. The bits of the surviving pairs are compared.
 
+In a large group, such as the copies of one template, links are followed instead: each
+fingerprint is compared only with those that no link has reached yet. These soon
+run out where fingerprints are close, so most pairs are never looked at.
+
 Only distinct fingerprints are compared, so a text with millions of copies counts
 once, and each task reports a spanning forest of its links, not all pairs.
 
@@ -40,6 +44,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 PIVOTS = 16
+LARGE_GROUP = 1000
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -106,7 +111,33 @@ def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
+def _followed_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among distinct fingerprints, found from one to the next."""
+    kept, left = [], prints
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            near = np.bitwise_count(left ^ np.uint64(at)) <= max_bits
+            if near.any():
+                found = left[near].tolist()
+                kept += [(at, other) for other in found]
+                reached += found
+                left = left[~near]
+    return kept
+
+
 def _links_within(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links that connect the linked fingerprints of each ``group`` (sorted)."""
+    edges = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
+    sizes = np.diff(edges)
+    large = np.flatnonzero(sizes > LARGE_GROUP)
+    followed = [link for i in large for link in _followed_links(prints[edges[i]:edges[i + 1]], max_bits)]
+    small = np.repeat(sizes <= LARGE_GROUP, sizes)
+    return followed + _compared_links(group[small], prints[small], max_bits)
+
+
+def _compared_links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links between fingerprints of equal ``group`` (sorted), pair distance by pair distance."""
     table = pivot_table(prints)
     at, step, left, right = np.arange(len(prints)), 1, [], []

@@ -34,6 +34,17 @@ def test_fingerprint_equals_bitwise_majority(text):
     assert found == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("bits", [9, 24, 40])
+def test_followed_links_connect_what_compared_links_connect(bits):
+    rng = np.random.default_rng(bits)
+    prints = np.unique(rng.integers(0, 1 << bits, 1500, dtype=np.uint64))
+
+    def parts(links):
+        return len(prints) - len(simhash._forest(*np.array(links, np.uint64).reshape(-1, 2).T))
+
+    assert parts(simhash._followed_links(prints, 4)) == parts(simhash._compared_links(np.zeros(len(prints), np.int64), prints, 4))
+
+
 def test_links_connect_what_brute_force_connects(spark):
     rng = random.Random(3)
     prints = [0, (1 << 64) - 1]
@@ -65,6 +76,19 @@ def test_links_connect_what_brute_force_connects(spark):
     assert len({group(p) for p in prints}) == len({root(p) for p in prints})
 
 
+def test_large_groups_are_connected_without_comparing_all_pairs(monkeypatch):
+    rng = np.random.default_rng(4)
+    weak = np.sort(rng.choice(64, 14, replace=False)).astype(np.uint64)  # the bits in which copies of a template differ
+    prints = ((np.arange(1 << 14, dtype=np.uint64)[:, None] >> np.arange(14, dtype=np.uint64) & np.uint64(1)) << weak).sum(axis=1, dtype=np.uint64)
+    far = np.uint64(((1 << 64) - 1) ^ int(prints[-1]))
+    prints = np.concatenate([prints, prints[:1] ^ far])
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(simhash.np, "bitwise_count", lambda x: compared.append(x.size) or count(x))
+    links = np.array(simhash._links_within(np.zeros(len(prints), np.int64), prints, 4), np.uint64)
+    assert len(links) == len(prints) - 2 and (count(links[:, 0] ^ links[:, 1]) <= 4).all()
+    assert sum(compared) < len(prints) ** 2 / 100
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(400))
     docs = documents(spark, [(5, text), (2, text), (9, text.upper()), (3, None), (4, ""), (7, "something else"), (7, "something else")])
