@@ -3,9 +3,9 @@
 A text is the average of the embeddings of its subwords, runs of 3 and of 5 bytes
 hashed to a table of fixed size. A linear layer turns the average into one score per
 language. Both are trained together by stochastic gradient descent on a bounded
-sample of labelled texts. The scores are calibrated on a part of the sample kept
-aside, so that a score of 0.9 is right about nine times in ten, and texts below a
-chosen score can be rejected.
+sample of labelled texts, until a part of the sample kept aside shows no more progress.
+The scores are calibrated on that part, so that a score of 0.9 is right about nine times
+in ten, and texts below a chosen score can be rejected.
 
 For use, embeddings and linear layer are multiplied into one table with a number per
 subword and language, so a text costs one look-up per byte and subword length.
@@ -24,16 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edimatch.llm import softmax_training
 from edimatch.llm.bytes_hash import RunningHash, ascii_lower, small_slices, text_buffer
 from edimatch.llm.tables import DOCUMENTS, read_table
 
 UNKNOWN = "und"
 SUBWORDS = (3, 5)
 TABLE_BITS = 16
-DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 600
-EPOCHS = 6
-RATE = 0.2
 MIN_SCORE = 0.35
 
 
@@ -66,45 +64,18 @@ class LanguageModel:
         return total / np.maximum(count, 1)[:, None] + self.bias
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return softmax(self.sharpness * self.logits(texts))
+        return softmax_training.softmax(self.sharpness * self.logits(texts))
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
-
-
-def fit(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
-    """Train on labelled texts; each fifth one only calibrates the scores."""
+def fit(texts: list[str], labels: list[str]) -> LanguageModel:
+    """Train on labelled texts; each fifth one only measures progress and calibrates the scores."""
     languages = sorted(set(labels))
-    rng = np.random.default_rng(seed)
-    embeddings = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << TABLE_BITS, DIMENSIONS))
-    linear, bias = np.zeros((len(languages), DIMENSIONS)), np.zeros(len(languages))
-    target = np.searchsorted(languages, labels)
     features = []
     for text in texts:
         rows, counts = np.unique(np.concatenate([r for r, _ in subwords(pa.array([text]))] or [[]]), return_counts=True)
         features.append((rows.astype(np.int64), (counts / max(1, counts.sum())).astype(np.float64)))
-    order = rng.permutation(len(texts))
-    aside, used = (order[::5], np.delete(order, np.s_[::5])) if len(order) >= 50 else (order, order)
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
-        for i in rng.permutation(used):
-            rows, weights = features[i]
-            mean = weights @ embeddings[rows]
-            error = softmax(linear @ mean + bias)
-            error[target[i]] -= 1
-            step = error @ linear
-            linear -= rate * np.outer(error, mean)
-            bias -= 0.1 * rate * error
-            embeddings[rows] -= rate * np.sqrt(weights)[:, None] * step
-    model = LanguageModel(languages, (embeddings @ linear.T).astype(np.float32), bias)
-    if not len(aside):
-        return model
-    logits = model.logits(pa.array([texts[i] for i in aside]))
-    chosen = min(np.geomspace(0.1, 20, 40),
-                 key=lambda s: -np.log(softmax(s * logits)[np.arange(len(aside)), target[aside]] + 1e-9).mean())
-    return LanguageModel(languages, model.table, bias, float(chosen))
+    learnt = softmax_training.train(features, np.searchsorted(languages, labels), len(languages), 1 << TABLE_BITS)
+    return LanguageModel(languages, learnt.table, learnt.bias, learnt.sharpness)
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -149,6 +120,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without texts whose language can't be told with ``min_score``; all columns are kept."""
-    found = language(train(docs.select("doc_id", "text", "lang")), F.col("text"))
-    return docs.filter(found["score"] >= min_score)
+    """``docs`` without texts whose language can't be told with ``min_score``; all columns are kept.
+
+    If no text has a known language, nothing can be learnt and no text be rejected: all stay.
+    """
+    model = train(docs.select("doc_id", "text", "lang"))
+    return docs.filter(language(model, F.col("text"))["score"] >= min_score) if model.languages else docs
