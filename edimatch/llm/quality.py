@@ -85,19 +85,20 @@ def fit(texts: list[str | None], good: list[int], totals: tuple[int, int]) -> Qu
                         float(model.sharpness * (model.bias[1] - model.bias[0]) + prior))
 
 
-def learn(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Fit a model on about ``per_class`` whole texts of each class of ``labelled`` (doc_id, text, quality).
+def learn(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+    """Fit a model on about ``per_class`` whole texts of each class.
 
-    Rows whose quality is neither 0 nor 1 are left out. The sample is chosen by a
-    hash of doc_id and stays the same on a rerun.
+    ``labels`` (doc_id, quality) marks texts of ``docs`` (doc_id, text); rows whose
+    quality is neither 0 nor 1 are left out. The sample is chosen by a hash of doc_id
+    and stays the same on a rerun. Only its texts are moved.
     """
-    usable = labelled.filter("quality in (0, 1)")
+    usable = labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
     totals = counts.get(0, 0), counts.get(1, 0)
     draw = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     limit = F.when(F.col("quality") == 1, F.lit(per_class / max(totals[1], 1))).otherwise(F.lit(per_class / max(totals[0], 1)))
-    sample = usable.filter(draw < limit).select("doc_id", "text", F.col("quality").cast("int").alias("quality")).collect()
-    sample.sort(key=lambda r: (str(r.doc_id), r.text or "", r.quality))
+    sample = docs.select("doc_id", "text").join(F.broadcast(usable.filter(draw < limit)), "doc_id").collect()
+    sample.sort(key=lambda r: (r.doc_id, r.text or "", r.quality))
     return fit([r.text for r in sample], [r.quality for r in sample], totals)
 
 
@@ -114,7 +115,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learnt from four fifths of the labels."""
     docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = learn(docs.filter(~held_out).join(labels, "doc_id"))
+    model = learn(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
