@@ -14,13 +14,18 @@ def _c(c: Column | str) -> Column:
 
 
 def safe_add(cols: Sequence[Column | str]) -> Column:
-    """Sum of the columns with NULL taken as 0; all-NULL gives 0."""
-    return reduce(lambda a, b: a + b, [F.coalesce(_c(c), F.lit(0)) for c in cols])
+    """Sum of the columns with NULL taken as 0; all-NULL gives 0, a result beyond the type's range NULL."""
+    return reduce(F.try_add, [F.coalesce(_c(c), F.lit(0)) for c in cols])
 
 
 def safe_subtract(cols: Sequence[Column | str]) -> Column:
-    """First column minus the rest, with NULL taken as 0."""
-    return reduce(lambda a, b: a - b, [F.coalesce(_c(c), F.lit(0)) for c in cols])
+    """First column minus the rest, with NULL taken as 0; a result beyond the type's range gives NULL."""
+    return reduce(F.try_subtract, [F.coalesce(_c(c), F.lit(0)) for c in cols])
+
+
+def exact_total(quantity: Column | str) -> Column:
+    """Exact sum of a whole-number column; NULL where it doesn't fit a long."""
+    return F.sum(_c(quantity).cast("decimal(19,0)")).try_cast("long")
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.functions import gtin, parsing
+from edimatch.functions.arithmetic import exact_total
 from edimatch.functions.text import trim_unicode
 from edimatch.operators import graph, transforms
 from edimatch.plans import kpis, staging
@@ -313,7 +314,7 @@ def duplicate_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      & F.col("upc_gtin").isNotNull()).dropDuplicates()
     per_line = distinct_lines.groupBy(*key).agg(
         F.count_distinct("invoice_number").alias("invoice_count"),
-        F.sum("invoiced_qty").alias("billed_qty"),
+        exact_total("invoiced_qty").alias("billed_qty"),
         F.round(F.sum("invoiced_line_amount"), 2).cast("decimal(38,2)").alias("billed_amount"))
     return per_line.filter(F.col("invoice_count") > 1)
 

@@ -8,14 +8,17 @@ in every run, so that a run replaces the result of the one before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edimatch import schemas
+from edimatch.operators.report import measured
 from edimatch.plans import data_tests, kpis, staging
 from edimatch.plans.model import Reconciliation
+from edimatch.session import scratch_dir
 from edimatch.sources import sinks, tables
 
 
@@ -127,17 +130,20 @@ def audit_underbilling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.audit_underbilling(_model(spark, tables_dir).three_way)
 
 
-# Layers that later ones and the tests read more than once, and the names they are stored under.
+# Layers that later ones and the tests read more than once: the name each is stored under, and the tested relations it holds.
+# The scorecard mart has the same rows as the shipment match, so its tests are counted there.
 STORED_LAYERS = {
-    "shipment_match": "int_shipment",
-    "invoice_match": "int_invoice",
-    "otif_lines": "mart_otif",
-    "three_way": "mart_invoice_discrepancy",
-    "perfect_orders": "mart_perfect_order",
+    "shipment_match": ("int_shipment", ("int_shipment", "mart_otif")),
+    "invoice_match": ("int_invoice", ("int_invoice",)),
+    "three_way": ("mart_invoice_discrepancy", ("mart_invoice",)),
+    "perfect_orders": ("mart_perfect_order", ("mart_perfect",)),
 }
+STAGED_RELATIONS = {schemas.ORDERS: "stg_850", schemas.SHIP_NOTICES: "stg_856", schemas.INVOICES: "stg_810"}
+#: Long texts that no test looks at.
+UNTESTED_TEXTS = ("product_desc", "ship_to_name", "vendor_name")
 
 
-def stage_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliation:
+def _stage_once(spark: SparkSession, tables_dir: str, folder: str, counts: dict[str, int], left_out: Sequence[str]) -> Reconciliation:
     """Parse each raw table once into ``folder``, then model over the stored typed rows.
 
     One scan per raw table writes both its staged rows and its quarantine
@@ -147,26 +153,42 @@ def stage_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliat
     raw = tables.read_raw_documents(spark, tables_dir)
     staged = {}
     for table, df in raw.items():
+        rows = staging.staged_with_quarantine(df, table)
+        rows = rows.withColumns({c: F.lit(None).cast("string") for c in left_out if c in rows.columns})
         path = f"{folder}/staged/{schemas.DOC_TYPE_OF_TABLE[table]}"
-        staged[table] = staging.read_staged(sinks.publish(staging.staged_with_quarantine(df, table), path, [staging.STATUS]))
+        stored, found = measured(rows, data_tests.measures(STAGED_RELATIONS[table], where=f"{staging.STATUS} = 'staged'"),
+                                 lambda seen: sinks.publish(seen, path, [staging.STATUS]))
+        staged[table] = staging.read_staged(stored)
+        counts.update(found)
     return Reconciliation.from_staged(raw, staged)
 
 
-def build_once(spark: SparkSession, tables_dir: str, folder: str) -> Reconciliation:
-    """Parse the raw tables, then store each matched layer and mart, built from those stored before it.
+def build_once(spark: SparkSession, tables_dir: str, folder: str, marts_folder: str | None = None,
+               left_out: Sequence[str] = ()) -> tuple[Reconciliation, dict[str, int], dict[str, str]]:
+    """Parse the raw tables, then store each matched layer, built from those stored before it.
 
-    Every join of document lines runs once, whatever reads its result afterwards.
+    Every join of document lines runs once, whatever reads its result afterwards, and
+    the data tests are counted on the way. Marts may go to a folder of their own. Text
+    columns in ``left_out`` are stored empty.
+    Also returns the counts, and the path of each layer. These paths are unreleased
+    versions: no reader sees them yet.
     """
-    model = stage_once(spark, tables_dir, folder)
-    for layer, name in STORED_LAYERS.items():
-        setattr(model, layer, sinks.publish(getattr(model, layer), f"{folder}/{name}"))
-    return model
+    counts: dict[str, int] = {}
+    model = _stage_once(spark, tables_dir, folder, counts, left_out)
+    paths = {}
+    for layer, (name, tested) in STORED_LAYERS.items():
+        place = marts_folder if marts_folder and name.startswith("mart_") else folder
+        paths[layer] = path = sinks.next_version(spark, f"{place}/{name}")
+        stored, found = measured(getattr(model, layer), data_tests.measures(*tested), lambda seen: sinks.write_unreleased(seen, path))
+        setattr(model, layer, stored)
+        counts.update(found)
+    counts.update(data_tests.repeated_keys(model))
+    return model, counts, paths
 
 
-def _tested(model: Reconciliation, folder: str) -> DataFrame:
-    """Run the data tests and store the report with its run time."""
-    report = data_tests.test_results(model).withColumn("run_at", F.current_timestamp())
-    return sinks.publish(report, f"{folder}/data_test_report").drop("run_at")
+def _store_report(report: DataFrame, folder: str) -> DataFrame:
+    """Store a test report with its run time."""
+    return sinks.publish(report.withColumn("run_at", F.current_timestamp()), f"{folder}/data_test_report").drop("run_at")
 
 
 def _stored_failures(model: Reconciliation, folder: str) -> dict[str, DataFrame]:
@@ -179,10 +201,11 @@ def data_test_report(spark: SparkSession, tables_dir: str, report_dir: str | Non
                      store_failing_rows: bool = False) -> DataFrame:
     """Run the 28 data tests and store the report with its run time."""
     folder = sinks.result_folder(spark, "data_tests", tables_dir, report_dir)
-    model = build_once(spark, tables_dir, folder)
-    if store_failing_rows:
-        _stored_failures(model, folder)
-    return _tested(model, folder)
+    with scratch_dir(spark, "data-tests") as work:
+        model, counts, _ = build_once(spark, tables_dir, work, left_out=() if store_failing_rows else UNTESTED_TEXTS)
+        if store_failing_rows:
+            _stored_failures(model, folder)
+    return _store_report(data_tests.test_results(spark, counts), folder)
 
 
 def data_test_failing_rows(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -191,19 +214,42 @@ def data_test_failing_rows(spark: SparkSession, tables_dir: str, report_dir: str
     The complete failing rows are stored; the result counts them per test and line.
     """
     folder = sinks.result_folder(spark, "data_tests", tables_dir, report_dir)
-    stored = _stored_failures(build_once(spark, tables_dir, folder), folder)
+    with scratch_dir(spark, "data-tests") as work:
+        stored = _stored_failures(build_once(spark, tables_dir, work)[0], folder)
     return reduce(DataFrame.unionByName, [data_tests.traced(rows) for rows in stored.values()])
 
 
 def full_refresh_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild staging, matching and the three marts from raw tables, then run the tests.
+    """Rebuild staging, matching and the three marts from raw tables, then report the tests.
 
     Each raw table is parsed once and each layer is built from the stored one
     before it. Each output replaces its previous version whole, so a rerun is
     idempotent. Returns the stored perfect-order mart.
     """
     folder = sinks.result_folder(spark, "full_refresh", tables_dir, out_dir)
-    model = build_once(spark, tables_dir, folder)
+    model, counts, paths = build_once(spark, tables_dir, folder)
+    model.otif_lines = sinks.publish(model.otif_lines, f"{folder}/mart_otif")
+    for path in paths.values():
+        sinks.release(spark, path)
     model.register_views()
-    _tested(model, folder)
+    _store_report(data_tests.test_results(spark, counts), folder)
     return model.perfect_orders
+
+
+def release_tested_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the three marts and let readers see only those whose data tests show no error.
+
+    A few failing rows are a warning, many an error. The new version of a mart that is held
+    back stays out of sight, and readers keep the one before. Returns the
+    verdict on every test of every mart, which is also stored with its run time.
+    """
+    folder = sinks.result_folder(spark, "released_marts", tables_dir, out_dir)
+    with scratch_dir(spark, "marts") as work:
+        model, counts, paths = build_once(spark, tables_dir, work, folder)
+        paths["otif_lines"] = sinks.next_version(spark, f"{folder}/mart_otif")
+        sinks.write_unreleased(model.otif_lines, paths["otif_lines"])
+    report = _store_report(data_tests.judged_marts(spark, counts), folder)
+    layers = {"mart_otif": "otif_lines", "mart_invoice": "three_way", "mart_perfect": "perfect_orders"}
+    for row in report.filter("released").select("mart").distinct().collect():
+        sinks.release(spark, paths[layers[row.mart]])
+    return report

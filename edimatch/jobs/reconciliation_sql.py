@@ -301,3 +301,19 @@ _FAILING_ROWS = (
 DATA_TEST_FAILING_ROWS_SQL = _over_model(
     "SELECT test_name, document_number, po_number, line_number, upc_gtin, count(*) AS failing_rows FROM (\n"
     + "\nUNION ALL\n".join(_FAILING_ROWS) + ") GROUP BY ALL")
+
+_TESTED_TABLES = {"stg_850": "stg_o", "stg_856": "stg_s", "stg_810": "stg_i", "int_shipment": "m1x", "int_invoice": "m2x",
+                  "mart_otif": "m3", "mart_invoice": "m4", "mart_perfect": "a3"}
+_MART_TESTS = f"""
+WITH tests AS (SELECT *, CASE test_name WHEN 'audit.overshipments' THEN 'int_shipment' WHEN 'audit.negative_amounts' THEN 'stg_810'
+                         WHEN 'audit.underbilling' THEN 'mart_invoice' ELSE split_part(test_name, '.', 1) END AS relation
+               FROM ({" UNION ALL ".join(_DATA_TESTS)})),
+     sizes AS ({" UNION ALL ".join(f"SELECT '{r}' AS relation, count(*) AS tested_rows FROM {t}" for r, t in _TESTED_TABLES.items())}),
+     judged AS (SELECT mart, test_name, tested_rows, failures,
+                       CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0.05 * tested_rows THEN 'error' ELSE 'warn' END AS status
+                FROM tests JOIN sizes USING (relation) JOIN (VALUES
+                  ('mart_otif', ['stg_850', 'stg_856', 'int_shipment', 'mart_otif']),
+                  ('mart_invoice', ['stg_810', 'stg_850', 'stg_856', 'int_invoice', 'mart_invoice']),
+                  ('mart_perfect', {list(_TESTED_TABLES)})) AS marts(mart, relations) ON list_contains(relations, relation))
+SELECT *, bool_and(status <> 'error') OVER (PARTITION BY mart) AS released FROM judged"""
+RELEASE_TESTED_MARTS_SQL = _over_model(f"SELECT * FROM ({_MART_TESTS})")

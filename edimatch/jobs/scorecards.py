@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.functions import geo, parsing
+from edimatch.functions.arithmetic import exact_total
 from edimatch.functions.text import trim_unicode
 from edimatch.jobs import documents
 from edimatch.plans import kpis, staging
@@ -89,8 +90,7 @@ def supplier_scorecard_monthly(spark: SparkSession, tables_dir: str) -> DataFram
     agg = lines.unionByName(billing).groupBy("supplier_duns", "order_month").agg(
         F.sum("_line").cast("long").alias("lines"),
         F.count_if(F.col("_otif") == 1).alias("otif_lines"),
-        F.coalesce(F.sum("ordered_qty"), F.lit(0)).cast("long").alias("ordered_qty"),
-        F.coalesce(F.sum("shipped_qty"), F.lit(0)).cast("long").alias("shipped_qty"),
+        *[F.when(F.count(c) > 0, exact_total(c)).otherwise(F.lit(0)).alias(c) for c in ("ordered_qty", "shipped_qty")],
         F.sum("_inv").cast("long").alias("invoice_lines"),
         F.count_if(F.col("_mismatch") == 1).alias("mismatched_invoice_lines"),
         F.coalesce(F.sum("_amt"), F.lit(0)).cast(MONEY_2).alias("price_discrepancy_amt"),
@@ -231,10 +231,10 @@ def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = lambda c: F.unix_date(c).cast("decimal(38,0)")
     week = lambda c: F.greatest(F.trunc(c, "week"), F.lit(BACKLOG_WEEKS[0]).cast("date"))
     orders = staging.stage_orders(documents.latest_po_lines(spark, tables_dir)).filter("po_date IS NOT NULL AND ordered_qty > 0") \
-        .select(*line, "ship_to_duns", "po_date", "ordered_qty", week("po_date").alias("week_start"))
+        .select(*line, "ship_to_duns", "po_date", F.col("ordered_qty").cast("decimal(38,0)").alias("ordered_qty"), week("po_date").alias("week_start"))
     shipped = staging.stage_ship_notices(documents.latest_asn_lines(spark, tables_dir)) \
         .dropna(subset=[*line, "shipped_qty", "actual_ship_date"]) \
-        .groupBy(*line, week("actual_ship_date").alias("ship_week")).agg(F.sum("shipped_qty").alias("_qty"))
+        .groupBy(*line, week("actual_ship_date").alias("ship_week")).agg(F.sum(F.col("shipped_qty").cast("decimal(19,0)")).alias("_qty"))
     so_far = F.sum("_qty").over(Window.partitionBy(*line).orderBy("ship_week"))
     shipped = shipped.withColumn("_after", so_far).withColumn("_before", so_far - F.col("_qty"))
     left_after, left_before = (F.greatest(F.col("ordered_qty") - F.col(c), F.lit(0)) for c in ("_after", "_before"))
@@ -252,7 +252,7 @@ def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     backlog = totals.filter((F.col("lines") > 0) & (F.col("week_start") < F.col("until"))) \
         .select("ship_to_duns", F.explode(each_week).alias("week_start"), "lines", "qty", "qty_days")
     age = day(F.date_add("week_start", 6)) * F.col("qty") - F.col("qty_days")
-    return backlog.select("ship_to_duns", "week_start", F.col("lines").alias("open_lines"), F.col("qty").alias("open_qty"),
+    return backlog.select("ship_to_duns", "week_start", F.col("lines").alias("open_lines"), F.col("qty").try_cast("long").alias("open_qty"),
                           (age.cast("double") / F.col("qty").cast("double")).alias("mean_age_days"))
 
 

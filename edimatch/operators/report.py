@@ -8,7 +8,8 @@ a column of its result (the row-count checks report a per-group difference).
 
 Row-level rules given as a predicate are fused: all predicate rules on one
 table are counted in a single aggregation, so the table is scanned once for
-them however many there are.
+them however many there are. Rows that are written anyway need no scan at all:
+:func:`measured` counts them on their way.
 """
 
 from __future__ import annotations
@@ -16,10 +17,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+Written = TypeVar("Written")
+
+
+def measured(df: DataFrame, measures: dict[str, Column], write: Callable[[DataFrame], Written]) -> tuple[Written, dict[str, int]]:
+    """The result of ``write``, and aggregates over the rows of ``df`` taken while it writes them.
+
+    ``write`` must run ``df`` once, to the end, and put nothing but the sink behind it: the
+    last stage counts each of its tasks once, also when a task is repeated.
+    """
+    seen = Observation()
+    result = write(df.observe(seen, *[measure.alias(name) for name, measure in measures.items()]))
+    found = seen.get
+    return result, {name: found[name] for name in measures}
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -1,8 +1,8 @@
 """The 28 data tests over staged, matched and mart results.
 
-Tests that judge a row by itself are predicates, true on a failing row. All of them on
-one relation are counted in a single aggregation, and their failing rows are collected in
-a single scan. Uniqueness tests count the keys that occur more than once.
+Tests that judge a row by itself are predicates, true on a failing row. They are counted
+while the rows are written, so they cost no scan of their own, and their failing rows are
+collected in a single scan. Uniqueness tests count the keys that occur more than once.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edimatch.plans import kpis
@@ -53,19 +53,51 @@ def _repeated_keys(rows: DataFrame, key: tuple[str, ...], where: str) -> DataFra
     return rows.filter(where).groupBy(*key).count().filter("count > 1").drop("count")
 
 
-def test_results(model: Reconciliation) -> DataFrame:
-    """(test_name, failures, status) of all tests."""
+def measures(*tested: str, where: str = "true") -> dict[str, Column]:
+    """Aggregates over the rows of one table for all row tests of the relations it holds.
+
+    A relation's own name counts its rows. ``where`` picks them if the table has others too.
+    """
+    counts = {relation: F.count_if(F.expr(where)) for relation in tested}
+    return counts | {name: F.count_if(F.expr(f"({where}) AND ({predicate})"))
+                     for name, (relation, predicate) in ROW_TESTS.items() if relation in tested}
+
+
+def repeated_keys(model: Reconciliation) -> dict[str, int]:
+    """Failures of the uniqueness tests."""
     tables = relations(model)
-    parts = []
-    for relation, rows in tables.items():
-        tests = [(name, predicate) for name, (of, predicate) in ROW_TESTS.items() if of == relation]
-        counts = rows.agg(*[F.count_if(F.expr(predicate)).alias(name) for name, predicate in tests])
-        parts.append(counts.unpivot([], [f"`{name}`" for name, _ in tests], "test_name", "failures"))
-    for name, (relation, key, where) in UNIQUE_TESTS.items():
-        repeated = _repeated_keys(tables[relation], key, where).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(repeated.select(F.lit(name).alias("test_name"), "failures"))
-    return reduce(DataFrame.unionByName, parts).select(
-        "test_name", "failures", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+    return {name: _repeated_keys(tables[relation], key, where).count() for name, (relation, key, where) in UNIQUE_TESTS.items()}
+
+
+def test_results(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """(test_name, failures, status) of all tests."""
+    rows = [(name, counts[name], "fail" if counts[name] else "pass") for name in [*ROW_TESTS, *UNIQUE_TESTS]]
+    return spark.createDataFrame(rows, "test_name string, failures long, status string")
+
+
+# The marts readers see: the relations that each is built from, itself included.
+MART_RELATIONS = {
+    "mart_otif": ("stg_850", "stg_856", "int_shipment", "mart_otif"),
+    "mart_invoice": ("stg_810", "stg_850", "stg_856", "int_invoice", "mart_invoice"),
+    "mart_perfect": ("stg_850", "stg_856", "stg_810", "int_shipment", "int_invoice", "mart_otif", "mart_invoice", "mart_perfect"),
+}
+#: A test with more failures than this share of the tested rows, in per cent, is an error and holds a mart back.
+ERROR_PERCENT = 5
+
+
+def judged_marts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """(mart, test_name, tested_rows, failures, status, released): every test of every mart.
+
+    Some failures are a warning, many an error; a mart is released if none of its tests is an error.
+    """
+    tests = {name: relation for name, (relation, *_) in (ROW_TESTS | UNIQUE_TESTS).items()}
+    rows = []
+    for mart, built_from in MART_RELATIONS.items():
+        own = [(name, counts[relation], counts[name]) for name, relation in tests.items() if relation in built_from]
+        judged = [(mart, name, tested, failures,
+                   "pass" if failures == 0 else "error" if 100 * failures > ERROR_PERCENT * tested else "warn") for name, tested, failures in own]
+        rows += [(*row, all(r[-1] != "error" for r in judged)) for row in judged]
+    return spark.createDataFrame(rows, "mart string, test_name string, tested_rows long, failures long, status string, released boolean")
 
 
 def failing_rows(model: Reconciliation) -> dict[str, DataFrame]:

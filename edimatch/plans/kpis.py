@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edimatch.functions.arithmetic import exact_total
 from edimatch.operators.joins import plain_left_join
 from edimatch.plans.matching import LINE_KEY, MONEY_2
 
@@ -33,17 +34,12 @@ def share(count: Column, total: Column) -> Column:
     return F.when(total != 0, count.cast("double") / total.cast("double"))
 
 
-def _total(quantity: str) -> Column:
-    """Exact sum of a whole-number column; NULL where it doesn't fit a long."""
-    return F.sum(F.col(quantity).cast("decimal(19,0)")).try_cast("long")
-
-
 def order_fulfilment(otif: DataFrame) -> DataFrame:
     """One fulfilment summary per purchase order (NULL order number is its own group)."""
     return otif.groupBy("po_number").agg(
         F.count(F.lit(1)).alias("total_lines"),
-        _total("ordered_qty").alias("total_ordered_qty"),
-        _total("shipped_qty").alias("total_shipped_qty"),
+        exact_total("ordered_qty").alias("total_ordered_qty"),
+        exact_total("shipped_qty").alias("total_shipped_qty"),
         F.bool_and("is_otif").alias("is_po_otif"),
         F.bool_and("is_shipped_on_time").alias("is_po_shipped_on_time"),
         F.bool_and("is_delivered_on_time").alias("is_po_delivered_on_time"),

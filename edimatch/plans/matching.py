@@ -4,7 +4,8 @@ Lines are matched on ``(po_number, line_number, upc_gtin)`` with plain equality:
 NULL matches nothing and text must match exactly. Split shipments are not
 summed and nothing is deduplicated, so repeated and revised lines fan out — the
 measures are defined over the matched rows as they come. All comparisons use
-SQL three-valued logic; flags stay NULL when an input is NULL.
+SQL three-valued logic; flags stay NULL when an input is NULL. A quantity
+variance beyond the range of whole numbers is NULL, its flag still right.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     )
     joined = plain_left_join(left, right, LINE_KEY)
     price_variance = F.col("invoiced_unit_price") - F.col("po_unit_price")
-    qty_variance = F.col("invoiced_qty") - F.col("ordered_qty")
+    qty_variance = F.try_subtract("invoiced_qty", "ordered_qty")
     price_flag = price_gap_flag(price_variance)
-    qty_flag = qty_variance != 0
+    qty_flag = F.col("invoiced_qty") != F.col("ordered_qty")
     return joined.select(
         "invoice_number", "invoice_date", "line_number", "upc_gtin", "product_desc", "vendor_name",
         F.when(F.col("_order_matched"), F.col("po_number")).alias("po_number"),
@@ -131,8 +132,8 @@ def three_way_match(invoice_match: DataFrame, ship_notices: DataFrame) -> DataFr
     right = ship_notices.select(*LINE_KEY, "shipped_qty")
     joined = plain_left_join(invoice_match.drop("qty_variance", "has_qty_discrepancy", "is_invoice_matched"),
                              right, LINE_KEY)
-    qty_variance = F.col("invoiced_qty") - F.col("shipped_qty")
-    qty_flag = qty_variance != 0
+    qty_variance = F.try_subtract("invoiced_qty", "shipped_qty")
+    qty_flag = F.col("invoiced_qty") != F.col("shipped_qty")
     return joined.select(
         "invoice_number", "invoice_date", "po_number", "po_date", "line_number", "upc_gtin",
         "product_desc", "vendor_name", "ordered_qty", "shipped_qty", "invoiced_qty",

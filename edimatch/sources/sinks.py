@@ -1,9 +1,11 @@
 """Stored results: tables kept as complete versions, in a lasting folder per job.
 
 A stored table is a folder of numbered versions. A new result is written beside the
-earlier ones, and the newest version that Spark marked as complete is the current one.
+earlier ones, and the newest version that is marked as complete is the current one.
 A write that fails halfway therefore loses nothing, and readers of an earlier version
-are not disturbed. Old versions are left for the owner's retention rules.
+are not disturbed. A version can also be written without the mark, to be released once
+it has been tested. Old versions are left for the owner's retention rules;
+:func:`superseded_versions` lists them.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from edimatch.session import checkpoint_root
 
 
+_MARK = "_SUCCESS"
+
+
 def _listing(spark: SparkSession, path: str) -> list:
     """(name, modification time, is folder) of the entries of a folder; empty where there is none."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,7 +37,7 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version of a stored table, or None."""
     for version in reversed(_versions(spark, folder)):
-        if any(name == "_SUCCESS" for name, _, _ in _listing(spark, f"{folder}/{version}")):
+        if any(name == _MARK for name, _, _ in _listing(spark, f"{folder}/{version}")):
             return f"{folder}/{version}"
     return None
 
@@ -51,6 +56,25 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{folder}/v{int(earlier[-1][1:]) + 1 if earlier else 1:09d}"
 
 
+def superseded_versions(spark: SparkSession, folder: str, keep: int = 1) -> list[str]:
+    """Paths of all versions older than the ``keep`` newest released ones, for the owner's clean-up."""
+    versions = _versions(spark, folder)
+    released = [v for v in versions if any(name == _MARK for name, _, _ in _listing(spark, f"{folder}/{v}"))]
+    return [f"{folder}/{v}" for v in versions if len(released) >= keep and v < released[-keep]]
+
+
+def write_unreleased(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` in a new version that readers don't see before :func:`release`; returns it as stored."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Make a version the one that readers see, in one step."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{_MARK}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+
+
 def publish(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as the new current version of the table in ``folder`` and return it as stored."""
     spark = df.sparkSession

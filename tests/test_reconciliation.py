@@ -225,6 +225,49 @@ def test_full_refresh_is_idempotent(spark, four, tmp_path):
     assert sinks.read_current(spark, out + "/data_test_report").count() == 28
 
 
+def test_marts_with_errors_are_held_back(spark, tmp_path):
+    # Lines made up for the test: 30 clean orders at first, then half of them shipped far beyond the order.
+    lines = [dict(po_number=f"PO-{i}", line_number="1", upc_gtin="00012345600012", item_qty="4", unit_price="2.50", po_date="2024-03-01",
+                  ship_date="2024-03-03", delivery_date="2024-03-05") for i in range(30)]
+    shipped = [dict(line, bol_shipment_number="B-1") for line in lines]
+    billed = [dict(line, invoice_number="INV-1") for line in lines]
+    out = str(tmp_path / "marts")
+
+    def released(rows):
+        verdicts = R.release_tested_marts(spark, tables_for(spark, lines, rows, billed), out).collect()
+        return {r.mart for r in verdicts if r.released}, {(r.test_name, r.tested_rows, r.failures) for r in verdicts if r.status == "error"}
+
+    assert released(shipped) == ({"mart_otif", "mart_invoice", "mart_perfect"}, set())
+    first = {mart: sinks.current_version(spark, f"{out}/{mart}") for mart in ("mart_otif", "mart_invoice_discrepancy", "mart_perfect_order")}
+    over = [dict(row, item_qty="400") if i % 2 else row for i, row in enumerate(shipped)]
+    assert released(over) == ({"mart_invoice"}, {("int_shipment.range_fill_rate_pct", 30, 15), ("audit.overshipments", 30, 15)})
+    second = {mart: sinks.current_version(spark, f"{out}/{mart}") for mart in first}
+    assert {mart for mart in first if first[mart] != second[mart]} == {"mart_invoice_discrepancy"}
+    assert sinks.superseded_versions(spark, f"{out}/mart_invoice_discrepancy") == [first["mart_invoice_discrepancy"]]
+    assert sinks.superseded_versions(spark, f"{out}/mart_otif") == []
+
+
+def test_extreme_quantities_stop_no_job(spark, tmp_path):
+    from edimatch.jobs import documents, enrichment, scorecards
+
+    most = str(9 * 10 ** 18)
+    line = dict(po_number="PO-1", line_number="1", upc_gtin="00012345600012", item_qty=most, unit_price="2.50", po_date="2025-03-01")
+    usual = dict(line, po_number="PO-2", item_qty="4")
+    shipped = [dict(line, bol_shipment_number="B-1", item_qty="-" + most, ship_date="2025-03-03"), dict(usual, bol_shipment_number="B-2", item_qty="3", ship_date="2025-03-03")]
+    billed = [dict(line, invoice_number=i, item_qty="-" + most) for i in ("I-1", "I-2")] + [dict(usual, invoice_number="I-3", item_qty="3")]
+    folder = tables_for(spark, [line, line, usual], shipped, billed)
+    gaps = {(r.po_number, r.qty_variance, r.has_qty_discrepancy) for r in R.match_invoices(spark, folder).collect()}
+    assert gaps == {("PO-1", None, True), ("PO-2", -1, True)}
+    assert {(r.po_number, r.qty_variance) for r in R.three_way_match(spark, folder).collect()} == {("PO-1", 0), ("PO-2", 0)}
+    assert {(r.po_number, r.qty_gap) for r in enrichment.shipment_quantity_gap(spark, folder).collect()} == {("PO-1", None), ("PO-2", 1)}
+    assert [r.billed_qty for r in documents.duplicate_billing(spark, folder).collect()] == [None]
+    assert {r.po_number for r in R.order_billing(spark, folder).collect()} == {"PO-1", "PO-2"}
+    assert R.full_refresh_marts(spark, folder, str(tmp_path / "marts")).count() == 2
+    assert R.data_test_report(spark, folder, str(tmp_path / "tests")).count() == 28
+    assert scorecards.supplier_scorecard_monthly(spark, folder).count() == 1
+    assert scorecards.open_order_backlog(spark, folder).count() > 0
+
+
 @pytest.mark.parametrize("table", [schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES])
 def test_single_parse_staging_equals_separate_staging_and_quarantine(spark, odd, table, tmp_path):
     from edimatch.plans import staging
