@@ -9,7 +9,7 @@ in every run, so that a run replaces the result of the one before.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from edimatch import schemas
 from edimatch.operators.report import measured
 from edimatch.plans import data_tests, kpis, staging
 from edimatch.plans.model import Reconciliation
-from edimatch.session import scratch_dir
+from edimatch.session import run_together, scratch_dir
 from edimatch.sources import sinks, tables
 
 
@@ -138,6 +138,8 @@ STORED_LAYERS = {
     "three_way": ("mart_invoice_discrepancy", ("mart_invoice",)),
     "perfect_orders": ("mart_perfect_order", ("mart_perfect",)),
 }
+#: Layers that can be built at the same time, in order.
+INDEPENDENT_LAYERS = (("shipment_match", "invoice_match"), ("three_way",), ("perfect_orders",))
 STAGED_RELATIONS = {schemas.ORDERS: "stg_850", schemas.SHIP_NOTICES: "stg_856", schemas.INVOICES: "stg_810"}
 #: Long texts that no test looks at.
 UNTESTED_TEXTS = ("product_desc", "ship_to_name", "vendor_name")
@@ -151,13 +153,16 @@ def _stage_once(spark: SparkSession, tables_dir: str, folder: str, counts: dict[
     re-parsing text.
     """
     raw = tables.read_raw_documents(spark, tables_dir)
-    staged = {}
-    for table, df in raw.items():
-        rows = staging.staged_with_quarantine(df, table)
+
+    def stage(table: str) -> tuple[DataFrame, dict[str, int]]:
+        rows = staging.staged_with_quarantine(raw[table], table)
         rows = rows.withColumns({c: F.lit(None).cast("string") for c in left_out if c in rows.columns})
         path = f"{folder}/staged/{schemas.DOC_TYPE_OF_TABLE[table]}"
-        stored, found = measured(rows, data_tests.measures(STAGED_RELATIONS[table], where=f"{staging.STATUS} = 'staged'"),
-                                 lambda seen: sinks.publish(seen, path, [staging.STATUS]))
+        return measured(rows, data_tests.measures(STAGED_RELATIONS[table], where=f"{staging.STATUS} = 'staged'"),
+                        lambda seen: sinks.publish(seen, path, [staging.STATUS]))
+
+    staged = {}
+    for table, (stored, found) in zip(raw, run_together([partial(stage, table) for table in raw])):
         staged[table] = staging.read_staged(stored)
         counts.update(found)
     return Reconciliation.from_staged(raw, staged)
@@ -176,12 +181,17 @@ def build_once(spark: SparkSession, tables_dir: str, folder: str, marts_folder:
     counts: dict[str, int] = {}
     model = _stage_once(spark, tables_dir, folder, counts, left_out)
     paths = {}
-    for layer, (name, tested) in STORED_LAYERS.items():
+
+    def store(layer: str) -> tuple[DataFrame, dict[str, int]]:
+        name, tested = STORED_LAYERS[layer]
         place = marts_folder if marts_folder and name.startswith("mart_") else folder
         paths[layer] = path = sinks.next_version(spark, f"{place}/{name}")
-        stored, found = measured(getattr(model, layer), data_tests.measures(*tested), lambda seen: sinks.write_unreleased(seen, path))
-        setattr(model, layer, stored)
-        counts.update(found)
+        return measured(getattr(model, layer), data_tests.measures(*tested), lambda seen: sinks.write_unreleased(seen, path))
+
+    for layers in INDEPENDENT_LAYERS:
+        for layer, (stored, found) in zip(layers, run_together([partial(store, layer) for layer in layers])):
+            setattr(model, layer, stored)
+            counts.update(found)
     counts.update(data_tests.repeated_keys(model))
     return model, counts, paths
 

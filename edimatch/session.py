@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Result = TypeVar("Result")
 
 # Settings every job relies on: UTC dates, adaptive execution with skew-join
 # splitting and partition coalescing, no web UI.
@@ -65,6 +70,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_together(jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """The results of independent jobs that share the cluster, so that one fills the gaps the others leave."""
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(job)) for job in jobs]]
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for files that only one run of a job needs; it is deleted when the job has its result."""
