@@ -1,15 +1,21 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block element becomes one line. Menus, forms,
-adverts, notices and reader comments are left out. If the page marks its article, all
-other lines of the article are its text.
-
-Otherwise the article is found by weight. A line's weight is the length of its text
-outside links. Sums over a few neighbouring lines rise steeply where the article begins
-and fall to zero where it ends. All lines between such a surge and the following dive are
-kept, short ones too. A page without a steep rise keeps its heaviest stretch. Elements
-marked as article that hold nothing but links count as such only if the page has no
-other text.
+Markup is stripped so that every block element becomes one line. A line's weight is the
+length of its text outside links. Sums over a few neighbouring lines rise steeply where
+the article begins and fall to zero where it ends. All lines between such a surge and
+the following dive are one stretch, short ones included.
+
+Menus, forms, adverts, notices and reader comments weigh nothing and are left out. They are
+told by their element, role, class or id. A class or id counts only if it says nothing
+else: `related-posts` marks such a part, `related-work` and `no-sidebar` don't. Whatever
+an element is called, it isn't left out if the article lies inside it, such as a form around
+the whole page.
+
+If the page marks articles, the heaviest stretch within them tells which one it is, and all lines
+of that element are the text. Teasers marked as articles, and loose lines around it, fall away.
+Otherwise all stretches with a steep rise are the text. A page without one keeps its heaviest
+stretch. Elements marked as article that hold nothing but links count as such only if
+the page has no other text.
 
 White space within a line becomes one space, character references are decoded, and
 lines are joined by line breaks in page order. A missing page, or one without text,
@@ -22,6 +28,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -48,7 +55,14 @@ _ROLES = frozenset("navigation banner contentinfo complementary search alert dia
 _MARKS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup "
                    "modal newsletter subscribe share sharing social sidebar menu nav navbar navigation breadcrumb "
                    "breadcrumbs pagination comment comments replies disqus related footer".split())
+#: Words that only say where or in what shape such a part is.
+_SHAPES = frozenset("area bar block body bottom box btn button buttons card cards center column container content desktop form global "
+                    "group header holder icons inline inner item items js left links list main mid middle mobile outer panel "
+                    "posts primary right row secondary section side site slot signup stories sticky text thread title top unit widget "
+                    "widgets wrap wrapper wp".split())
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Elements that hold the article only if they hold the page's main element.
+_ALWAYS_BESIDE = frozenset("nav footer aside dialog menu".split())
 _MARKED = frozenset("div section ul ol table p span header article".split())
 #: Elements that no tag within them reaches beyond, except those of table parts.
 _SCOPE = frozenset("applet caption marquee object table td th".split())
@@ -101,37 +115,56 @@ class _OpenElements:
         self._end((tag,), _TABLE if tag in _TABLE_PARTS else _PARAGRAPH_SCOPE if tag == "p" else _SCOPE)
 
 
+def _is_marked(name: str) -> bool:
+    """Whether a class or id names a part that is no article text, and nothing else."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return not _MARKS.isdisjoint(words) and all(w in _MARKS or w in _SHAPES for w in words)
+
+
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_article:
         return True
     if tag in _MARKED and attributes:
         for kind, *values in _NAMES.findall(attributes):
             value = "".join(values).lower()
-            if kind.lower() == "role" and value in _ROLES or _MARKS.intersection(re.split(r"[^a-z]+", value)):
+            if kind.lower() == "role" and value in _ROLES or any(map(_is_marked, value.split())):
                 return True
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, within an article) for each line of a page.
+@dataclass
+class Part:
+    """An element that matters for what is article text: an article, or something beside it."""
+    tag: str
+    around: int  # the part it lies in; -1 for none
+    is_aside: bool
+    weight: int = 0  # of all text inside
+
+
+def page_lines(html: str) -> tuple[list[tuple[str, int, int]], list[Part]]:
+    """(text, characters outside links, innermost part or -1) for each line of a page, and its parts.
 
-    Parts that can't hold article text leave one empty line.
+    Where a part begins that may not be article text, there is an empty line.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, int]] = []
+    parts: list[Part] = []
     pieces: list[str] = []
-    linked = article = links = at = 0
+    linked = links = at = 0
     opened = _OpenElements()
-    skipped = None  # how many elements are open around the skipped one
+    inside: list[tuple[int, int]] = []  # open parts, and how many elements are open around each
+
+    def current() -> int:
+        return inside[-1][0] if inside else -1
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            lines.append((text, max(0, len(text) - linked), article > 0))
+            lines.append((text, max(0, len(text) - linked), current()))
         pieces.clear()
         linked = 0
 
     for m in _MARKUP.finditer(html):
-        if skipped is None and m.start() > at:
+        if m.start() > at:
             piece = unescape(html[at:m.start()])
             pieces.append(piece)
             linked += len(piece) if links else 0
@@ -144,51 +177,108 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         else:
             opened.before_start(tag)
         around = len(opened.tags)
+        if inside and around <= inside[-1][1]:
+            end_line()
+            links = 0
+            while inside and around <= inside[-1][1]:
+                inside.pop()
         if not closing:
             opened.start(tag)
-        if skipped is not None:
-            if around > skipped:
-                continue
-            by_own_tag = closing and around == skipped
-            skipped = None
-            if by_own_tag:
+            is_article = tag in ("article", "main")
+            in_article = any(parts[i].tag in ("article", "main") for i, _ in inside)
+            is_aside = tag not in _VOID and _is_aside(tag, m[4], in_article)
+            if is_aside or is_article:
+                end_line()
+                links = 0
+                parts.append(Part(tag, current(), is_aside))
+                if len(opened.tags) > around:
+                    inside.append((len(parts) - 1, around))
+                if is_aside:
+                    lines.append(("", 0, len(parts) - 1))
                 continue
-        if not closing and tag not in _VOID and _is_aside(tag, m[4], article > 0):
-            end_line()
-            lines.append(("", 0, article > 0))
-            skipped = around
-        elif tag == "br":
+        if tag == "br":
             pieces.append(" ")
         elif tag == "a":
             links = 0 if closing else 1
         elif tag not in _INLINE:
             end_line()
             links = 0
-            if tag in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
-    if skipped is None:
-        pieces.append(unescape(html[at:]))
+    pieces.append(unescape(html[at:]))
     end_line()
-    return lines
-
-
-def main_text(html: str | None) -> str:
-    lines = page_lines(html or "")
-    if any(inside and weight for _, weight, inside in lines) or not any(weight for _, weight, _ in lines):
-        return "\n".join(text for text, _, inside in lines if inside and text)
-    weights = [weight for _, weight, _ in lines] + [0] * WINDOW
-    stretches, begin = [], None
-    for i in range(len(lines) + 1):
-        ahead = sum(weights[i:i + WINDOW])
+    return lines, parts
+
+
+def _hidden_parts(lines: list[tuple[str, int, int]], parts: list[Part]) -> list[bool]:
+    """For each part, whether its text is left out."""
+    for _, weight, part in lines:
+        while part >= 0:
+            parts[part].weight += weight
+            part = parts[part].around
+
+    def lies_in(part: int, outer: int) -> bool:
+        while part > outer:
+            part = parts[part].around
+        return part == outer
+
+    mains = [i for i, p in enumerate(parts) if p.tag == "main" and not p.is_aside]
+    articles = [i for i, p in enumerate(parts) if p.tag == "article" and not p.is_aside]
+    page = sum(weight for _, weight, part in lines if part < 0 or not parts[part].is_aside or parts[part].tag == "form")
+    hidden: list[bool] = []
+    for i, part in enumerate(parts):
+        holds = part.is_aside and (
+            all(lies_in(m, i) for m in mains) if mains else
+            part.tag not in _ALWAYS_BESIDE and all(lies_in(a, i) for a in articles) if articles else
+            part.tag == "form" and 2 * part.weight > page and part.weight > SURGE)
+        hidden.append(part.is_aside and not holds or part.around >= 0 and hidden[part.around])
+    return hidden
+
+
+def _stretches(weights: list[int]) -> list[tuple[int, int]]:
+    """Where the sum over the lines ahead rises from zero, and where it is back there."""
+    padded, found, begin = weights + [0] * WINDOW, [], None
+    for i in range(len(weights) + 1):
+        ahead = sum(padded[i:i + WINDOW])
         if ahead and begin is None:
             begin = i
         elif not ahead and begin is not None:
-            stretches.append((begin, i))
+            found.append((begin, i))
             begin = None
-    steep = [s for s in stretches if any(sum(weights[i:i + WINDOW]) > SURGE for i in range(*s))]
-    if not steep and stretches:
-        steep = [max(stretches, key=lambda s: (sum(weights[s[0]:s[1]]), -s[0]))]
-    return "\n".join(text for a, b in steep for text, _, _ in lines[a:b] if text)
+    steep = [s for s in found if any(sum(padded[i:i + WINDOW]) > SURGE for i in range(*s))]
+    return steep or sorted(found, key=lambda s: (-sum(weights[s[0]:s[1]]), s[0]))[:1]
+
+
+def _own_article(part: int, parts: list[Part]) -> int:
+    """The article around a part: the outermost one, or one within it that holds most of its text; else the main element."""
+    around = []
+    while part >= 0:
+        if parts[part].tag in ("article", "main"):
+            around.append(part)
+        part = parts[part].around
+    articles = [p for p in reversed(around) if parts[p].tag == "article"] or around[-1:]
+    found = articles[0] if articles else -1
+    for inner in articles[1:]:
+        if 2 * parts[inner].weight > parts[found].weight:
+            found = inner
+    return found
+
+
+def main_text(html: str | None) -> str:
+    found, parts = page_lines(html or "")
+    hidden = _hidden_parts(found, parts)
+    lines = [("", 0, part) if part >= 0 and hidden[part] else (text, weight, part) for text, weight, part in found]
+    article = [_own_article(part, parts) for part in range(len(parts))] + [-1]  # the last one for lines in no part
+    weights = [weight for _, weight, _ in lines]
+    within: dict[int, list[int]] = {}  # weights of the lines of each article
+    for _, weight, part in lines:
+        if article[part] >= 0:
+            within.setdefault(article[part], []).append(weight)
+    heaviest = {own: max(sum(own_weights[a:b]) for a, b in _stretches(own_weights)) for own, own_weights in within.items() if any(own_weights)}
+    if heaviest:
+        chosen = max(heaviest, key=lambda own: (heaviest[own], -own))
+        return "\n".join(text for text, _, part in lines if text and article[part] == chosen)
+    if not any(weights):
+        return "\n".join(text for text, _, part in lines if text and article[part] >= 0)
+    return "\n".join(text for a, b in _stretches(weights) for text, _, _ in lines[a:b] if text)
 
 
 def extracted(html: Column) -> Column:

@@ -21,7 +21,8 @@ from edimatch.llm.bytes_hash import NOT_SPACE, Words, mixed, small_slices
 
 PAIR_WORDS = 2
 SKETCHES = 64
-_POSITION = np.uint64((1 << 24) - 1)
+#: Low bits of a ranked hash that hold the word pair's place in its text; longer texts need more.
+PLACE_BITS, LONG_PLACE_BITS = 24, 40
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -53,18 +54,22 @@ def sketches(texts: pa.Array, count: int = SKETCHES) -> np.ndarray:
     result = np.zeros((len(texts), count), np.uint16)
     if not len(filled):
         return result
+    is_long = np.diff(begin).max() >> PLACE_BITS > 0
+    if is_long and len(texts) > 1:  # one by one, so that no text changes the fingerprints of others
+        return np.concatenate([sketches(texts.slice(i, 1), count) for i in range(len(texts))])
+    places = np.uint64((1 << (LONG_PLACE_BITS if is_long else PLACE_BITS)) - 1)
     starts = begin[filled]
-    position = np.minimum((np.arange(len(pairs)) - np.repeat(starts, np.diff(begin)[filled])).astype(np.uint64), _POSITION)
+    position = (np.arange(len(pairs)) - np.repeat(starts, np.diff(begin)[filled])).astype(np.uint64)
     ranked = np.empty_like(pairs)
     for i, factor in enumerate(np.random.default_rng(SKETCHES).integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)):
         np.multiply(pairs, factor, out=ranked)
-        np.bitwise_and(ranked, ~_POSITION, out=ranked)
+        np.bitwise_and(ranked, ~places, out=ranked)
         np.bitwise_or(ranked, position, out=ranked)
         low = np.minimum.reduceat(ranked, starts)
-        lowest = (low & _POSITION).astype(np.int64)
+        lowest = (low & places).astype(np.int64)
         ranked[starts + lowest] = _NONE
         low = np.minimum.reduceat(ranked, starts)
-        second = np.where(low == _NONE, lowest, (low & _POSITION).astype(np.int64))
+        second = np.where(low == _NONE, lowest, (low & places).astype(np.int64))
         earlier, later = pairs[starts + np.minimum(lowest, second)], pairs[starts + np.maximum(lowest, second)]
         result[filled, i] = mixed(mixed(earlier) + later + np.uint64(i)) >> np.uint64(48)
     return result

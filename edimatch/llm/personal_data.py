@@ -224,6 +224,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(texts: pa.Array, more: pa.Array) -> pa.Array:
         return pa.array([None if t is None else masked(t, m or []) for t, m in zip(texts.to_pylist(), more.to_pylist())], pa.string())
 
-    extra = personal_data(docs).filter("size(more) > 0").select("doc_id", F.col("more").alias("_more")).dropDuplicates(["doc_id"])
-    text = docs.join(extra, "doc_id", "left").withColumn("text", mask("text", "_more"))
-    return text.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    extra = personal_data(docs).filter("size(more) > 0").select("doc_id", "more").dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(extra, "doc_id", "left").select("row", mask("row.text", "more").alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

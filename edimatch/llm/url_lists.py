@@ -46,8 +46,14 @@ def list_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """``captures`` (with url and fetched_on) plus is_listed, the categories and the patterns that list it."""
+    """``captures`` (with url and fetched_on) plus is_listed, the categories and the patterns that list it.
+
+    Columns of ``captures`` with one of these names are replaced.
+    """
+    captures = captures.drop("is_listed", "categories", "patterns")
     fetched = captures.select("url", "fetched_on").filter("url is not null and fetched_on is not null").distinct()
+    # Each of these short rows becomes many patterns; without a fixed number they would end up in very few tasks.
+    fetched = fetched.repartition(int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keyed = fetched.select("url", "fetched_on", F.explode(url_patterns(F.col("url"))).alias("pattern"))
     covering = (F.col("fetched_on") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_on") < F.col("valid_to")))
     found = keyed.join(list_intervals(entries), "pattern").filter(covering).groupBy("url", "fetched_on").agg(

@@ -44,6 +44,25 @@ def test_marked_article_is_kept_whole():
     assert LONG in html_text.main_text(f"<article>{link.format('Read on')}</article><div>{LONG}</div>")
 
 
+ARTICLE = f"<article><h1>Title</h1><p>{LONG}</p><p>End.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout no-sidebar">{ARTICLE}</div>',
+    f'<div class="site has-sidebar"><nav>Menu</nav>{ARTICLE}</div>',
+    ARTICLE.replace("<article>", '<article class="post category-social">'),
+    f'<div class="sidebar">{ARTICLE}</div>',
+    f'<form id="page"><div>Menu</div>{ARTICLE}<footer>{LONG}</footer></form>',
+    f"<form><nav>{LONG}</nav><h1>Title</h1><p>{LONG}</p><p>End.</p><footer>{LONG}</footer></form>",
+    f'<article><h1>Title</h1><section id="related-work"><p>{LONG}</p></section><div id="menu-structure">End.</div></article>',
+    f'<main><p>You are here</p>{ARTICLE}<article class="card"><h2>More</h2><p>{LONG[:95]}</p></article><p>All rights reserved</p></main>',
+    f"<aside><article><p>{LONG}</p></article></aside>{ARTICLE}",
+    f'{ARTICLE}<section id="comments"><article><p>{LONG}{LONG}</p></article></section>',
+    ARTICLE.replace("</article>", f'<div class="comments-area"><p>{LONG * 3}</p></div></article>')])
+def test_names_neither_lose_nor_add_article_text(page):
+    assert html_text.main_text(page) == f"Title\n{LONG}\nEnd."
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><meta charset=utf-8><title>T</title><body><p>{0}<p>{0}",
     "<head><title>T</title><p>{0}</p><p>{0}</p>",
@@ -162,6 +181,23 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert len(rows) == 9
 
 
+def test_columns_with_clashing_names(spark):
+    captures = spark.createDataFrame([(1, "http://a.example", dt.date(2024, 1, 1), "mine")], "page_id long, url string, fetched_on date, categories string")
+    entries = spark.createDataFrame([("a.example", "ads", True, dt.date(2024, 1, 1))], "pattern string, category string, listed boolean, entered_on date")
+    assert url_lists.judged_captures(captures, entries).first().categories == ["ads"]
+    # A made-up address.
+    docs = spark.createDataFrame([(1, "to a.b@mail.example", "m", "r", 7)], "doc_id long, text string, more string, row string, n_chars long")
+    assert [tuple(r) for r in personal_data.mask_personal_data(docs).collect()] == [(1, "to <email>", "m", "r", 10)]
+
+
+def test_place_in_long_texts(monkeypatch):
+    words = " ".join(f"w{i * i % 977}" for i in range(3000))
+    usual = order_minhash.sketches(pa.array([words, "a b"]))
+    monkeypatch.setattr(order_minhash, "PLACE_BITS", 10)
+    monkeypatch.setattr(order_minhash, "LONG_PLACE_BITS", 24)
+    assert (order_minhash.sketches(pa.array([words, "a b"])) == usual).all()
+
+
 def test_formats_of_personal_data():
     # Addresses and numbers made up for the test.
     text = "Ask a.b@mail.example or +1 (555) 010-0199, host 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111."
