@@ -119,8 +119,15 @@ def check_at_least_one(df: DataFrame, col: str, by: Sequence[str] = (),
                        where: str | Column | None = None) -> DataFrame:
     """Groups in which ``col`` is never non-NULL, with their row count ``n_rows``.
 
-    Ungrouped, an empty table fails too (it has no value at all).
+    Ungrouped, an empty table fails too (it has no value at all). A first value found
+    then ends the search, so a filled table is hardly read.
     """
+    if not by:
+        rows = _where(df, where)
+        found = rows.filter(F.col(col).isNotNull()).limit(1).select(F.lit(True).alias("_found"))
+        if not found.isEmpty():
+            return df.sparkSession.createDataFrame([], "n_rows long")
+        return rows.agg(F.count(F.lit(1)).alias("n_rows"))
     agg = _where(df, where).groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
                                              F.count(col).alias("_values"))
     return agg.filter(F.col("_values") == 0).drop("_values")
@@ -241,11 +248,11 @@ def check_fewer_rows_than(a: DataFrame, b: DataFrame, by: Sequence[str] = (),
 def check_cardinality_equality(a: DataFrame, col: str, b: DataFrame, field: str) -> DataFrame:
     """(value, num_rows) pairs found in only one of the two frequency tables.
 
-    Pairs of ``a`` missing from ``b`` come first, then those of ``b`` missing from ``a``.
+    Both tables are counted in one aggregation, so each is read and shuffled once.
     """
-    fa = a.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    fb = b.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("num_rows"))
-    return fa.subtract(fb).unionByName(fb.subtract(fa))
+    both = a.select(F.col(col).alias("value"), F.lit(True).alias("_of_a")).union(b.select(field, F.lit(False)))
+    counts = both.groupBy("value").agg(F.count_if("_of_a").alias("_a"), F.count_if(~F.col("_of_a")).alias("_b"))
+    return counts.filter("_a <> _b").select("value", F.explode(F.array("_a", "_b")).alias("num_rows")).filter("num_rows > 0")
 
 
 def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None = None,
@@ -255,7 +262,7 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] |
 
     Rows of ``a`` not in ``b`` are tagged ``a_minus_b``, the reverse ``b_minus_a``.
     NULL equals NULL and repeats do not matter. ``precision`` rounds floating and
-    decimal columns before comparing.
+    decimal columns before comparing. Each table is read and shuffled once.
     """
     if compare_columns and exclude_columns:
         raise ValueError("give compare_columns or exclude_columns, not both")
@@ -278,9 +285,12 @@ def check_equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] |
                 out.append(F.col(c))
         return df.select(*out)
 
-    pa, pb = prepared(a), prepared(b)
-    return (pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), *cols)
-            .unionByName(pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *cols)))
+    side = "which_diff"
+    while side in cols:  # a compared column may have this name too
+        side = "_" + side
+    both = prepared(a).withColumn(side, F.lit("a_minus_b")).unionByName(prepared(b).withColumn(side, F.lit("b_minus_a")))
+    sides = both.groupBy(*cols).agg(F.min(side).alias(side), F.max(side).alias("_other" + side))
+    return sides.filter(F.col(side) == F.col("_other" + side)).select(F.col(side).alias("which_diff"), *cols)
 
 
 def check_sequential_values(df: DataFrame, col: str, interval: int = 1,

@@ -46,6 +46,28 @@ def tables_like(spark: SparkSession, pattern: str, exclude: str | None = None,
     return sorted(found)
 
 
+def stored_tables_like(spark: SparkSession, database_pattern: str, pattern: str, exclude: str | None = None) -> list[str]:
+    """Stored tables as `database.table`, in ascending order, whose database and name match; session views don't count."""
+    databases = sorted(d.name for d in spark.catalog.listDatabases() if like_to_regex(database_pattern).match(d.name))
+    wanted, unwanted = like_to_regex(pattern), like_to_regex(exclude) if exclude else None
+    return [f"{database}.{name}" for database in databases
+            for name in sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+            if wanted.match(name) and not (unwanted and unwanted.match(name))]
+
+
+def union_across_databases(spark: SparkSession, database_pattern: str, pattern: str, exclude: str | None = None,
+                           source_column: str = "_source_relation") -> DataFrame:
+    """Union every stored table whose database and name match, over the superset of their columns.
+
+    ``source_column`` names the table each row is from as `database.table`, in lower case.
+    """
+    names = stored_tables_like(spark, database_pattern, pattern, exclude)
+    if not names:
+        raise ValueError(f"no table matches {pattern!r} in a database like {database_pattern!r}")
+    return union_relations([(name.lower(), spark.table(".".join(f"`{part}`" for part in name.split(".", 1)))) for name in names],
+                           source_column=source_column)
+
+
 def union_by_pattern(spark: SparkSession, pattern: str, exclude: str | None = None,
                      database: str | None = None,
                      source_column: str = "_source_relation") -> DataFrame:

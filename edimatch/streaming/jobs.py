@@ -238,14 +238,16 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        for table in TABLES:
-            rows = batch.filter(F.col("_table") == table).select(*schemas.raw_schema(table).fieldNames())
-            feeds.write_batch(staging.quarantine(rows, table), f"{quarantine}/{table}", batch_id)
         # Cluster rows by bucket so each bucket folder gets few files; the
         # rebalance hint lets adaptive execution split a hot bucket.
         tagged = batch.withColumn("po_bucket", _bucket(F.col("po_number"))).hint("rebalance", "po_bucket")
         feeds.write_batch(tagged, seen, batch_id, partition_by=["po_bucket"])
-        touched = session.read.parquet(f"{seen}/batch={batch_id}").select("po_number", "po_bucket").distinct()
+        # From here on the stored rows are read, so the landed files are read and parsed as text only once.
+        landed = session.read.schema(tagged.schema).parquet(f"{seen}/batch={batch_id}")
+        for table in TABLES:
+            rows = landed.filter(F.col("_table") == table).select(*schemas.raw_schema(table).fieldNames())
+            feeds.write_batch(staging.quarantine(rows, table), f"{quarantine}/{table}", batch_id)
+        touched = landed.select("po_number", "po_bucket").distinct()
         buckets = [r[0] for r in touched.select("po_bucket").distinct().collect()]  # at most ORDER_BUCKETS
         if not buckets:
             return

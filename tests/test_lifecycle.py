@@ -288,6 +288,20 @@ def test_csv_files_with_different_column_orders_land_in_one_read(spark, tmp_path
     assert (got["B-2"].po_number, got["B-2"].line_number, got["B-2"].pallet_case_qty) == ("P-2", "2", "3")
 
 
+def test_tables_are_united_across_databases(spark, tmp_path):
+    from edimatch.sources import catalog
+
+    for i, table in enumerate(["arch_2023.orders", "arch_2024.orders", "arch_2024.orders_tmp", "archived.orders"]):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        spark.range(i, i + 1).write.parquet(f"{tmp_path}/{i}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{tmp_path}/{i}'")
+    spark.range(9).createOrReplaceTempView("orders_view")
+    found = catalog.union_across_databases(spark, "ARCH_%", "orders%", "%_tmp").collect()
+    assert {(r._source_relation, r.id) for r in found} == {("arch_2023.orders", 0), ("arch_2024.orders", 1)}
+    with pytest.raises(ValueError):
+        catalog.union_across_databases(spark, "none_%", "orders%")
+
+
 def test_union_by_pattern_finds_tables_by_name(spark):
     from edimatch.sources import catalog
 
