@@ -17,7 +17,9 @@ Linked fingerprints are found in three steps:
 
 In a large group, such as the copies of one template, links are followed instead: each
 fingerprint is compared only with those that no link has reached yet. These soon
-run out where fingerprints are close, so most pairs are never looked at.
+run out where fingerprints are close, so most pairs are never looked at. A key that very
+many fingerprints share is divided further by some of the other bits, so that its
+fingerprints are shared among tasks.
 
 Only distinct fingerprints are compared, so a text with millions of copies counts
 once, and each task reports a spanning forest of its links, not all pairs.
@@ -45,6 +47,8 @@ MAX_BITS = 4
 SEED = 42
 PIVOTS = 16
 LARGE_GROUP = 1000
+#: A key that more fingerprints share is divided further; one fingerprint in so many tells which keys these are.
+CROWD, CROWD_SAMPLE = 20_000, 100
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -129,7 +133,7 @@ def _followed_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 
 def _links_within(group: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect the linked fingerprints of each ``group`` (sorted)."""
-    edges = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
+    edges = np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)]])
     sizes = np.diff(edges)
     large = np.flatnonzero(sizes > LARGE_GROUP)
     followed = [link for i in large for link in _followed_links(prints[edges[i]:edges[i + 1]], max_bits)]
@@ -155,27 +159,50 @@ def _compared_links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> lis
     return _forest(np.concatenate(left), np.concatenate(right)) if left else []
 
 
+def _divided(mask: int, parts: int) -> list[int]:
+    """The bits of ``mask`` in ``parts`` masks of nearly equal size."""
+    bits = [1 << i for i in range(64) if mask >> i & 1]
+    edges = [len(bits) * i // parts for i in range(parts + 1)]
+    return [sum(bits[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def _signed(mask: int) -> Column:
+    return F.lit(mask - (mask >> 63 << 64))
+
+
+def _crowded_keys(keyed: DataFrame) -> DataFrame:
+    """(band, key) of keys that very many fingerprints share, judged by one in CROWD_SAMPLE of them.
+
+    A key that is missed, or taken for crowded when it isn't, costs time but no link.
+    """
+    sample = keyed.filter(F.pmod(F.xxhash64("fp"), F.lit(CROWD_SAMPLE)) == 0)
+    return sample.groupBy("band", "key").count().filter(F.col("count") >= CROWD // CROWD_SAMPLE).select("band", "key", F.lit(True).alias("crowded"))
+
+
 def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) links that connect all distinct fingerprints within ``max_bits`` of each other."""
     masks = _block_masks(max_bits)
     keyed = prints.select(F.col(column).alias("fp")).distinct().select(
-        F.explode(F.array([F.struct(F.lit(i).alias("band"), F.col("fp").bitwiseAND(F.lit(m - (m >> 63 << 64))).alias("key"))
-                           for i, m in enumerate(masks)])).alias("k"), "fp").select("k.band", "k.key", "fp")
+        F.explode(F.array([F.struct(F.lit(i).alias("band"), F.col("fp").bitwiseAND(_signed(m)).alias("key")) for i, m in enumerate(masks)])).alias("k"),
+        "fp").select("k.band", "k.key", "fp")
+    # The bits outside a crowded key are cut into max_bits + 1 blocks. Linked fingerprints agree in one of them at least.
+    finer = [F.array(*[_signed(part) for part in _divided(~m & (1 << 64) - 1, max_bits + 1)]) for m in masks]
+    blocks = F.when(F.col("crowded"), F.get(F.array(*finer), "band")).otherwise(F.array(F.lit(0).cast("long")))
+    grouped = keyed.join(_crowded_keys(keyed), ["band", "key"], "left").select("band", "key", "fp", F.posexplode(blocks).alias("part", "bits")) \
+        .select(F.xxhash64("band", "key", "part", F.col("fp").bitwiseAND(F.col("bits"))).alias("group"), "fp")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = np.zeros((2, 0), np.int64)
 
         def found(rows: np.ndarray) -> pa.RecordBatch:
-            changes = (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1])
-            group = np.concatenate([[0], np.cumsum(changes)])
-            pairs = np.array(_links_within(group, rows[2].view(np.uint64), max_bits), np.uint64).reshape(-1, 2).view(np.int64)
+            pairs = np.array(_links_within(rows[0], rows[1].view(np.uint64), max_bits), np.uint64).reshape(-1, 2).view(np.int64)
             return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
         for batch in batches:
             rows = np.concatenate([held, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])], axis=1)
             if not rows.shape[1]:
                 continue
-            last = np.flatnonzero((rows[0] != rows[0, -1]) | (rows[1] != rows[1, -1]))
+            last = np.flatnonzero(rows[0] != rows[0, -1])
             cut = last[-1] + 1 if len(last) else 0
             held = rows[:, cut:].copy()
             if cut:
@@ -183,7 +210,7 @@ def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS)
         if held.shape[1]:
             yield found(held)
 
-    return keyed.repartition("band", "key").sortWithinPartitions("band", "key").mapInArrow(links, "a long, b long")
+    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -215,3 +215,16 @@ def test_languages_are_told_apart_on_texts_held_out(spark):
     assert [r.p.lang_pred for r in odd.collect()][:3] == ["und"] * 3
     nothing = language.train(docs.limit(0))
     assert docs.select(language.language(nothing, F.col("text")).alias("p")).filter("p.lang_pred = 'und'").count() == 600
+
+
+def test_crowded_keys_are_divided_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD", 50)
+    monkeypatch.setattr(simhash, "CROWD_SAMPLE", 1)
+    rng, shared = np.random.default_rng(8), simhash._block_masks(4)[0]
+    free = [i for i in range(64) if not shared >> i & 1]
+    prints = rng.integers(0, 1 << 64, 2000, dtype=np.uint64) & np.uint64(~shared & (1 << 64) - 1)
+    changed = prints[:200] ^ np.array([sum(1 << int(b) for b in rng.choice(free, 4, replace=False)) for _ in range(200)], np.uint64)
+    rows = spark.createDataFrame([(int(p),) for p in np.concatenate([prints, changed]).view(np.int64)], "fp long")
+    groups = {frozenset(map(int, (r.a, r.b))) for r in simhash.near_fingerprints(rows, "fp").collect()}
+    expected = {frozenset(map(int, pair)) for pair in zip(prints[:200].view(np.int64), changed.view(np.int64))}
+    assert expected <= groups and len(groups - expected) < 5
