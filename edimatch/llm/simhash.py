@@ -176,7 +176,9 @@ def _crowded_keys(keyed: DataFrame) -> DataFrame:
     A key that is missed, or taken for crowded when it isn't, costs time but no link.
     """
     sample = keyed.filter(F.pmod(F.xxhash64("fp"), F.lit(CROWD_SAMPLE)) == 0)
-    return sample.groupBy("band", "key").count().filter(F.col("count") >= CROWD // CROWD_SAMPLE).select("band", "key", F.lit(True).alias("crowded"))
+    crowded = sample.groupBy("band", "key").count().filter(F.col("count") >= CROWD // CROWD_SAMPLE)
+    # Stored first, so that Spark knows its size and needn't shuffle the fingerprints to join a few keys.
+    return stored(crowded.select("band", "key", F.lit(True).alias("crowded")), "crowded-keys")
 
 
 def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS) -> DataFrame:
