@@ -6,7 +6,8 @@ partition that the hash of its NULLs selects; if a third of a table lacks a key,
 one task gets a third of the data. :func:`plain_left_join` adds a salt to the
 join key that is 0 for every matchable row and deals key-less rows by the input
 partition they come from, so the spread grows with the data. This changes no result because those rows match nothing anyway.
-Adaptive execution (skew-join splitting) covers hot non-NULL keys.
+Adaptive execution (skew-join splitting) covers keys with very many rows on the left. It can't split the right
+side of a left join, because every share would report its unmatched rows; :func:`spread_left_join` can.
 """
 
 from __future__ import annotations
@@ -17,7 +18,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edimatch.session import checkpoint_root
+
 SALT = "_join_salt"
+# A key's rows on the right are divided into shares of about this many.
+ROWS_PER_SHARE = 1_000_000
+# Right sides below this size aren't measured: Spark counts no smaller partition as skewed either.
+MEASURED_FROM_BYTES = 256 * 1024 * 1024
+# Up to this many crowded keys are sent to all tasks; more are joined by shuffle.
+MOST_BROADCAST_KEYS = 100_000
 
 
 def _null_key_salt(keys: list[str]):
@@ -45,3 +54,41 @@ def plain_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     zero = F.pmod(F.hash(F.col(keys[0])), F.lit(1))
     keyed_right = right.filter(~reduce(or_, [F.col(k).isNull() for k in keys])).withColumn(SALT, zero)
     return salted_left.join(keyed_right, [*keys, SALT], "left").drop(SALT)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _crowded_keys(df: DataFrame, keys: list[str], rows_per_share: int) -> DataFrame | None:
+    """Keys with more than ``rows_per_share`` rows and the shares to cut each into; None if there are none."""
+    checkpoint_root(df.sparkSession)
+    counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    crowded = counts.filter(F.col("_rows") > rows_per_share) \
+        .select(*keys, F.ceil(F.col("_rows") / rows_per_share).cast("int").alias("_shares")).checkpoint()
+    found = crowded.count()
+    if found == 0:
+        return None
+    return F.broadcast(crowded) if found <= MOST_BROADCAST_KEYS else crowded
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, keys: list[str], rows_per_share: int = ROWS_PER_SHARE,
+                     measured_from_bytes: int = MEASURED_FROM_BYTES) -> DataFrame:
+    """:func:`plain_left_join` for a right side that may have very many rows of one key.
+
+    The rows per key are counted first. Keys within ``rows_per_share`` are joined as usual. A
+    crowded key surely has a match, so an inner join serves it: its right rows are dealt into
+    shares by content and input partition, and each left row goes to every share of its key.
+    """
+    crowded = _crowded_keys(right, keys, rows_per_share) if _estimated_bytes(right) >= measured_from_bytes else None
+    if crowded is None:
+        return plain_left_join(left, right, keys)
+    marked_left = plain_left_join(left, crowded, keys)
+    marked_right = plain_left_join(right.withColumn("_part", F.spark_partition_id()), crowded, keys)
+    usual = plain_left_join(marked_left.filter("_shares IS NULL").drop("_shares"),
+                            marked_right.filter("_shares IS NULL").drop("_shares", "_part"), keys)
+    copies = marked_left.filter("_shares IS NOT NULL") \
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))).drop("_shares")
+    dealt = marked_right.filter("_shares IS NOT NULL") \
+        .withColumn("_share", F.pmod(F.xxhash64("_part", *right.columns), F.col("_shares")).cast("int")).drop("_shares", "_part")
+    return usual.unionByName(copies.join(dealt, [*keys, "_share"]).drop("_share"))

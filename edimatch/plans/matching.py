@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from edimatch.operators.joins import plain_left_join
+from edimatch.operators.joins import spread_left_join
 
 LINE_KEY = ["po_number", "line_number", "upc_gtin"]
 PRICE_TOLERANCE = Decimal("0.01")
@@ -43,7 +43,7 @@ def match_shipments(orders: DataFrame, ship_notices: DataFrame) -> DataFrame:
         *LINE_KEY, "bol_shipment_number", "shipped_qty", "actual_ship_date",
         "actual_delivery_date", "pallet_case_qty",
     )
-    joined = plain_left_join(left, right, LINE_KEY)
+    joined = spread_left_join(left, right, LINE_KEY)
     fill = fill_fraction(F.col("shipped_qty"), F.col("ordered_qty"))
     on_time_ship = F.col("actual_ship_date") <= F.col("ship_date_requested")
     on_time_delivery = F.col("actual_delivery_date") <= F.col("delivery_date_requested")
@@ -78,7 +78,7 @@ def match_invoices(invoices: DataFrame, orders: DataFrame) -> DataFrame:
         *LINE_KEY, "po_date", "ordered_qty", F.col("unit_price").alias("po_unit_price"),
         F.lit(True).alias("_order_matched"),
     )
-    joined = plain_left_join(left, right, LINE_KEY)
+    joined = spread_left_join(left, right, LINE_KEY)
     price_variance = F.col("invoiced_unit_price") - F.col("po_unit_price")
     qty_variance = F.try_subtract("invoiced_qty", "ordered_qty")
     price_flag = price_gap_flag(price_variance)
@@ -130,7 +130,7 @@ def three_way_match(invoice_match: DataFrame, ship_notices: DataFrame) -> DataFr
     each matching ship-notice line (on the order-side ``po_number``).
     """
     right = ship_notices.select(*LINE_KEY, "shipped_qty")
-    joined = plain_left_join(invoice_match.drop("qty_variance", "has_qty_discrepancy", "is_invoice_matched"),
+    joined = spread_left_join(invoice_match.drop("qty_variance", "has_qty_discrepancy", "is_invoice_matched"),
                              right, LINE_KEY)
     qty_variance = F.try_subtract("invoiced_qty", "shipped_qty")
     qty_flag = F.col("invoiced_qty") != F.col("shipped_qty")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edimatch.functions import arithmetic, geo, gtin, keys, parsing, text, web
-from edimatch.operators import transforms
+from edimatch.operators import joins, transforms
 
 
 def test_strict_parsing(spark):
@@ -223,3 +223,20 @@ def test_enrichment_helpers_add_one_column(spark):
     assert (out.s, out.d, out.r, out.w, round(out.km, -2), out.host, out.path, out.param) == (
         1, 1, None, 1, 10000, "h.example", "p", "7")
     assert len(out.k) == 32
+
+
+def test_left_join_shares_a_crowded_right_key_among_tasks(spark):
+    left = spark.createDataFrame([("hot", 1), ("hot", 2), ("warm", 3), ("none", 4), (None, 5)], "k string, l int")
+    right = spark.range(4000).select(F.when(F.col("id") < 3900, "hot").when(F.col("id") < 3902, "warm")
+                                     .when(F.col("id") < 3950, "unasked").alias("k"), (F.col("id") % 1300).alias("r"))
+    spread = joins.spread_left_join(left, right, ["k"], rows_per_share=500, measured_from_bytes=0)
+    usual = left.join(right, "k", "left")
+    assert spread.columns == usual.columns
+    assert spread.exceptAll(usual).isEmpty() and usual.exceptAll(spread).isEmpty()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        tasks = spread.filter("l = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 3900 / 2
