@@ -160,6 +160,36 @@ def latest_invoice_lines(spark: SparkSession, tables_dir: str, current_path: str
     return _latest_job(spark, tables_dir, schemas.INVOICES, current_path, out_dir)
 
 
+def versions_of_lines(seen: DataFrame) -> DataFrame:
+    """The versions of each order line, from the line that was current at each of its load times.
+
+    A version lasts until the next one applies. Loads that repeat the values before them add no
+    version; values that change and change back make three.
+    """
+    values = [c for c in schemas.DOCUMENT_COLUMNS[schemas.ORDERS] if c not in VERSION_KEYS[schemas.ORDERS]]
+    by_time = Window.partitionBy(*VERSION_KEYS[schemas.ORDERS]).orderBy("_loaded_at")
+    before = seen.withColumn("_before", F.lag(F.struct(*values)).over(by_time))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
+    first = F.col("_before").isNull()
+    versions = before.withColumn("changed_columns", F.when(first, F.array().cast("array<string>")).otherwise(changed)) \
+        .filter(first | (F.size("changed_columns") > 0))
+    return versions.select(
+        *VERSION_KEYS[schemas.ORDERS], F.row_number().over(by_time).cast("long").alias("version"), F.col("_loaded_at").alias("valid_from"),
+        F.lead("_loaded_at").over(by_time).alias("valid_to"), "changed_columns", *values)
+
+
+def order_line_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored history of order lines: every version the buyer sent, when it applied, and what changed.
+
+    Beside it lies the current line at each load time. New loads are merged into that table first, so
+    an order that arrives late takes its place between the versions already known.
+    """
+    folder = sinks.progress_folder(spark, "order-line-history", tables_dir, [schemas.ORDERS], out_dir)
+    keys = [*VERSION_KEYS[schemas.ORDERS], "_loaded_at"]
+    seen = merge_latest(spark, tables.read_orders(spark, tables_dir), schemas.ORDERS, keys, f"{folder}/seen", f"{folder}/seen")
+    return sinks.publish(versions_of_lines(seen), f"{folder}/history")
+
+
 def order_line_ledger(spark: SparkSession, tables_dir: str, mart_dir: str | None = None) -> DataFrame:
     """The stored ledger of current order lines: shipped, delivered and billed so far, and still open.
 

@@ -194,3 +194,16 @@ SELECT doc_type, document_number, po_number, line_number, upc_gtin,
        WHEN EXISTS (SELECT 1 FROM known k WHERE k.po = u.po) THEN 'not_on_order'
        ELSE 'unknown_order' END AS reason, n_rows
 FROM unmatched u"""
+
+
+_VALUES = [c for c in schemas.DOCUMENT_COLUMNS[schemas.ORDERS] if c not in ("po_number", "line_number")]
+_LINE_LOADS = "PARTITION BY po_number, line_number ORDER BY _loaded_at"
+
+ORDER_LINE_HISTORY_SQL = f"""
+WITH seen AS ({_latest(schemas.ORDERS, ["po_number", "line_number", "_loaded_at"])}),
+compared AS (SELECT *, row_number() OVER w AS nth, list_filter([{", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _VALUES)}], lambda c: c IS NOT NULL) AS changed
+  FROM seen WINDOW w AS ({_LINE_LOADS}))
+SELECT po_number, line_number, row_number() OVER w AS version, _loaded_at AS valid_from, lead(_loaded_at) OVER w AS valid_to,
+  CASE WHEN nth = 1 THEN [] ELSE changed END AS changed_columns, {", ".join(_VALUES)}
+FROM compared WHERE nth = 1 OR len(changed) > 0 WINDOW w AS ({_LINE_LOADS})"""

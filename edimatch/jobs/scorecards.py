@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from edimatch.functions import geo, parsing
 from edimatch.functions.arithmetic import exact_total
 from edimatch.functions.text import trim_unicode
 from edimatch.jobs import documents
-from edimatch.plans import kpis, staging
+from edimatch.plans import demand, kpis, staging
 from edimatch.plans.matching import MONEY_2
 from edimatch.plans.model import Reconciliation
 from edimatch.session import checkpoint_root
@@ -28,6 +29,8 @@ DISTINCT_RSD = 0.01
 EXACT_DISTINCT_BELOW = 200
 # First and last week (its Monday) of the backlog report; orders from before still count while open.
 BACKLOG_WEEKS = ("2024-01-01", "2026-02-23")
+# First of the eight known weeks on which the demand forecast is tested, a Monday; the next eight are forecast.
+FORECAST_TEST_START = dt.date(2025, 11, 3)
 # Bands of product value per power of ten, each 2.3% wide.
 VALUE_BANDS = 100
 
@@ -283,6 +286,12 @@ def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise("C").alias("abc_class"))
 
 
+def demand_forecast_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product expected in each of the next eight weeks, and the same forecast for the eight before."""
+    lines = documents.latest_lines(tables.read_orders(spark, tables_dir), schemas.ORDERS, documents.VERSION_KEYS[schemas.ORDERS])
+    return demand.weekly_forecast(staging.stage_orders(lines), FORECAST_TEST_START)
+
+
 def _share_below(part: Column, total: Column, percent: int) -> Column:
     """Whether part / total is below a percentage: exact, but for amounts of 10^26 and more."""
     exact = lambda amount: amount.try_cast("decimal(35,9)")

@@ -30,6 +30,8 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 

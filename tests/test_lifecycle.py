@@ -93,6 +93,19 @@ def test_latest_lines_laws(spark, tmp_path):
     assert [r.item_qty for r in kept.collect()] == ["7"]
 
 
+def test_history_takes_in_versions_that_arrive_late(spark, tmp_path):
+    out, day = str(tmp_path / "history"), lambda n: dt.datetime(2024, 1, n)
+    line = lambda qty: dict(po_number="P", line_number="1", item_qty=qty)
+    first = write_tables(spark, {schemas.ORDERS: raw_rows(schemas.ORDERS, [line("5")], 1, day(1)) + raw_rows(schemas.ORDERS, [line("5")], 3, day(3))})
+    found = lambda folder: [(r.version, r.item_qty, r.valid_from, r.valid_to, r.changed_columns) for r in
+                            documents.order_line_history(spark, folder, out_dir=out).orderBy("version").collect()]
+    assert found(first) == [(1, "5", day(1), None, [])]
+    late = write_tables(spark, {schemas.ORDERS: raw_rows(schemas.ORDERS, [line("7")], 2, day(2))})
+    versions = [(1, "5", day(1), day(2), []), (2, "7", day(2), day(3), ["item_qty"]), (3, "5", day(3), None, ["item_qty"])]
+    assert found(late) == versions
+    assert found(late) == versions
+
+
 def _land_in_parts(spark, src: str, dst, parts: int) -> dict[str, str]:
     """Write each raw table as several files cut by load time, as if landed one after another."""
     for table in streams.TABLES:
