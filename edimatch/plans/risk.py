@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.plans.matching import LINE_KEY
+from edimatch.session import scratch_dir
 
 CATEGORICAL = ("supplier_duns", "ship_to_duns", "upc_gtin", "order_month_of_year")
 NUMERIC = ("log_ordered_qty", "requested_ship_days", "requested_delivery_days", "has_shipped", "ship_delay_days",
@@ -89,7 +90,12 @@ def open_lines(shipment_match: DataFrame, catalog: DataFrame, as_of: _dt.date) -
 def fit(train: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMERIC], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[hasher, lr]).fit(train)
+    fitted = Pipeline(stages=[hasher, lr]).fit(train)
+    # A freshly fitted model carries its training summary, and with it the session, which can't be sent to
+    # tasks once an observation was made in it. The stored model has the coefficients only.
+    with scratch_dir(train.sparkSession, "late-delivery-model") as path:
+        fitted.save(path)
+        return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from builders import raw_rows, write_tables
@@ -276,6 +277,13 @@ def test_late_delivery_model_learns_planted_signal_on_held_out_lines(spark):
     assert min(slow) > max(fast) and all(0.0 <= r.late_risk <= 1.0 for r in scored)
 
 
+def test_late_delivery_risk_scores_lines_in_a_session_that_made_an_observation(spark, sf001):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == seen.get["n"]
+    rows = scorecards.late_delivery_risk(spark, sf001).collect()
+    assert rows and all(0.0 <= r.late_risk <= 1.0 for r in rows)
+
+
 def test_late_delivery_risk_scores_every_open_line(spark, sf001):
     out = scorecards.late_delivery_risk(spark, sf001)
     opened = duckdb.connect().execute(f"""
