@@ -305,6 +305,7 @@ def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A month is reported when the month after it has ended. Only orders with lines loaded later
     than that are matched a second time, from what was there by then; the others haven't changed.
+    Everything here has a row per order or more, so it is joined by shuffle, never held whole by Spark's driver.
     """
     raw = tables.read_raw_documents(spark, tables_dir)
     loads = reduce(DataFrame.unionByName, [df.select(
@@ -315,12 +316,12 @@ def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.trunc(F.min("po_date"), "month").alias("order_month"), F.max("_loaded_at").alias("last_loaded_at")) \
         .filter("order_month IS NOT NULL").withColumn("closes_at", closes).withColumn("restated", F.col("last_loaded_at") >= F.col("closes_at"))
     late = orders.filter("restated").select("po_number", "closes_at")
-    by_then = {t: df.join(late, "po_number").filter("_loaded_at < closes_at").select(df.columns) for t, df in raw.items()}
+    by_then = {t: df.join(late.hint("merge"), "po_number").filter("_loaded_at < closes_at").select(df.columns) for t, df in raw.items()}
     current, reported = (
         Reconciliation(lines[schemas.ORDERS], lines[schemas.SHIP_NOTICES], lines[schemas.INVOICES]).perfect_orders
         .select("po_number", F.coalesce(F.col("is_perfect_order").cast("string"), F.lit("unknown")).alias(name))
         for lines, name in ((raw, "current"), (by_then, "by_then")))
-    both = orders.join(current, "po_number", "left").join(reported, "po_number", "left") \
+    both = orders.join(current.hint("merge"), "po_number", "left").join(reported.hint("merge"), "po_number", "left") \
         .withColumn("reported", F.when(F.col("restated"), F.col("by_then")).otherwise(F.col("current")))
     months = both.groupBy("order_month").agg(
         *[f for name in ("reported", "current") for f in (

@@ -85,3 +85,9 @@ def test_keyless_rows_are_salted_into_the_shuffle_keys(spark, sf001):
     import re
     salted = re.findall(r"hashpartitioning\(po_number#\d+, line_number#\d+L, upc_gtin#\d+, _join_salt#\d+", plan)
     assert len(salted) == 2, plan
+
+
+@pytest.mark.parametrize("job", [reconciliation.match_shipments, reconciliation.match_invoices, reconciliation.perfect_order_rate,
+                                 documents.order_line_ledger, scorecards.kpi_restatements], ids=lambda job: job.__name__)
+def test_document_lines_and_orders_are_never_broadcast(spark, sf001, job):
+    assert "BroadcastHashJoin" not in physical_plan(job(spark, sf001))
