@@ -91,3 +91,9 @@ def test_keyless_rows_are_salted_into_the_shuffle_keys(spark, sf001):
                                  documents.order_line_ledger, scorecards.kpi_restatements], ids=lambda job: job.__name__)
 def test_document_lines_and_orders_are_never_broadcast(spark, sf001, job):
     assert "BroadcastHashJoin" not in physical_plan(job(spark, sf001))
+
+
+def test_redelivered_lines_are_shuffled_as_digests(spark, sf001):
+    plan = documents.redelivered_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    compared = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftSemi" in line]
+    assert len(compared) == 3 and all("sha2(" in line for line in compared), compared
