@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import pytest
 
+from edimatch import schemas
 from edimatch.jobs import documents, enrichment, quality, reconciliation, scorecards
+from edimatch.plans import kpis, staging
+from edimatch.sources import tables
 
 LAZY_JOBS = {
     "match_shipments": reconciliation.match_shipments,
@@ -97,3 +100,11 @@ def test_redelivered_lines_are_shuffled_as_digests(spark, sf001):
     plan = documents.redelivered_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     compared = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftSemi" in line]
     assert len(compared) == 3 and all("sha2(" in line for line in compared), compared
+
+
+def test_the_ledger_shuffles_each_line_twice_at_most(spark, sf001):
+    """Once for the latest version of each line and once for its sums and the joins."""
+    lines = {t: documents.latest_lines(tables.read_table(spark, sf001, t), t, keys) for t, keys in documents.VERSION_KEYS.items()}
+    plan = physical_plan(kpis.order_line_ledger(*[staging.STAGERS[t](lines[t]) for t in schemas.DOCUMENT_COLUMNS]))
+    assert plan.count("Exchange hashpartitioning") == 6, plan
+    assert "max_by(" not in plan  # it would carry every column of a line twice
