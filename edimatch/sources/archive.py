@@ -2,8 +2,10 @@ r"""Text archive: delimited files that give back exactly the rows that were writ
 
 The files are CSV with a header line and every value quoted. Line breaks, backslashes
 and NULL, on which CSV readers disagree, are spelt out: ``\n`` and ``\r`` are line
-breaks, ``\x5C`` is a backslash and ``\N`` is NULL. Each row is therefore one line,
-and a large file is read by many tasks.
+breaks, ``\x5C`` is a backslash and ``\N`` is NULL. Each row is therefore one line.
+The files are packed with gzip, as such text takes several times the room that its
+content needs. A packed file is read by one task, so its number of rows is limited
+and more rows make more files.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ NULL_TEXT = r"\N"
 # Character and its spelling. The backslash comes first, as the other spellings contain one.
 SPELLED = (("\\", r"\x5C"), ("\n", r"\n"), ("\r", r"\r"))
 CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+ROWS_PER_FILE = 1_000_000
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -45,8 +48,8 @@ def archive(df: DataFrame, folder: str, by: str, then: Sequence[str] = ()) -> Da
     path = sinks.next_version(df.sparkSession, folder)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(tasks, by, *then).select(*[_to_text(c, t) for c, t in types.items()], by)
-     .write.partitionBy(by).options(**CSV, quoteAll=True, emptyValue="", ignoreLeadingWhiteSpace=False,
-                                    ignoreTrailingWhiteSpace=False).csv(path))
+     .write.partitionBy(by).options(**CSV, quoteAll=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                                    compression="gzip", maxRecordsPerFile=ROWS_PER_FILE).csv(path))
     layout = ", ".join([f"`{c}` string" for c in types] + [f"`{by}` {dict(df.dtypes)[by]}"])
     files = df.sparkSession.read.schema(layout).options(**CSV).csv(path)
     return files.select(*[_from_text(c, t) for c, t in types.items()], by)

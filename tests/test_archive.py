@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from compare import normalized
+from pyspark.sql import functions as F
+
 from edimatch import schemas
 from edimatch.jobs import scorecards
 from edimatch.sources import archive
@@ -23,6 +25,15 @@ def test_text_survives_the_archive(spark, tmp_path):
         assert normalized(copy.collect()) == normalized(df.collect())
 
 
+def test_archive_is_packed_in_files_of_limited_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "ROWS_PER_FILE", 1000)
+    df = spark.range(5000).selectExpr("concat('Made-up product ', id) AS a", "id AS n", "DATE'2024-05-01' AS day").coalesce(1)
+    copy = archive.archive(df, str(tmp_path), "day", ["n"])
+    assert copy.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 1000
+    assert copy.count() == 5000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < 5000 * len("Made-up product 1234,1234") / 2
+
+
 def test_empty_table_gives_an_empty_archive(spark, tmp_path):
     df = spark.createDataFrame([], "a string, day date")
     assert archive.archive(df, str(tmp_path), "day").collect() == []
