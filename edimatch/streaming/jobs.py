@@ -141,7 +141,9 @@ def stream_dedup_ship_notices(spark: SparkSession, tables_dir: str, out_dir: str
             earlier = feeds.read_log(batch.sparkSession, out, stored_schema).filter(
                 (F.col("batch") < batch_id) & (F.col("load_day").isin(days)))
             rows = rows.subtract(earlier.select(*columns))
-        feeds.write_batch(rows.withColumn("load_day", F.to_date("_loaded_at")), out, batch_id, ["load_day"])
+        # Without this, every task would write a file for every day, and their number would grow with tasks times days.
+        by_day = rows.withColumn("load_day", F.to_date("_loaded_at")).hint("rebalance", "load_day")
+        feeds.write_batch(by_day, out, batch_id, ["load_day"])
 
     query = (stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())

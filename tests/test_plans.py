@@ -8,11 +8,13 @@ a whole table into one task). Filters on raw columns must reach the Parquet scan
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.jobs import documents, enrichment, quality, reconciliation, scorecards
 from edimatch.plans import kpis, staging
 from edimatch.sources import tables
+from edimatch.streaming import jobs as streams
 
 LAZY_JOBS = {
     "match_shipments": reconciliation.match_shipments,
@@ -108,3 +110,17 @@ def test_the_ledger_shuffles_each_line_twice_at_most(spark, sf001):
     plan = physical_plan(kpis.order_line_ledger(*[staging.STAGERS[t](lines[t]) for t in schemas.DOCUMENT_COLUMNS]))
     assert plan.count("Exchange hashpartitioning") == 6, plan
     assert "max_by(" not in plan  # it would carry every column of a line twice
+
+
+def test_distinct_notices_are_stored_in_one_file_a_day(spark, tmp_path):
+    layout = schemas.raw_schema(schemas.SHIP_NOTICES)
+    lines = spark.range(600).selectExpr("id AS _file_id", "timestamp_seconds(1700000000 + id % 5 * 86400) AS _loaded_at")
+    lines.select(*[F.col(c) if c in lines.columns else F.lit(None).cast("string").alias(c) for c in layout.fieldNames()]) \
+        .write.parquet(f"{tmp_path}/{schemas.SHIP_NOTICES}.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with tables too large for it
+    try:
+        stored = streams.stream_dedup_ship_notices(spark, str(tmp_path), f"{tmp_path}/out")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored.count() == 600
+    assert len(stored.inputFiles()) == 5
