@@ -240,3 +240,11 @@ def test_left_join_shares_a_crowded_right_key_among_tasks(spark):
     finally:
         spark.conf.unset(merging)
     assert len(tasks) > 2 and max(r["count"] for r in tasks) < 3900 / 2
+
+
+@pytest.mark.parametrize("groups", [1, 1 << 14])
+def test_crowded_keys_are_found_among_groups_of_keys(spark, monkeypatch, groups):
+    monkeypatch.setattr(joins, "KEY_GROUPS", groups)
+    d = spark.range(3000).selectExpr("CASE WHEN id < 1200 THEN 'hot' WHEN id < 1900 THEN 'warm' WHEN id > 2500 THEN CAST(id AS string) END AS k")
+    assert [(r.k, r._shares) for r in joins._crowded_keys(d, ["k"], 1000).collect()] == [("hot", 2)]
+    assert joins._crowded_keys(d, ["k"], 1200) is None
