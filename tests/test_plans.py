@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.jobs import documents, enrichment, quality, reconciliation, scorecards
+from edimatch.operators.joins import any_crowded
 from edimatch.plans import kpis, staging
+from edimatch.plans.model import Reconciliation
 from edimatch.sources import tables
 from edimatch.streaming import jobs as streams
 
@@ -98,6 +100,18 @@ def test_document_lines_and_orders_are_never_broadcast(spark, sf001, job):
     assert "BroadcastHashJoin" not in physical_plan(job(spark, sf001))
 
 
+def test_invoice_lines_are_shuffled_once_for_orders_and_notices(spark, sf001):
+    plan = physical_plan(Reconciliation.from_tables(spark, sf001).three_way)
+    assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_a_crowded_key_is_found_in_any_table(spark):
+    even, crowded = spark.range(6).selectExpr("id AS k"), spark.range(6).selectExpr("id DIV 5 AS k")
+    found = lambda *sides: any_crowded(sides, ["k"], rows_per_share=4, measured_from_bytes=0)
+    assert found(even, crowded) and not found(even, even)
+    assert not any_crowded([crowded], ["k"], rows_per_share=4)  # small tables aren't measured
+
+
 def test_redelivered_lines_are_shuffled_as_digests(spark, sf001):
     plan = documents.redelivered_documents(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     compared = [plan[i + 1] for i, line in enumerate(plan) if "Join LeftSemi" in line]
