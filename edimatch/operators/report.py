@@ -28,7 +28,7 @@ Written = TypeVar("Written")
 def measured(df: DataFrame, measures: dict[str, Column], write: Callable[[DataFrame], Written]) -> tuple[Written, dict[str, int]]:
     """The result of ``write``, and aggregates over the rows of ``df`` taken while it writes them.
 
-    ``write`` must run ``df`` once, to the end, and put nothing but the sink behind it: the
+    ``write`` must run ``df`` once, to the end, and put no shuffle between it and the sink: the
     last stage counts each of its tasks once, also when a task is repeated.
     """
     seen = Observation()
