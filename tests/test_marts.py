@@ -21,3 +21,11 @@ def test_line_marts_are_stored_without_their_matched_lines(spark, odd, tmp_path,
     for relation, rows in (("int_shipment", plain.shipment_match), ("int_invoice", plain.invoice_match), ("mart_invoice", two_steps)):
         tested = data_tests.measures(relation)
         assert rows.agg(*[c.alias(n) for n, c in tested.items()]).first().asDict() == {n: counts[n] for n in tested}
+
+
+def test_views_of_a_full_refresh_show_the_matched_lines(spark, odd, tmp_path):
+    reconciliation.full_refresh_marts(spark, odd, str(tmp_path))
+    assert not (tmp_path / "int_shipment").exists() and not (tmp_path / "int_invoice").exists()
+    plain = models.Reconciliation.from_tables(spark, odd)
+    for view, expected in (("int_po_shipment_matched", plain.shipment_match), ("int_invoice_po_matched", plain.invoice_match)):
+        assert spark.table(view).count() == expected.count() and spark.table(view).exceptAll(expected).count() == 0
