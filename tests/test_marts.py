@@ -29,3 +29,9 @@ def test_views_of_a_full_refresh_show_the_matched_lines(spark, odd, tmp_path):
     plain = models.Reconciliation.from_tables(spark, odd)
     for view, expected in (("int_po_shipment_matched", plain.shipment_match), ("int_invoice_po_matched", plain.invoice_match)):
         assert spark.table(view).count() == expected.count() and spark.table(view).exceptAll(expected).count() == 0
+
+
+def test_the_test_report_keeps_no_text_that_no_test_looks_at(spark, odd, tmp_path):
+    built, _, _ = reconciliation.build_once(spark, odd, str(tmp_path), left_out=reconciliation.UNTESTED_TEXTS)
+    texts = [c for c in ("product_desc", "ship_to_name", "ship_to_duns") if built.otif_lines.filter(f"{c} IS NOT NULL").count()]
+    assert texts == []
