@@ -30,6 +30,8 @@ LATE_LANDING_DAYS = 3
 ORDER_BUCKETS = 256
 
 TABLES = (schemas.ORDERS, schemas.SHIP_NOTICES, schemas.INVOICES)
+# What the perfect-order mart takes from a line of any document.
+MART_FIELDS = ("po_number", "line_number", "upc_gtin", "item_qty", "unit_price", "ship_date", "delivery_date")
 
 
 def _run(query) -> None:
@@ -216,6 +218,14 @@ def _all_feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return reduce(DataFrame.unionByName, parts)
 
 
+def _without_spare_fields(lines: DataFrame) -> DataFrame:
+    """Tagged raw lines of all feeds, emptied of what the mart doesn't need; lines that don't parse stay whole."""
+    clean = reduce(lambda rest, table: rest.when(F.col("_table") == table, staging.parses_cleanly(table)), TABLES, F)
+    marked = lines.withColumn("_clean", clean)
+    return marked.select(*[F.col(c) if c in ("_table", *MART_FIELDS) else F.when(~F.col("_clean"), F.col(c)).alias(c)
+                           for c in lines.columns])
+
+
 def _bucket(po_number) -> F.Column:
     return F.pmod(F.xxhash64(po_number), F.lit(ORDER_BUCKETS))
 
@@ -225,8 +235,8 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
                           file_globs: dict[str, str] | None = None) -> DataFrame:
     """Keep the perfect-order mart current as order, ship-notice and invoice lines land.
 
-    Each micro-batch stores its raw lines (rows that don't parse go to
-    quarantine) in a seen-lines table partitioned by order-number bucket, then
+    Each micro-batch stores what the mart needs of its raw lines (rows that don't
+    parse go to quarantine whole) in a seen-lines table partitioned by order-number bucket, then
     rebuilds the mart rows of just the order numbers it touched — from all lines
     seen so far for those orders, read back through bucket pruning — and logs
     them. A late ship notice or invoice therefore updates its order's row, and
@@ -242,7 +252,7 @@ def stream_perfect_orders(spark: SparkSession, tables_dir: str, out_dir: str | N
         session = batch.sparkSession
         # Cluster rows by bucket so each bucket folder gets few files; the
         # rebalance hint lets adaptive execution split a hot bucket.
-        tagged = batch.withColumn("po_bucket", _bucket(F.col("po_number"))).hint("rebalance", "po_bucket")
+        tagged = _without_spare_fields(batch).withColumn("po_bucket", _bucket(F.col("po_number"))).hint("rebalance", "po_bucket")
         feeds.write_batch(tagged, seen, batch_id, partition_by=["po_bucket"])
         # From here on the stored rows are read, so the landed files are read and parsed as text only once.
         landed = session.read.schema(tagged.schema).parquet(f"{seen}/batch={batch_id}")

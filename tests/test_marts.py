@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from builders import raw_rows, write_tables
+from edimatch import schemas
 from edimatch.jobs import reconciliation
 from edimatch.plans import data_tests, matching, model as models
+from edimatch.streaming import jobs as streams
 
 
 @pytest.mark.parametrize("crowded", [False, True])
@@ -35,3 +38,13 @@ def test_the_test_report_keeps_no_text_that_no_test_looks_at(spark, odd, tmp_pat
     built, _, _ = reconciliation.build_once(spark, odd, str(tmp_path), left_out=reconciliation.UNTESTED_TEXTS)
     texts = [c for c in ("product_desc", "ship_to_name", "ship_to_duns") if built.otif_lines.filter(f"{c} IS NOT NULL").count()]
     assert texts == []
+
+
+def test_the_order_stream_keeps_what_the_mart_needs_and_lines_that_do_not_parse(spark, tmp_path):
+    # Order lines made up for the test; the second has a quantity that is no number.
+    lines = [{"po_number": "PO-1", "line_number": str(n), "upc_gtin": "1", "item_qty": qty, "product_desc": "Soap"} for n, qty in ((1, "5"), (2, "x"))]
+    streams.stream_perfect_orders(spark, write_tables(spark, {schemas.ORDERS: raw_rows(schemas.ORDERS, lines)}), str(tmp_path))
+    seen = {r.line_number: (r.item_qty, r.product_desc) for r in spark.read.parquet(f"{tmp_path}/seen").collect()}
+    assert seen == {"1": ("5", None), "2": ("x", "Soap")}
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine/{schemas.ORDERS}").collect()
+    assert [(r.product_desc, r._file_id, r.failed_columns) for r in rejected] == [("Soap", 1, ["item_qty"])]
