@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -319,3 +320,15 @@ def test_stage_job_stores_quarantine_with_raw_rows(spark, odd, tmp_path):
     assert quarantined.count() == expected.count() > 0
     assert quarantined.exceptAll(expected.select(*quarantined.columns)).count() == 0
     assert staged.count() + quarantined.count() == model.raw_orders.count()
+
+
+def test_staging_stores_lines_as_they_come_without_sorting_them(spark, tmp_path):
+    # Order lines made up for the test; every second one has a quantity that is no number.
+    lines = [dict(po_number=f"PO-{i}", line_number="1", item_qty="x" if i % 2 else "4") for i in range(6)]
+    folder, out = tables_for(spark, lines, [], []), str(tmp_path / "marts")
+    R.stage_purchase_orders(spark, folder, f"{out}/alone")
+    R.full_refresh_marts(spark, folder, out)
+    for stored in ("alone", "staged/850"):
+        rows = [row for part in sorted(Path(sinks.current_version(spark, f"{out}/{stored}")).rglob("*.parquet"))
+                for row in spark.read.parquet(str(part)).select("po_number", "_raw.po_number").collect()]
+        assert [own or raw for own, raw in rows] == [f"PO-{i}" for i in range(6)]
